@@ -6,6 +6,17 @@ upserts, phone-model recognition, condition rating, incremental catalog
 maintenance, search and export. Every step is a DataFrame operator.
 """
 
+import sys
+
+try:
+    # Executors then receive this package's functions with the job, so
+    # Python workers need not have it installed.
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, ValueError):
+    pass
+
 CATALOG_COLUMNS = [
     "link",
     "title",

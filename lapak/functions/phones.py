@@ -44,12 +44,13 @@ def phone_type(title) -> Column:
     t = nfkc(F.coalesce(t, F.lit("")))
     whole = F.regexp_extract(t, TITLE_PATTERN, 0)
     raw_model = F.lower(F.regexp_extract(t, TITLE_PATTERN, 1))
-    digits = F.regexp_extract(raw_model, r"^([0-9]+)", 1)
+    # Model numbers lose leading zeros ('07' is 7) but keep a lone zero.
+    digits = F.regexp_replace(F.regexp_extract(raw_model, r"^([0-9]+)", 1), r"^0+(?=[0-9])", "")
     model = (
-        F.when(raw_model.rlike(r"^[0-9]+$"), digits.cast("int").cast("string"))
+        F.when(raw_model.rlike(r"^[0-9]+$"), digits)
         .when(
             raw_model.rlike(r"^[0-9]+[sc]$"),
-            F.concat(digits.cast("int").cast("string"), F.substring(raw_model, -1, 1)),
+            F.concat(digits, F.substring(raw_model, -1, 1)),
         )
         .otherwise(F.upper(raw_model))
     )

@@ -42,15 +42,15 @@ def parse_event_time(c) -> Column:
     ss = F.when(part(6) == "", F.lit("00")).otherwise(part(6))
     frac = F.rpad(part(7), 6, "0")
     off = part(8)
-    off_h = F.substring(off, 2, 2).cast("int")
-    off_m = F.substring(off, 5, 2).cast("int")
+    off_h = F.substring(off, 2, 2).try_cast("int")
+    off_m = F.substring(off, 5, 2).try_cast("int")
     off_ok = (off == "") | ((off_m < 60) & ((off_h < 18) | ((off_h == 18) & (off_m == 0))))
-    time_ok = (hh.cast("int") < 24) & (mi.cast("int") < 60) & (ss.cast("int") < 60)
-    secs = F.concat(ss, F.lit("."), frac).cast("decimal(16,6)")
+    time_ok = (hh.try_cast("int") < 24) & (mi.try_cast("int") < 60) & (ss.try_cast("int") < 60)
+    secs = F.concat(ss, F.lit("."), frac).try_cast("decimal(16,6)")
     zone = F.when(off == "", F.lit("+00:00")).otherwise(off)
     ts = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        hh.cast("int"), mi.cast("int"), secs, zone,
+        part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
+        hh.try_cast("int"), mi.try_cast("int"), secs, zone,
     )
     return F.when(ok & off_ok & time_ok, ts).cast("timestamp")
 
@@ -59,7 +59,7 @@ def stamp_collected_at(ts, offset_hours: int = 7) -> Column:
     """Render an instant as 'YYYY-MM-DDTHH:MM:SS+07:00', fractions dropped."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     local = F.floor(F.unix_micros(ts) / F.lit(1_000_000)) + F.lit(offset_hours * 3600)
-    day = F.date_from_unix_date(F.floor(local / 86400).cast("int")).cast("string")
+    day = F.date_from_unix_date(F.floor(local / 86400).try_cast("int")).cast("string")
     sod = F.pmod(local, F.lit(86400))
     hh = F.lpad(F.floor(sod / 3600).cast("string"), 2, "0")
     mm = F.lpad(F.floor(F.pmod(sod, 3600) / 60).cast("string"), 2, "0")
@@ -72,4 +72,4 @@ def stamp_collected_at(ts, offset_hours: int = 7) -> Column:
 def utc_day(ts) -> Column:
     """UTC calendar date of an instant, independent of the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).try_cast("int"))

@@ -13,10 +13,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_LOCAL_ROOTS: dict[str, str] = {}
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "lapak") -> SparkSession:
+
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "lapak",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings the jobs are written for (UTC, AQE, Arrow)."""
-    return (
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -26,8 +29,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
+        .config("spark.ui.showConsoleProgress", "false")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -36,18 +42,19 @@ def storage_root(spark: SparkSession) -> str:
     Taken from ``spark.checkpoint.dir``. Only a local-mode session without
     that setting gets a fresh temporary folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = sc.getCheckpointDir()
+        root = _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="lapak-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        _LOCAL_ROOTS[sc.applicationId] = root
+    root = root.rstrip("/")
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root.rstrip("/") + "/checkpoints")
-    return root.rstrip("/")
+        sc.setCheckpointDir(root + "/checkpoints")
+    return root
 
 
 def new_version_dir(spark: SparkSession, table: str) -> str:
@@ -56,16 +63,17 @@ def new_version_dir(spark: SparkSession, table: str) -> str:
     return f"{storage_root(spark)}/tables/{table}/v-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def publish(df: DataFrame, table: str, fmt: str = "parquet") -> DataFrame:
+def publish(df: DataFrame, table: str, fmt: str = "parquet", **options) -> DataFrame:
     """Write ``df`` as a new version of ``table`` and return it read back.
 
     The read-back plan starts from the written files, which both cuts lineage
-    and keeps costly Python stages from running again.
+    and keeps costly Python stages from running again. Spark's committer
+    writes ``_SUCCESS`` last, so a reader can tell a complete version.
     """
     spark = df.sparkSession
     path = new_version_dir(spark, table)
-    df.write.mode("errorifexists").format(fmt).save(path)
-    return spark.read.format(fmt).load(path)
+    df.write.mode("errorifexists").format(fmt).options(**options).save(path)
+    return spark.read.format(fmt).options(**options).load(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
