@@ -148,3 +148,55 @@ def resolve_against(raw, page_url) -> Column:
     out_path = _remove_dot_segments(F.when(absolute, path).otherwise(rel_path))
     q = F.when(has_query, F.concat(F.lit("?"), query)).otherwise(F.lit(""))
     return F.concat(out_scheme, F.lit("://"), out_auth, out_path, q)
+
+
+def resolve_columns(df, raw: str, page_url: str, prefix: str = "_r_"):
+    """``df`` with ``raw`` resolved against ``page_url`` as three columns.
+
+    Adds ``<prefix>scheme`` (lower case), ``<prefix>auth`` and
+    ``<prefix>path`` (dot segments removed). Each stage is its own
+    projection, so the parts are computed once instead of being repeated
+    inside every expression that reads them.
+    """
+    s = strip(F.col(raw))
+    page = F.col(page_url)
+    staged = df.select(
+        "*",
+        F.lower(F.regexp_extract(page, _URI, 1)).alias(f"{prefix}bs"),
+        F.regexp_extract(page, _URI, 2).alias(f"{prefix}ba"),
+        F.regexp_extract(page, _URI, 3).alias(f"{prefix}bp"),
+        F.regexp_extract(s, _URI, 1).alias(f"{prefix}s"),
+        s.rlike(r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//").alias(f"{prefix}has_auth"),
+        F.regexp_extract(s, _URI, 2).alias(f"{prefix}a"),
+        F.regexp_extract(s, _URI, 3).alias(f"{prefix}p"),
+    )
+    c = lambda n: F.col(f"{prefix}{n}")
+    has_scheme = c("s") != ""
+    same_scheme_rel = has_scheme & (F.lower(c("s")) == c("bs")) & ~c("has_auth")
+    absolute = (has_scheme & ~same_scheme_rel) | c("has_auth")
+    merged_dir = F.when((c("ba") != "") & (c("bp") == ""), F.lit("/")).otherwise(
+        F.regexp_extract(c("bp"), r"^(.*/)", 1))
+    rel_path = (
+        F.when(c("p") == "", c("bp"))
+        .when(c("p").startswith("/"), c("p"))
+        .otherwise(F.concat(merged_dir, c("p")))
+    )
+    staged = staged.select(
+        "*",
+        F.when(has_scheme, F.lower(c("s"))).otherwise(c("bs")).alias(f"{prefix}scheme"),
+        F.when(c("has_auth"), c("a")).otherwise(c("ba")).alias(f"{prefix}auth"),
+        F.when(absolute, c("p")).otherwise(rel_path).alias(f"{prefix}raw_path"),
+    )
+    staged = staged.withColumn(f"{prefix}path", _remove_dot_segments(c("raw_path")))
+    return staged.drop(*[f"{prefix}{n}" for n in ("bs", "ba", "bp", "s", "has_auth", "a", "p", "raw_path")])
+
+
+def canonical_from_parts(marketplace, scheme, auth, path, a_base: UrlBase = MARKET_A_BASE) -> Column:
+    """Canonical link of an already resolved URL, by the marketplace's rule."""
+    m = F.col(marketplace) if isinstance(marketplace, str) else marketplace
+    p = _drop_params(F.col(path))
+    seg = F.regexp_extract(p, r"^/marketplace/item/([^/]+)", 1)
+    id_url = F.when(seg != "", F.concat(
+        F.lit(f"{a_base.scheme}://{a_base.authority}/marketplace/item/"), seg, F.lit("/")))
+    path_url = F.when(p.contains("/item/"), F.concat(F.col(scheme), F.lit("://"), F.col(auth), p))
+    return F.when(m == "market_a", id_url).otherwise(path_url)

@@ -9,13 +9,18 @@ session's shared storage folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapak.functions.phones import phone_type as phone_type_of
+from lapak.functions.times import parse_event_time
 from lapak.operators import catalog as cat
-from lapak.operators import insights, labels, rating, search
+from lapak.operators import classifier, collection, insights, labels, pages, rating, search
+from lapak.plans import analyze as analyze_plan
+from lapak.plans import collect as collect_plan
 from lapak.session import publish
+from lapak.sources import exports
+from lapak.streaming import streams
 from lapak.sources import tables
 from lapak.sources.listings import normalize_listings as _normalize
 from lapak.sources.listings import scan_sources as _scan
@@ -228,3 +233,278 @@ def rate_conditions(spark: SparkSession, folder: str) -> DataFrame:
 def rubric_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Stored ratings against rubric ratings of the same descriptions."""
     return insights.rubric_agreement(tables.catalog_rows(spark, folder), _phrases(spark, folder))
+
+
+# --------------------------------------------------------------- collection
+
+def canonical_id_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical market_a form of every distinct raw source link."""
+    return collection.canonical_urls(tables.listing_rows(spark, folder), "market_a")
+
+
+def canonical_path_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical pasar_b form of every distinct raw source link."""
+    return collection.canonical_urls(tables.listing_rows(spark, folder), "pasar_b")
+
+
+def scan_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored link lists as sets of canonical links."""
+    return collection.scan_links(tables.link_files(spark, folder))
+
+
+def discover_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical item links on stored search pages."""
+    return pages.discover_links(tables.page_snapshots(spark, folder))
+
+
+def merge_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored link lists merged with discovered links; the new lists are written."""
+    merged = collection.merge_links(scan_links(spark, folder), discover_links(spark, folder))
+    merged = publish(merged, "merged_links")
+    collect_plan.write_link_lists(merged)
+    return merged
+
+
+def dedup_keep_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and canonical link, the last row's values at the first row's position."""
+    return collection.dedup_keep_last(_normalize(tables.listing_rows(spark, folder)))
+
+
+def migrate_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy source files rewritten as canonical, deduplicated tables."""
+    return collect_plan.migrate_legacy(tables.listing_rows(spark, folder))
+
+
+def _source_table(spark: SparkSession, folder: str) -> DataFrame:
+    return collection.upsert_listings(collection.stored_sequence(_normalize(tables.listing_rows(spark, folder))))
+
+
+def _extracted(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.extract_listings(tables.page_snapshots(spark, folder))
+
+
+def upsert_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Source tables after applying every extracted listing; written as a new version."""
+    stored = collection.stored_sequence(_normalize(tables.listing_rows(spark, folder)))
+    incoming = collection.incoming_sequence(_extracted(spark, folder))
+    return publish(collection.upsert_listings(stored, incoming), "source_tables")
+
+
+def incomplete_details(spark: SparkSession, folder: str) -> DataFrame:
+    """market_a links to fetch again for a blank title or description."""
+    return collection.incomplete_details(_source_table(spark, folder))
+
+
+def truncated_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """pasar_b links to fetch again for a blank or cut-off description."""
+    return collection.truncated_descriptions(_source_table(spark, folder))
+
+
+def detail_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail pages to fetch: new links plus incomplete stored ones."""
+    return collection.detail_frontier(discover_links(spark, folder), _source_table(spark, folder))
+
+
+# -------------------------------------------------------------------- pages
+
+def extract_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """One listing row or error per stored detail page."""
+    return _extracted(spark, folder).drop("fetched_at")
+
+
+def _extracted_for(spark: SparkSession, folder: str, marketplace: str) -> DataFrame:
+    snaps = tables.page_snapshots(spark, folder).where(
+        (F.col("marketplace") == marketplace) & (F.col("http_status") == 200) & F.col("html").isNotNull())
+    return pages.extract_listings(snaps).select(
+        "snapshot_id", "link", "title", "price", "description", "timestamp", "error")
+
+
+def extract_listings_market_a(spark: SparkSession, folder: str) -> DataFrame:
+    """Title and full description of each stored market_a detail page."""
+    return _extracted_for(spark, folder, "market_a")
+
+
+def extract_listings_pasar_b(spark: SparkSession, folder: str) -> DataFrame:
+    """Title, price and full description of each stored pasar_b detail page."""
+    return _extracted_for(spark, folder, "pasar_b")
+
+
+def quarantine_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail pages that yield no listing, written apart with their error."""
+    return publish(pages.quarantine_pages(_extracted(spark, folder)), "quarantined_pages")
+
+
+def stamp_collected_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Collection timestamp text of every snapshot."""
+    return pages.stamp_pages(tables.page_snapshots(spark, folder))
+
+
+def parse_event_times(spark: SparkSession, folder: str) -> DataFrame:
+    """UTC instant of every distinct timestamp text in the sources."""
+    ts = tables.listing_rows(spark, folder).select("timestamp").where(F.col("timestamp").isNotNull()).distinct()
+    return ts.select("timestamp", parse_event_time(F.col("timestamp")).alias("event_time"))
+
+
+# -------------------------------------------------------------- run reports
+
+def analysis_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts one analysis run reports."""
+    return analyze_plan.analysis_counts(tables.catalog_rows(spark, folder), _cleaned(spark, folder),
+                                        _registry(spark, folder))
+
+
+def collection_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts one collection run reports, per marketplace."""
+    return collect_plan.collection_counts(tables.page_snapshots(spark, folder), tables.link_files(spark, folder),
+                                          tables.listing_rows(spark, folder))
+
+
+# ------------------------------------------------------------------- plans
+
+def analyze_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One incremental analysis run; the published catalog."""
+    run = analyze_plan.analyze_catalog(tables.catalog_rows(spark, folder), _cleaned(spark, folder),
+                                       tables.phone_labels(spark, folder), _phrases(spark, folder))
+    return run.catalog
+
+
+def collect_marketplace(spark: SparkSession, folder: str, marketplace: str = "pasar_b") -> DataFrame:
+    """One collection run for one marketplace; its source table afterwards."""
+    run = collect_plan.collect_marketplace(tables.page_snapshots(spark, folder), tables.link_files(spark, folder),
+                                           tables.listing_rows(spark, folder), marketplace)
+    return run.source_table
+
+
+def collect_and_analyze(spark: SparkSession, folder: str) -> DataFrame:
+    """Collection for both marketplaces, then analysis; the published catalog."""
+    run = collect_plan.collect_and_analyze(
+        tables.page_snapshots(spark, folder), tables.link_files(spark, folder), tables.listing_rows(spark, folder),
+        tables.catalog_rows(spark, folder), tables.phone_labels(spark, folder), _phrases(spark, folder))
+    return run.catalog
+
+
+def settle_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Where blank prices settle when the analysis repeats."""
+    return analyze_plan.settle_prices(tables.catalog_rows(spark, folder), _cleaned(spark, folder))
+
+
+def settle_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """Source tables after replaying collection run by run until they stop changing."""
+    return collect_plan.settle_collection(tables.page_snapshots(spark, folder), tables.link_files(spark, folder),
+                                          tables.listing_rows(spark, folder))
+
+
+# ------------------------------------------------------------------- export
+
+def delimited_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Source files written as pipe-delimited text and read back by header name."""
+    return exports.delimited_round_trip(tables.listing_rows(spark, folder))
+
+
+def export_catalog_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog as a spreadsheet grid, header first."""
+    return exports.export_grid(tables.catalog_rows(spark, folder))
+
+
+def export_catalog_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog exported as pipe-delimited text and read back."""
+    return exports.export_delimited(tables.catalog_rows(spark, folder))
+
+
+# ------------------------------------------------------------------ reports
+
+def listings_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog listings per UTC day and marketplace."""
+    return insights.listings_per_day(tables.catalog_rows(spark, folder))
+
+
+def approx_distinct_links_per_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and estimated distinct links per source file."""
+    return insights.approx_distinct_links_per_source(tables.listing_rows(spark, folder))
+
+
+def approx_popular_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent search terms."""
+    return insights.popular_queries(tables.search_requests(spark, folder))
+
+
+def duplicate_content_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links sharing the same title and description."""
+    return insights.duplicate_content_listings(tables.catalog_rows(spark, folder))
+
+
+def near_duplicate_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of nearly identical descriptions across links and marketplaces."""
+    catalog = tables.catalog_rows(spark, folder).select(
+        "link", F.when(F.col("source").startswith("market_a"), "market_a").otherwise("pasar_b").alias("marketplace"),
+        "description")
+    fresh = cat.new_listings(_cleaned(spark, folder), tables.catalog_rows(spark, folder)).select(
+        "link", F.when(F.col("source").startswith("market_a"), "market_a").otherwise("pasar_b").alias("marketplace"),
+        "description")
+    return insights.near_duplicate_listings(catalog.unionByName(fresh))
+
+
+def learn_condition_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings from a classifier trained on the catalog: held-out rows and new listings."""
+    catalog = tables.catalog_rows(spark, folder)
+    model, held = classifier.train_condition_model(catalog, _phrases(spark, folder))
+    report = spark.createDataFrame([(model.accuracy, model.majority_share)], "accuracy double, majority_share double")
+    publish(report, "condition_model_accuracy")
+    fresh = cat.new_listings(_cleaned(spark, folder), catalog)
+    new = classifier.rate_with_model(model, fresh, _phrases(spark, folder))
+    held_out = held.select("link", F.lit("held_out").alias("origin"), F.col("predicted").alias("condition_rating"))
+    return held_out.unionByName(new.select("link", F.lit("new").alias("origin"), "condition_rating"))
+
+
+# ---------------------------------------------------------------- streaming
+
+def extract_listings_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest listing per link from page snapshots read as a stream."""
+    state, checkpoint = streams.stream_state(spark, "extract_listings")
+    schema = tables.page_snapshots(spark, folder).schema
+    streams.extract_listings_stream(spark, folder, "page_snapshots.parquet", schema, state, checkpoint)
+    return streams.latest_listings(spark, state)
+
+
+def search_request_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Search requests read as a stream, each answered once."""
+    state, checkpoint = streams.stream_state(spark, "search_requests")
+    schema = tables.search_requests(spark, folder).schema
+    streams.search_request_stream(spark, folder, "search_requests.parquet", schema,
+                                  tables.catalog_rows(spark, folder), state, checkpoint)
+    return streams.answered_requests(spark, state)
+
+
+def analyze_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental analysis over source rows read as a stream; the resulting catalog."""
+    state, checkpoint = streams.stream_state(spark, "analysis")
+    schema = tables.listing_rows(spark, folder).schema
+    catalog = tables.catalog_rows(spark, folder)
+    streams.analyze_stream(spark, folder, "listing_rows.parquet", schema, catalog,
+                           tables.phone_labels(spark, folder), _phrases(spark, folder), state, checkpoint)
+    return streams.streamed_catalog(spark, catalog, state)
+
+
+# ------------------------------------------------------------------ flagship
+
+def earliest_good_listings(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The earliest ``k`` distinct listings the rubric rates Good, with their phone model.
+
+    Source rows are cleaned, given their marketplace's canonical link (rows
+    without one are dropped), reduced to the first row per link, typed and
+    rated, then the top ``k`` by collection time (undated last, then scan
+    order) are returned with their position.
+    """
+    cleaned = _cleaned(spark, folder)
+    market = F.when(F.col("source").startswith("market_a"), F.lit("market_a")).otherwise(F.lit("pasar_b"))
+    canon = cleaned.withColumn("link", collection.canonical_link(market, F.col("link"))).where(
+        F.col("link").isNotNull())
+    first = cat.dedup_keep_first(canon)
+    rated = rating.rate_by_rubric(first, _phrases(spark, folder)).where(F.col("condition_rating") == "Good")
+    timed = rated.withColumn("event_time", parse_event_time(F.col("timestamp")))
+    order = [F.col("event_time").asc_nulls_last(), F.col("source").asc(), F.col("line_no").asc()]
+    top = timed.orderBy(*order).limit(k)
+    # At most k rows remain, so numbering them in one task is cheap.
+    pos = F.row_number().over(Window.orderBy(*order)) - 1
+    return top.select(pos.cast("bigint").alias("position"), "link", phone_type_of(F.col("title")).alias("phone_type"),
+                      "condition_reason", "timestamp", "event_time", "source", "line_no")

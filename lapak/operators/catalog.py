@@ -19,6 +19,8 @@ from lapak import CATALOG_COLUMNS, SOURCE_COLUMNS
 from lapak.functions.text import blank, clean, strip
 from lapak.functions.times import parse_event_time
 from lapak.operators.ordering import with_position
+from lapak.sources.listings import SCAN_SOURCES_SQL
+from lapak.functions.sqltext import sql_blank, sql_clean
 
 
 class CatalogSchemaError(ValueError):
@@ -120,12 +122,13 @@ def order_check(catalog: DataFrame) -> DataFrame:
     return n.select((F.col("rows_out_of_place") == 0).alias("already_sorted"), "rows_out_of_place")
 
 
-def combined_catalog(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
+def combined_catalog(stored: DataFrame, new_rows: DataFrame, new_order: str = "source") -> DataFrame:
     """Stored rows then new rows, each with its tie-breaking order key.
 
     ``stored`` has ``seq`` and the nine catalog columns; ``new_rows`` has
     ``source``, ``line_no`` and the catalog columns. Stored rows win time
-    ties; new rows keep their scan order among themselves.
+    ties; new rows keep their scan order among themselves: ``new_order``
+    (the file name by default), then line.
     """
     s = stored.select(
         F.lit("stored").alias("origin"), F.lit(0).alias("_o"), F.col("seq").cast("bigint").alias("seq"),
@@ -134,7 +137,7 @@ def combined_catalog(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     )
     n = new_rows.select(
         F.lit("new").alias("origin"), F.lit(1).alias("_o"), F.lit(None).cast("bigint").alias("seq"),
-        F.col("source").alias("_src"), F.col("line_no").cast("bigint").alias("line_no"),
+        F.col(new_order).alias("_src"), F.col("line_no").cast("bigint").alias("line_no"),
         *CATALOG_COLUMNS,
     )
     return s.unionByName(n)
@@ -163,3 +166,44 @@ def append_catalog(catalog: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 def strip_link(c="link"):
     return strip(F.coalesce(F.col(c), F.lit("")))
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables as views.
+CONFORM_CATALOG_SQL = """
+SELECT seq, coalesce(link, '') AS link, coalesce(title, '') AS title, coalesce(price, '') AS price,
+       coalesce(description, '') AS description, coalesce("timestamp", '') AS "timestamp",
+       coalesce(source, '') AS source, coalesce(phone_type, '') AS phone_type,
+       coalesce(condition_rating, '') AS condition_rating, coalesce(condition_reason, '') AS condition_reason
+FROM catalog_rows
+"""
+
+KNOWN_LINKS_SQL = f"""
+SELECT DISTINCT {sql_clean('link')} AS link FROM catalog_rows
+"""
+
+DEDUP_KEEP_FIRST_SQL = f"""
+WITH s AS ({SCAN_SOURCES_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY link ORDER BY source, line_no) AS rn FROM s)
+SELECT source, line_no, link, title, price, description, "timestamp" FROM r WHERE rn = 1
+"""
+
+NEW_LISTINGS_SQL = f"""
+WITH f AS ({DEDUP_KEEP_FIRST_SQL}), k AS ({KNOWN_LINKS_SQL})
+SELECT source, line_no, link, title, price, description, "timestamp" FROM f
+WHERE link NOT IN (SELECT link FROM k)
+"""
+
+LATEST_PRICES_SQL = f"""
+WITH s AS ({SCAN_SOURCES_SQL}),
+r AS (SELECT link, price, row_number() OVER (PARTITION BY link ORDER BY source DESC, line_no DESC) AS rn
+      FROM s WHERE link <> '' AND price <> '')
+SELECT link, price FROM r WHERE rn = 1
+"""
+
+REFRESH_PRICES_SQL = f"""
+WITH p AS ({LATEST_PRICES_SQL})
+SELECT c.seq, coalesce(c.link, '') AS link,
+       CASE WHEN {sql_clean('c.price')} = '' AND p.price IS NOT NULL THEN p.price ELSE coalesce(c.price, '') END AS price,
+       ({sql_clean('c.price')} = '' AND p.price IS NOT NULL) AS updated
+FROM catalog_rows c LEFT JOIN p ON p.link = {sql_clean('c.link')}
+"""

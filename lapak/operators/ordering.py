@@ -42,3 +42,18 @@ def with_position(df: DataFrame, order: list, name: str = "position") -> DataFra
 def asc_nulls_last(c) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return c.asc_nulls_last()
+
+
+def with_group_position(df: DataFrame, groups: list[str], order: list, name: str = "position",
+                        start: int = 0) -> DataFrame:
+    """Add ``name``: the rank of each row within its group, from ``start``.
+
+    A window partitioned by the group would sort a large group in one task.
+    Instead rows get a global position in (groups, order) from a range sort,
+    and each group's first position (one row per group) is subtracted.
+    """
+    ranked = with_position(df, [*[F.col(g).asc_nulls_first() for g in groups], *order], name="_gpos")
+    firsts = ranked.groupBy(*groups).agg(F.min("_gpos").alias("_gfirst"))
+    # Group columns are join keys, so they must not be null.
+    return ranked.join(firsts, groups).withColumn(name, (F.col("_gpos") - F.col("_gfirst") + F.lit(start)).cast("bigint")).drop(
+        "_gpos", "_gfirst")

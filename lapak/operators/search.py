@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from lapak import CATALOG_COLUMNS
 from lapak.functions.text import casefold
+from lapak.functions.sqltext import sql_blank, sql_clean
 
 MAX_LIMIT = 500
 DEFAULT_LIMIT = 100
@@ -316,3 +317,34 @@ def answer_requests(requests: DataFrame, catalog: DataFrame, buckets: int | None
         F.lit(None).cast("string").alias("link"),
     )
     return answered.unionByName(invalid)
+
+
+# Reference SQL (DuckDB) for lookups, filter values and metadata.
+LISTING_BY_LINK_SQL = """
+WITH req AS (SELECT DISTINCT link FROM listing_rows WHERE link IS NOT NULL),
+first AS (SELECT link, seq, title, price, condition_rating,
+                 row_number() OVER (PARTITION BY link ORDER BY seq) AS rn FROM catalog_rows)
+SELECT req.link, first.seq IS NOT NULL AS found, first.seq, first.title, first.price, first.condition_rating
+FROM req LEFT JOIN first ON first.link = req.link AND first.rn = 1
+"""
+
+DISTINCT_VALUES_SQL = """
+WITH v AS (
+  SELECT DISTINCT 'source' AS column_name, source AS value FROM catalog_rows WHERE source IS NOT NULL AND source <> ''
+  UNION ALL
+  SELECT DISTINCT 'condition_rating', condition_rating FROM catalog_rows
+  WHERE condition_rating IS NOT NULL AND condition_rating <> '')
+SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS rank
+FROM v
+"""
+
+CATALOG_METADATA_SQL = """
+SELECT '|' AS delimiter,
+       ['link', 'title', 'price', 'description', 'timestamp', 'source', 'phone_type', 'condition_rating',
+        'condition_reason'] AS columns,
+       count(*) AS row_count,
+       coalesce(list_sort(list(DISTINCT source) FILTER (WHERE source IS NOT NULL AND source <> '')), []) AS sources,
+       coalesce(list_sort(list(DISTINCT condition_rating)
+                FILTER (WHERE condition_rating IS NOT NULL AND condition_rating <> '')), []) AS condition_ratings
+FROM catalog_rows
+"""

@@ -17,7 +17,7 @@ _LOCAL_ROOTS: dict[str, str] = {}
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "lapak",
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with the settings the jobs are written for (UTC, AQE, Arrow)."""
     builder = (
         SparkSession.builder.master(master)
@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lapak import SOURCE_COLUMNS
 from lapak.functions.text import clean
 from lapak.functions.urls import canonical_id_url, canonical_path_url
+from lapak.functions.sqltext import sql_blank, sql_clean
 
 REQUIRED_SOURCE_COLUMNS = ["link", "title", "price", "description"]
 
@@ -94,3 +95,13 @@ def normalize_listings(rows: DataFrame) -> DataFrame:
         F.coalesce("timestamp", F.lit("")).alias("timestamp"),
     )
     return out.where(F.col("link").isNotNull())
+
+
+# Reference SQL (DuckDB): cleaned rows of every '.csv' source file.
+SCAN_SOURCES_SQL = f"""
+SELECT file_name AS source, line_no,
+       {sql_clean('link')} AS link, {sql_clean('title')} AS title, {sql_clean('price')} AS price,
+       {sql_clean('description')} AS description, {sql_clean('"timestamp"')} AS "timestamp"
+FROM listing_rows
+WHERE suffix(file_name, '.csv')
+"""
