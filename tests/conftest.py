@@ -26,9 +26,13 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_dir(), "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf001(request) -> str:
+    """The sf0.01 tables, then the small odd copy (nulls, repeated rows and keys)."""
+    folder = os.path.join(data_dir(), request.param)
+    if not os.path.isdir(folder):
+        folder = os.path.join(os.path.dirname(data_dir().rstrip("/")), request.param)
+    return folder
 
 
 @pytest.fixture(scope="session")
