@@ -12,9 +12,11 @@ table of calls at once without pairing every call with every row:
 * calls without free text meet rows through an equi-join on the (folded
   source, folded rating) key, each row offering the four wildcard forms
   of its key;
-* free text meets rows through a character n-gram index: each query is
-  anchored on its rarest n-gram and only rows holding that n-gram are
-  checked with ``contains``;
+* free text: while the distinct queries fit a size bound, each task scans
+  every row's case-folded text once with an Aho-Corasick automaton of the
+  queries; beyond it, a character n-gram index anchors each query on its
+  rarest n-gram and only rows holding that n-gram are checked with
+  ``contains``;
 * ranks within a combination come from seq-range buckets (local row
   numbers plus prefix sums of bucket counts), so a combination matching
   most of the catalog is still ranked by many tasks;
@@ -200,14 +202,84 @@ def _grams(text: Column, k: Column) -> Column:
     )
 
 
-def match_requests(catalog: DataFrame, combos: DataFrame) -> DataFrame:
+# Distinct free-text queries are matched with one automaton per task when
+# they fit these bounds; beyond them the n-gram index join takes over.
+MAX_AUTOMATON_QUERIES = 200_000
+MAX_AUTOMATON_BYTES = 32 << 20
+
+HIT_SCHEMA = "seq bigint, link string, fs string, fr string, q_key string"
+
+
+def _automaton_hits(catalog: DataFrame, queries: list[str]) -> DataFrame:
+    """(seq, link, folded source, folded rating, query) for every query found in a row's text.
+
+    Each task builds an Aho-Corasick automaton of the queries once and
+    scans every row's case-folded text once, so the work is linear in the
+    text plus the hits, not rows times queries.
+    """
+    import pandas as pd
+
+    def run(batches):
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for i, q in enumerate(queries):
+            automaton.add_word(q, i)
+        automaton.make_automaton()
+        for pdf in batches:
+            out = {"seq": [], "link": [], "fs": [], "fr": [], "q_key": []}
+            for seq, link, src, rat, title, desc, reason in zip(
+                    pdf["seq"], pdf["link"], pdf["source"], pdf["condition_rating"], pdf["title"],
+                    pdf["description"], pdf["condition_reason"]):
+                text = " ".join(v if isinstance(v, str) else "" for v in (title, desc, reason)).casefold()
+                found = {i for _, i in automaton.iter(text)}
+                if not found:
+                    continue
+                fs = (src if isinstance(src, str) else "").casefold()
+                fr = (rat if isinstance(rat, str) else "").casefold()
+                for i in found:
+                    out["seq"].append(seq)
+                    out["link"].append(link if isinstance(link, str) else "")
+                    out["fs"].append(fs)
+                    out["fr"].append(fr)
+                    out["q_key"].append(queries[i])
+            yield pd.DataFrame(out, columns=list(out)).astype({"seq": "int64"})
+
+    cols = [F.coalesce(F.col(c), F.lit("")).alias(c) if c in catalog.columns else F.lit("").alias(c)
+            for c in ("link", "source", "condition_rating", "title", "description", "condition_reason")]
+    return catalog.select(F.col("seq").cast("bigint").alias("seq"), *cols).mapInPandas(run, HIT_SCHEMA)
+
+
+def _ngram_hits(cat: DataFrame, queries: DataFrame) -> DataFrame:
+    """The same hits through a character n-gram index, for query sets of any size."""
+    queries = queries.withColumn("k", F.least(F.length("q_key"), F.lit(3)))
+    qgrams = queries.select("q_key", "k", F.explode(_grams(F.col("q_key"), F.col("k"))).alias("gram"))
+    sizes = qgrams.select("k", "gram").distinct()
+    # Only the gram sizes the queries use (at most three) are indexed.
+    ks = sorted(r["k"] for r in queries.select("k").distinct().collect())
+    index = None
+    for k in ks:
+        part = cat.select("seq", F.lit(k).alias("k"), F.explode(_grams(F.col("text"), F.lit(k))).alias("gram"))
+        index = part if index is None else index.unionByName(part)
+    if index is None:
+        return cat.sparkSession.createDataFrame([], HIT_SCHEMA)
+    index = index.join(sizes, ["k", "gram"], "left_semi")
+    freq = index.groupBy("k", "gram").agg(F.count(F.lit(1)).alias("df"))
+    anchors = qgrams.join(freq, ["k", "gram"]).groupBy("q_key").agg(
+        F.min_by(F.struct("k", "gram"), F.struct("df", "gram")).alias("a")
+    ).select("q_key", F.col("a.k").alias("k"), F.col("a.gram").alias("gram"))
+    candidates = index.join(anchors, ["k", "gram"]).select("q_key", "seq")
+    verified = candidates.join(cat, "seq").where(F.col("text").contains(F.col("q_key")))
+    return verified.select("seq", "link", "fs", "fr", "q_key")
+
+
+def match_requests(catalog: DataFrame, combos: DataFrame, use_automaton: bool | None = None) -> DataFrame:
     """(s_key, r_key, q_key, seq, link) for every filter combination and matching row."""
     cat = catalog.select(
         F.col("seq").cast("bigint").alias("seq"),
         F.coalesce("link", F.lit("")).alias("link"),
         casefold(F.coalesce(F.col("source"), F.lit(""))).alias("fs"),
         casefold(F.coalesce(F.col("condition_rating"), F.lit(""))).alias("fr"),
-        casefold(search_text(catalog)).alias("text"),
     )
 
     # Without free text: each row offers its key with each part wildcarded.
@@ -226,27 +298,26 @@ def match_requests(catalog: DataFrame, combos: DataFrame) -> DataFrame:
         plain, offered["s_key"].eqNullSafe(plain["s_key"]) & offered["r_key"].eqNullSafe(plain["r_key"])
     ).select(plain["s_key"], plain["r_key"], F.lit(None).cast("string").alias("q_key"), "seq", "link")
 
-    # Free text: anchor each distinct query on its rarest n-gram.
     texts = combos.where(F.col("q_key").isNotNull())
-    queries = texts.select("q_key").distinct().withColumn("k", F.least(F.length("q_key"), F.lit(3)))
-    qgrams = queries.select("q_key", "k", F.explode(_grams(F.col("q_key"), F.col("k"))).alias("gram"))
-    sizes = qgrams.select("k", "gram").distinct()
-    # Only the gram sizes the queries use (at most three) are indexed.
-    ks = sorted(r["k"] for r in queries.select("k").distinct().collect())
-    index = None
-    for k in ks:
-        part = cat.select("seq", F.lit(k).alias("k"), F.explode(_grams(F.col("text"), F.lit(k))).alias("gram"))
-        index = part if index is None else index.unionByName(part)
-    if index is None:
+    queries = texts.select("q_key").distinct()
+    stats = queries.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("q_key")).alias("bytes")).first()
+    n, size = stats["n"], stats["bytes"] or 0
+    if n == 0:
         return plain_hits
-    index = index.join(sizes, ["k", "gram"], "left_semi")
-    freq = index.groupBy("k", "gram").agg(F.count(F.lit(1)).alias("df"))
-    anchors = qgrams.join(freq, ["k", "gram"]).groupBy("q_key").agg(
-        F.min_by(F.struct("k", "gram"), F.struct("df", "gram")).alias("a")
-    ).select("q_key", F.col("a.k").alias("k"), F.col("a.gram").alias("gram"))
-    candidates = index.join(anchors, ["k", "gram"]).select("q_key", "seq")
-    verified = candidates.join(cat, "seq").where(F.col("text").contains(F.col("q_key")))
-    text_hits = texts.join(verified, "q_key").where(
+    if use_automaton is None:
+        use_automaton = n <= MAX_AUTOMATON_QUERIES and size <= MAX_AUTOMATON_BYTES
+    if use_automaton:
+        # Bounded just above: the query list travels with each task.
+        hits = _automaton_hits(catalog, [r["q_key"] for r in queries.collect()])
+    else:
+        indexed = catalog.select(
+            F.col("seq").cast("bigint").alias("seq"), F.coalesce("link", F.lit("")).alias("link"),
+            casefold(F.coalesce(F.col("source"), F.lit(""))).alias("fs"),
+            casefold(F.coalesce(F.col("condition_rating"), F.lit(""))).alias("fr"),
+            casefold(search_text(catalog)).alias("text"),
+        )
+        hits = _ngram_hits(indexed, queries)
+    text_hits = texts.join(hits, "q_key").where(
         (F.col("s_key").isNull() | (F.col("s_key") == F.col("fs")))
         & (F.col("r_key").isNull() | (F.col("r_key") == F.col("fr")))
     ).select("s_key", "r_key", "q_key", "seq", "link")
@@ -276,7 +347,8 @@ def rank_matches(hits: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
     return ranked, totals
 
 
-def answer_requests(requests: DataFrame, catalog: DataFrame, buckets: int | None = None) -> DataFrame:
+def answer_requests(requests: DataFrame, catalog: DataFrame, buckets: int | None = None,
+                    use_automaton: bool | None = None) -> DataFrame:
     """Answer every search request: one row per returned listing, or one row when none.
 
     Output: request_id, valid, total, has_more, position, link.
@@ -287,7 +359,7 @@ def answer_requests(requests: DataFrame, catalog: DataFrame, buckets: int | None
     req = prepare_requests(requests)
     valid = req.where("valid")
     combos = valid.select(*_KEYS).distinct()
-    hits = match_requests(catalog, combos)
+    hits = match_requests(catalog, combos, use_automaton)
     ranked, totals = rank_matches(hits, buckets)
 
     asked = _join_on_keys(valid, totals, "left").select(

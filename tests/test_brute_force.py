@@ -152,3 +152,12 @@ def test_duplicate_content_listings(spark, sf001):
             groups.setdefault(nt + "\n" + nd, set()).add(ref.strip(link))
     want = {(link, min(ls), len(ls)) for ls in groups.values() if len(ls) >= 2 for link in ls}
     assert _set(jobs.duplicate_content_listings(spark, sf001), ["link", "group_id", "group_size"]) == want
+
+
+def test_serve_search_requests_ngram_path(spark, sf001):
+    from lapak.operators.search import answer_requests
+    from lapak.sources import tables
+
+    out = answer_requests(tables.search_requests(spark, sf001), tables.catalog_rows(spark, sf001), use_automaton=False)
+    got = _set(out, ["request_id", "valid", "total", "has_more", "position", "link"])
+    assert got == ref.answer(ref.table(sf001, "search_requests"), ref.table(sf001, "catalog_rows"))
