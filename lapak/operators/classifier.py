@@ -17,7 +17,17 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, NGram, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    IDF,
+    HashingTF,
+    NGram,
+    OneHotEncoder,
+    RegexTokenizer,
+    SQLTransformer,
+    StringIndexer,
+    VectorAssembler,
+)
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,24 +55,25 @@ def _pipeline(num_features: int) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)[^\p{L}\p{N}]+", minTokenLength=1),
         NGram(n=2, inputCol="words", outputCol="bigrams"),
-        HashingTF(inputCol="words", outputCol="tf1", numFeatures=num_features),
-        HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=num_features),
-        IDF(inputCol="tf1", outputCol="idf1", minDocFreq=2),
-        IDF(inputCol="tf2", outputCol="idf2", minDocFreq=2),
+        SQLTransformer(statement="SELECT *, concat(words, bigrams) AS terms FROM __THIS__"),
+        HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
+        IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
         StringIndexer(inputCol="rubric_hint", outputCol="hint_ix", handleInvalid="keep", stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCol="hint_ix", outputCol="hint_vec", handleInvalid="keep"),
-        VectorAssembler(inputCols=["idf1", "idf2", "hint_vec"], outputCol="features"),
+        VectorAssembler(inputCols=["tfidf", "hint_vec"], outputCol="features"),
         StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc"),
-        LogisticRegression(maxIter=60, regParam=0.02, elasticNetParam=0.0, family="multinomial"),
+        LogisticRegression(maxIter=25, regParam=0.02, elasticNetParam=0.0, family="multinomial"),
     ])
 
 
 def train_condition_model(catalog: DataFrame, phrases: DataFrame, holdout_every: int = 5,
-                          num_features: int = 1 << 16) -> tuple[ConditionModel, DataFrame]:
+                          num_features: int = 1 << 17) -> tuple[ConditionModel, DataFrame]:
     """Fit on rated catalog rows outside the hold-out; return the model and the scored hold-out rows."""
     rated = catalog.select("seq", clean("link").alias("link"), "title", "description",
                            clean("condition_rating").alias("label_text")).where(F.col("label_text").isin(*RATINGS))
-    feats = _features(rated, phrases)
+    # The features feed several fitting passes (indexers, IDF, each solver
+    # iteration), so they are computed once and kept, spilling to disk if needed.
+    feats = _features(rated, phrases).persist(StorageLevel.MEMORY_AND_DISK)
     held = F.pmod(F.col("seq"), F.lit(holdout_every)) == 0
     train, test = feats.where(~held), feats.where(held)
     model = _pipeline(num_features).fit(train)
@@ -75,6 +86,9 @@ def train_condition_model(catalog: DataFrame, phrases: DataFrame, holdout_every:
     total = train.count()
     top = counts.orderBy(F.col("count").desc()).first()
     majority = (top["count"] / total) if total else 0.0
+    scored = scored.select("seq", "link", "label_text", "predicted").persist(StorageLevel.MEMORY_AND_DISK)
+    scored.count()
+    feats.unpersist()
     return ConditionModel(model, labels, float(acc), float(majority)), scored
 
 

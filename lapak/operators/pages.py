@@ -272,19 +272,25 @@ def canonical_link(marketplace: Column, raw: Column) -> Column:
     return F.when(marketplace == "market_a", canonical_id_url(raw)).otherwise(canonical_path_url(raw))
 
 
-def discover_links(snapshots: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
-    """Distinct (marketplace, canonical item link) found on search pages."""
+def page_links(snapshots: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
+    """(snapshot_id, marketplace, fetched_at, link) for every item link on a search page."""
     search = snapshots.where((F.col("page_kind") == "search") & F.col("html").isNotNull()).select(
-        "snapshot_id", "marketplace", "url", "page_kind", "html")
+        "snapshot_id", "marketplace", "url", "page_kind", "fetched_at", "html")
     cands = candidates if candidates is not None else page_candidates(search)
     anchors = cands.where(F.col("role") == "link").join(
-        search.select("snapshot_id", "marketplace", "url"), "snapshot_id")
+        search.select("snapshot_id", "marketplace", "url", "fetched_at"), "snapshot_id")
     item_path = F.when(F.col("marketplace") == "market_a", F.lit(MARKET_A.item_path)).otherwise(F.lit(PASAR_B.item_path))
     hits = anchors.where(F.col("href").isNotNull() & ~blank("href") & F.col("href").contains(item_path))
-    resolved = resolve_columns(hits.select("marketplace", "href", "url"), "href", "url")
+    resolved = resolve_columns(hits.select("snapshot_id", "marketplace", "fetched_at", "href", "url"), "href", "url")
     links = resolved.select(
-        "marketplace", canonical_from_parts("marketplace", "_r_scheme", "_r_auth", "_r_path").alias("link"))
-    return links.where(F.col("link").isNotNull()).distinct()
+        "snapshot_id", "marketplace", "fetched_at",
+        canonical_from_parts("marketplace", "_r_scheme", "_r_auth", "_r_path").alias("link"))
+    return links.where(F.col("link").isNotNull())
+
+
+def discover_links(snapshots: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
+    """Distinct (marketplace, canonical item link) found on search pages."""
+    return page_links(snapshots, candidates).select("marketplace", "link").distinct()
 
 
 # ---------------------------------------------------------------- details

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from lapak import CATALOG_COLUMNS
 from lapak.functions.text import casefold
+from lapak.operators.ordering import with_group_position
 from lapak.functions.sqltext import sql_blank, sql_clean
 
 MAX_LIMIT = 500
@@ -120,8 +121,8 @@ def distinct_values(catalog: DataFrame, columns=("source", "condition_rating"))
     """Sorted distinct non-empty values per column, with their 0-based rank.
 
     Values are compared case-sensitively and unstripped, in binary order.
-    The number of distinct values (files, ratings) is what a filter menu
-    offers, so ranking them per column in one task each is bounded by it.
+    Ranks come from a distributed sort, so a column with very many values
+    (one per source file) is not ranked in one task.
     """
     parts = []
     for c in columns:
@@ -131,8 +132,8 @@ def distinct_values(catalog: DataFrame, columns=("source", "condition_rating"))
     for p in parts[1:]:
         vals = vals.unionByName(p)
     vals = vals.where(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
-    rank = F.row_number().over(Window.partitionBy("column_name").orderBy("value")) - 1
-    return vals.select("column_name", "value", rank.cast("int").alias("rank"))
+    ranked = with_group_position(vals, ["column_name"], [F.col("value").asc()], name="rank")
+    return ranked.select("column_name", "value", F.col("rank").cast("int").alias("rank"))
 
 
 def catalog_metadata(catalog: DataFrame, delimiter: str = "|") -> DataFrame:
@@ -210,7 +211,7 @@ MAX_AUTOMATON_BYTES = 32 << 20
 HIT_SCHEMA = "seq bigint, link string, fs string, fr string, q_key string"
 
 
-def _automaton_hits(catalog: DataFrame, queries: list[str]) -> DataFrame:
+def _automaton_hits(catalog: DataFrame, queries_list: list[str]) -> DataFrame:
     """(seq, link, folded source, folded rating, query) for every query found in a row's text.
 
     Each task builds an Aho-Corasick automaton of the queries once and
@@ -219,9 +220,13 @@ def _automaton_hits(catalog: DataFrame, queries: list[str]) -> DataFrame:
     """
     import pandas as pd
 
+    # Shipped once per executor as a broadcast variable, not with every task.
+    shared = catalog.sparkSession.sparkContext.broadcast(queries_list)
+
     def run(batches):
         import ahocorasick
 
+        queries = shared.value
         automaton = ahocorasick.Automaton()
         for i, q in enumerate(queries):
             automaton.add_word(q, i)

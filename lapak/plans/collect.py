@@ -154,42 +154,47 @@ def collect_and_analyze(snapshots: DataFrame, link_lines: DataFrame, rows: DataF
     return analyze_catalog(catalog, cleaned, phone_labels, phrases)
 
 
+def as_stored(table: DataFrame) -> DataFrame:
+    """A source table (marketplace, position, link, values) as a stored sequence for the next upsert."""
+    return table.select(
+        "marketplace", "link", *col.VALUE_COLUMNS,
+        F.struct(F.lit(0).alias("stage"), F.lit("").alias("f"), F.col("position").alias("n"),
+                 F.lit(None).cast("timestamp").alias("t"), F.lit(None).cast("bigint").alias("s")).alias("_order"),
+    )
+
+
 def settle_collection(snapshots: DataFrame, link_lines: DataFrame, rows: DataFrame, max_runs: int = 24) -> DataFrame:
     """Replay collection run by run over snapshots in fetch order until nothing changes.
 
-    Run k sees the snapshots fetched up to the end of the k-th calendar
-    month of fetches; after the last month, runs over all snapshots repeat
-    until the source tables are unchanged. Each run starts from the
-    previous run's source tables and link lists. Output: the final source
-    tables with the number of runs that changed them.
+    Pages are parsed and extracted once. Run k sees the snapshots fetched
+    before the end of the k-th calendar month of fetches; after the last
+    month, runs over all snapshots repeat until the source tables are
+    unchanged. Each run starts from the previous run's tables: links found
+    so far minus stored links, plus stored links with incomplete details,
+    form the frontier, and the extracted listings of frontier links are
+    upserted. Output: the final source tables of both marketplaces with
+    the number of runs that changed them.
     """
-    spark = snapshots.sparkSession
+    candidates = publish(pages.page_candidates(snapshots), "page_candidates")
+    found_at = materialize(pages.page_links(snapshots, candidates.where(F.col("role") == "link")))
+    extracted = publish(pages.extract_listings(snapshots, candidates.where(F.col("role") != "link")), "extracted")
     months = [r["m"] for r in snapshots.select(F.date_trunc("month", "fetched_at").alias("m")).distinct()
               .orderBy("m").collect()]
-    state = {m: collection_state(rows, m) for m in MARKETPLACES}
-    links = link_lines
-    tables = None
+    table = materialize(col.upsert_listings(col.stored_sequence(normalize_listings(rows))))
     changed_runs = 0
-    cutoffs = [F.add_months(F.lit(m), 1) for m in months]
     for k in range(max_runs):
-        cutoff = cutoffs[k] if k < len(cutoffs) else None
-        window = snapshots if cutoff is None else snapshots.where(F.col("fetched_at") < cutoff)
-        new_tables = []
-        new_links = []
-        for m in MARKETPLACES:
-            run = collect_marketplace(window, links, rows, m, stored=state[m], migrate=(k == 0))
-            new_tables.append(run.source_table)
-            new_links.append(run.links.select(F.col("marketplace"), F.col("link").alias("line")))
-        merged = new_tables[0].unionByName(new_tables[1])
-        same = tables is not None and merged.exceptAll(tables).limit(1).count() == 0 \
-            and tables.exceptAll(merged).limit(1).count() == 0
-        if not same:
-            changed_runs += 1
-        tables = merged
-        links = new_links[0].unionByName(new_links[1])
-        state = {m: col.stored_sequence(normalize_listings(source_tables_as_rows(
-            tables.where(F.col("marketplace") == m)))) for m in MARKETPLACES}
-        if same and k >= len(cutoffs):
+        if k < len(months):
+            cutoff = F.add_months(F.lit(months[k]), 1)
+            found = found_at.where(F.col("fetched_at") < cutoff)
+            seen = extracted.where(F.col("fetched_at") < cutoff)
+        else:
+            found, seen = found_at, extracted
+        frontier = col.detail_frontier(found.select("marketplace", "link").distinct(), table)
+        incoming = col.incoming_sequence(seen.join(frontier, ["marketplace", "link"], "left_semi"))
+        new_table = materialize(col.upsert_listings(as_stored(table), incoming))
+        changed = new_table.exceptAll(table).limit(1).count() > 0
+        table = new_table
+        changed_runs += int(changed)
+        if not changed and k >= len(months):
             break
-    return tables.withColumn("runs", F.lit(changed_runs).cast("int")).orderBy("marketplace", "position") \
-        if tables is not None else spark.createDataFrame([], "marketplace string")
+    return table.withColumn("runs", F.lit(changed_runs).cast("int"))

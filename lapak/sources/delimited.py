@@ -79,7 +79,8 @@ def first_lines(spark: SparkSession, path: str) -> DataFrame:
     split lines keep file order; one text scan gives every header.
     """
     lines = spark.read.option("recursiveFileLookup", "false").text(path).select(
-        F.col("_metadata.file_path").alias("file"),
+        # The metadata path is a URI ('%' written as '%25'); readers take the plain path.
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("mid"),
         "value",

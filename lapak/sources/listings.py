@@ -30,16 +30,15 @@ def marketplace_of(file_name) -> Column:
     return F.when(f.startswith("market_a"), F.lit("market_a")).otherwise(F.lit("pasar_b"))
 
 
-def require_columns(rows: DataFrame, required=REQUIRED_SOURCE_COLUMNS, file_col: str = "file_name") -> None:
-    """Fail when a file lacks a required column.
+def source_file_check(rows: DataFrame, required=REQUIRED_SOURCE_COLUMNS, file_col: str = "file_name") -> tuple[int, list]:
+    """(number of files, [(file, sorted missing columns)] for the first bad file, if any), in one job.
 
-    A column the file lacked is null on every one of its rows. One
-    aggregation finds, per file, the required columns that never hold a
-    value; the error names the file and the sorted missing columns.
+    A column the file lacked is null on every one of its rows, so one
+    aggregation per file finds the required columns that never hold a value.
     """
     present = [F.max(F.col(c).isNotNull()).alias(c) for c in required if c in rows.columns]
     absent_everywhere = [c for c in required if c not in rows.columns]
-    per_file = rows.groupBy(file_col).agg(*present) if present else rows.select(file_col).distinct()
+    per_file = rows.groupBy(file_col).agg(F.count(F.lit(1)).alias("_rows"), *present)
     missing = F.array_sort(
         F.filter(
             F.array(*[F.when(~F.col(c), F.lit(c)) for c in required if c in rows.columns],
@@ -47,12 +46,26 @@ def require_columns(rows: DataFrame, required=REQUIRED_SOURCE_COLUMNS, file_col:
             lambda x: x.isNotNull(),
         )
     )
-    bad = per_file.select(file_col, missing.alias("missing")).where(F.size("missing") > 0)
-    first = bad.orderBy(file_col).limit(1).collect()
-    if first:
-        raise MissingColumnsError(
-            f"{first[0][file_col]} is missing required columns: {', '.join(first[0]['missing'])}"
-        )
+    summary = per_file.select(file_col, missing.alias("missing")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.min(F.when(F.size("missing") > 0, F.struct(file_col, "missing"))).alias("bad"),
+    ).first()
+    bad = summary["bad"]
+    return summary["files"], ([(bad[file_col], list(bad["missing"]))] if bad else [])
+
+
+def require_columns(rows: DataFrame, required=REQUIRED_SOURCE_COLUMNS, file_col: str = "file_name",
+                    require_files: bool = False) -> None:
+    """Fail when a file lacks a required column (naming the file and the sorted missing columns).
+
+    With ``require_files``, also fail when there is no file at all.
+    """
+    files, bad = source_file_check(rows, required, file_col)
+    if require_files and files == 0:
+        raise FileNotFoundError("no source files ending in .csv")
+    if bad:
+        name, missing = bad[0]
+        raise MissingColumnsError(f"{name} is missing required columns: {', '.join(missing)}")
 
 
 def scan_sources(rows: DataFrame) -> DataFrame:
@@ -64,9 +77,7 @@ def scan_sources(rows: DataFrame) -> DataFrame:
     lacks a required column.
     """
     src = rows.where(F.col("file_name").endswith(".csv"))
-    if src.select("file_name").limit(1).count() == 0:
-        raise FileNotFoundError("no source files ending in .csv")
-    require_columns(src)
+    require_columns(src, require_files=True)
     return src.select(
         F.col("file_name").alias("source"),
         F.col("line_no").cast("bigint").alias("line_no"),
