@@ -13,7 +13,3 @@ SQL_WHITESPACE = "'" + WHITESPACE + "'"
 
 def sql_clean(expr: str) -> str:
     return f"trim(coalesce({expr}, ''), {SQL_WHITESPACE})"
-
-
-def sql_blank(expr: str) -> str:
-    return f"coalesce({expr}, '')"

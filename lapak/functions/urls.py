@@ -200,3 +200,29 @@ def canonical_from_parts(marketplace, scheme, auth, path, a_base: UrlBase = MARK
         F.lit(f"{a_base.scheme}://{a_base.authority}/marketplace/item/"), seg, F.lit("/")))
     path_url = F.when(p.contains("/item/"), F.concat(F.col(scheme), F.lit("://"), F.col(auth), p))
     return F.when(m == "market_a", id_url).otherwise(path_url)
+
+
+MARKET_A_URL = f"{MARKET_A_BASE.scheme}://{MARKET_A_BASE.authority}{MARKET_A_BASE.path}"
+PASAR_B_URL = f"{PASAR_B_BASE.scheme}://{PASAR_B_BASE.authority}{PASAR_B_BASE.path}"
+
+
+def with_canonical(df, raw: str, marketplace, out: str = "link"):
+    """``df`` with ``out``: the canonical link of column ``raw`` by the marketplace's rule.
+
+    ``marketplace`` is a column name or a literal 'market_a' / 'pasar_b'.
+    The reference is resolved against the marketplace's base URL in staged
+    projections (``resolve_columns``), then reduced by the id or path rule.
+    """
+    if marketplace in ("market_a", "pasar_b"):
+        market = F.lit(marketplace)
+    else:
+        market = F.col(marketplace)
+    base = F.when(market == "market_a", F.lit(MARKET_A_URL)).otherwise(F.lit(PASAR_B_URL))
+    staged = df.withColumn("_c_market", market).withColumn("_c_base", base)
+    staged = resolve_columns(staged, raw, "_c_base", prefix="_c_")
+    canon = F.when(F.col(raw).isNotNull(), canonical_from_parts("_c_market", "_c_scheme", "_c_auth", "_c_path"))
+    keep = [c for c in staged.columns if not c.startswith("_c_") and c != out]
+    # The link leaves through a generator: a filter on it (or the not-null
+    # filter a join infers) then stays above this step instead of being
+    # pushed below it with the whole resolution inlined a second time.
+    return staged.select(*keep, F.inline(F.array(F.struct(canon.alias(out)))))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lapak.functions.phones import phone_type as phone_type_of
 from lapak.functions.times import parse_event_time
+from lapak.functions.urls import with_canonical
 from lapak.operators import catalog as cat
 from lapak.operators import classifier, collection, insights, labels, pages, rating, search
 from lapak.plans import analyze as analyze_plan
@@ -497,8 +498,8 @@ def earliest_good_listings(spark: SparkSession, folder: str, k: int = 100) -> Da
     """
     cleaned = _cleaned(spark, folder)
     market = F.when(F.col("source").startswith("market_a"), F.lit("market_a")).otherwise(F.lit("pasar_b"))
-    canon = cleaned.withColumn("link", collection.canonical_link(market, F.col("link"))).where(
-        F.col("link").isNotNull())
+    canon = with_canonical(cleaned.withColumn("_market", market), "link", "_market").where(
+        F.col("link").isNotNull()).drop("_market")
     first = cat.dedup_keep_first(canon)
     rated = rating.rate_by_rubric(first, _phrases(spark, folder)).where(F.col("condition_rating") == "Good")
     timed = rated.withColumn("event_time", parse_event_time(F.col("timestamp")))

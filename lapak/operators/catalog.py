@@ -20,7 +20,7 @@ from lapak.functions.text import blank, clean, strip
 from lapak.functions.times import parse_event_time
 from lapak.operators.ordering import with_position
 from lapak.sources.listings import SCAN_SOURCES_SQL
-from lapak.functions.sqltext import sql_blank, sql_clean
+from lapak.functions.sqltext import sql_clean
 
 
 class CatalogSchemaError(ValueError):

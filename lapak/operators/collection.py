@@ -13,11 +13,11 @@ a struct order key, so repeats of a hot link are combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapak.functions.text import blank, clean
-from lapak.functions.urls import canonical_id_url, canonical_path_url
+from lapak.functions.urls import with_canonical
 from lapak.operators.ordering import with_group_position
 from lapak.sources.listings import marketplace_of
 
@@ -28,20 +28,16 @@ class NonCanonicalLinkError(ValueError):
     """An incoming listing's link is not in canonical form."""
 
 
-def canonical_link(marketplace: Column, raw: Column) -> Column:
-    return F.when(marketplace == "market_a", canonical_id_url(raw)).otherwise(canonical_path_url(raw))
-
 
 def canonical_urls(raw_links: DataFrame, marketplace: str) -> DataFrame:
     """Distinct raw links (null excluded) with their canonical form by ``marketplace``'s rule."""
     raw = raw_links.select(F.col("link").alias("raw")).where(F.col("raw").isNotNull()).distinct()
-    rule = canonical_id_url if marketplace == "market_a" else canonical_path_url
-    return raw.select("raw", rule(F.col("raw")).alias("canonical"))
+    return with_canonical(raw, "raw", marketplace, out="canonical").select("raw", "canonical")
 
 
 def scan_links(link_lines: DataFrame) -> DataFrame:
     """Each marketplace's stored link list as a set of canonical links."""
-    links = link_lines.select("marketplace", canonical_link(F.col("marketplace"), F.col("line")).alias("link"))
+    links = with_canonical(link_lines.select("marketplace", "line"), "line", "marketplace").select("marketplace", "link")
     return links.where(F.col("link").isNotNull()).distinct()
 
 
@@ -91,8 +87,8 @@ def stored_sequence(normalized: DataFrame) -> DataFrame:
 
 def incoming_sequence(extracted: DataFrame) -> DataFrame:
     """Extracted listings (no error) with their order key; a non-canonical link fails the job."""
-    good = extracted.where(F.col("error").isNull())
-    canon = canonical_link(F.col("marketplace"), F.col("link"))
+    good = with_canonical(extracted.where(F.col("error").isNull()), "link", "marketplace", out="_canon")
+    canon = F.col("_canon")
     checked = F.when(
         F.col("link").isNull() | canon.isNull() | (canon != F.col("link")),
         F.raise_error(F.concat(F.lit("incoming listing link is not canonical: "), F.coalesce("link", F.lit("null")))),

@@ -27,8 +27,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from lapak.functions.text import blank, strip
 from lapak.functions.times import stamp_collected_at
-from lapak.functions.urls import canonical_from_parts, canonical_id_url, canonical_path_url, resolve_columns
-from lapak.functions.sqltext import sql_blank, sql_clean
+from lapak.functions.urls import canonical_from_parts, resolve_columns, with_canonical
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset(("script", "style"))
@@ -268,9 +267,6 @@ def page_candidates(snapshots: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- links
 
-def canonical_link(marketplace: Column, raw: Column) -> Column:
-    return F.when(marketplace == "market_a", canonical_id_url(raw)).otherwise(canonical_path_url(raw))
-
 
 def page_links(snapshots: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
     """(snapshot_id, marketplace, fetched_at, link) for every item link on a search page."""
@@ -325,9 +321,10 @@ def extract_listings(snapshots: DataFrame, candidates: DataFrame | None = None)
         _first(text, pos, role == "modal").alias("b_modal"),
         _first(text, pos, (role == "inline") & nonblank).alias("b_inline"),
     )
-    pages = good.drop("html").join(fields, "snapshot_id", "left")
+    pages = with_canonical(good.drop("html").join(fields, "snapshot_id", "left"), "url", "marketplace",
+                           out="_link")
     market_a = F.col("marketplace") == "market_a"
-    link = canonical_link(F.col("marketplace"), F.col("url"))
+    link = F.col("_link")
     error = (
         F.when(link.isNull(), F.lit("bad_link"))
         .when(market_a & F.col("a_title").isNull(), F.lit("no_title"))
@@ -344,7 +341,8 @@ def extract_listings(snapshots: DataFrame, candidates: DataFrame | None = None)
         stamp_collected_at(F.col("fetched_at")).alias("timestamp"), error.alias("error"),
         "fetched_at",
     )
-    failed = detail.where(~fetched | F.col("html").isNull() | F.col("http_status").isNull()).select(
+    failed = with_canonical(detail.where(~fetched | F.col("html").isNull() | F.col("http_status").isNull()),
+                            "url", "marketplace", out="_link").select(
         "snapshot_id", "marketplace", link.alias("link"),
         *[F.lit(None).cast("string").alias(c) for c in ("title", "price", "description", "timestamp")],
         F.lit("fetch_failed").alias("error"), "fetched_at",

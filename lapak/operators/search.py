@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from lapak import CATALOG_COLUMNS
 from lapak.functions.text import casefold
 from lapak.operators.ordering import with_group_position
-from lapak.functions.sqltext import sql_blank, sql_clean
 
 MAX_LIMIT = 500
 DEFAULT_LIMIT = 100

@@ -15,7 +15,6 @@ from lapak.operators.catalog import conform_catalog
 from lapak.operators.ordering import with_group_position, with_position
 from lapak.session import new_version_dir
 from lapak.sources.delimited import read_delimited, write_delimited
-from lapak.functions.sqltext import sql_blank, sql_clean
 
 
 class EmptyTableError(ValueError):

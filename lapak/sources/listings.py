@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from lapak import SOURCE_COLUMNS
 from lapak.functions.text import clean
-from lapak.functions.urls import canonical_id_url, canonical_path_url
-from lapak.functions.sqltext import sql_blank, sql_clean
+from lapak.functions.urls import with_canonical
+from lapak.functions.sqltext import sql_clean
 
 REQUIRED_SOURCE_COLUMNS = ["link", "title", "price", "description"]
 
@@ -85,9 +85,6 @@ def scan_sources(rows: DataFrame) -> DataFrame:
     )
 
 
-def canonical_link_for(marketplace: Column, raw: Column) -> Column:
-    return F.when(marketplace == "market_a", canonical_id_url(raw)).otherwise(canonical_path_url(raw))
-
 
 def normalize_listings(rows: DataFrame) -> DataFrame:
     """Each row with its marketplace's canonical link; rows without one dropped.
@@ -96,12 +93,13 @@ def normalize_listings(rows: DataFrame) -> DataFrame:
     price is 'NaN' even when a file holds one.
     """
     market = marketplace_of("file_name")
-    out = rows.select(
+    staged = with_canonical(rows.withColumn("_market", market), "link", "_market", out="_canonical")
+    out = staged.select(
         "file_name",
         F.col("line_no").cast("bigint").alias("line_no"),
-        canonical_link_for(market, F.col("link")).alias("link"),
+        F.col("_canonical").alias("link"),
         F.coalesce("title", F.lit("")).alias("title"),
-        F.when(market == "market_a", F.lit("NaN")).otherwise(F.coalesce("price", F.lit(""))).alias("price"),
+        F.when(F.col("_market") == "market_a", F.lit("NaN")).otherwise(F.coalesce("price", F.lit(""))).alias("price"),
         F.coalesce("description", F.lit("")).alias("description"),
         F.coalesce("timestamp", F.lit("")).alias("timestamp"),
     )
