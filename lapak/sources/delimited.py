@@ -73,12 +73,13 @@ def write_delimited(df: DataFrame, columns: list[str], path: str | None = None,
 
 
 def first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file, first line) of every text file under ``path``.
+    """(file, first line) of every text file under ``path``, split at LF only.
 
     The first line lies in the split that starts at offset 0, and within a
-    split lines keep file order; one text scan gives every header.
+    split lines keep file order; one text scan gives every header. A header
+    that ends in CR marks a file with CRLF record ends.
     """
-    lines = spark.read.option("recursiveFileLookup", "false").text(path).select(
+    lines = spark.read.option("recursiveFileLookup", "false").option("lineSep", "\n").text(path).select(
         # The metadata path is a URI ('%' written as '%25'); readers take the plain path.
         F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -88,24 +89,28 @@ def first_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.where(F.col("block") == 0).groupBy("file").agg(F.min_by("value", "mid").alias("header"))
 
 
-def read_delimited(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, columns: list[str], missing_as_null: bool = False) -> DataFrame:
     """Read every delimited file under ``path`` by header name.
 
     Adds ``file`` (the file's path) and ``row_in_file`` (0-based record
-    index in the file). A multi-line file is never split, so its records
+    index in the file). Empty cells read as ''; a column a file lacks is ''
+    too, or null with ``missing_as_null``. A multi-line file is never split, so its records
     arrive in order in one task; the index is the record's
     ``monotonically_increasing_id`` minus the file's smallest one.
     """
     heads = first_lines(spark, path).withColumn("header", F.regexp_replace("header", f"^{BOM}", ""))
     heads = heads.withColumn("sep", F.when(F.col("header").contains("|"), F.lit("|")).otherwise(F.lit(",")))
-    # One row per distinct (delimiter, header): as many scans as there are
-    # header layouts, each over all files that share it.
-    groups = heads.groupBy("sep", "header").agg(F.collect_list("file").alias("files")).collect()
+    heads = heads.withColumn("line_sep", F.when(F.col("header").endswith("\r"), F.lit("\r\n")).otherwise(F.lit("\n")))
+    heads = heads.withColumn("header", F.regexp_replace("header", "\r$", ""))
+    # One row per distinct (delimiter, record end, header): as many scans as
+    # there are header layouts, each over all files that share it.
+    groups = heads.groupBy("sep", "line_sep", "header").agg(F.collect_list("file").alias("files")).collect()
     parts = []
     for g in groups:
-        raw = spark.read.options(**READ_OPTIONS).option("sep", g["sep"]).csv(g["files"])
+        raw = spark.read.options(**READ_OPTIONS).option("sep", g["sep"]).option("lineSep", g["line_sep"]).csv(g["files"])
         raw = raw.toDF(*[c.lstrip(BOM) for c in raw.columns])
-        cols = [F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) if c in raw.columns else F.lit("").alias(c)
+        absent = F.lit(None).cast("string") if missing_as_null else F.lit("")
+        cols = [F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) if c in raw.columns else absent.alias(c)
                 for c in columns]
         parts.append(raw.select(
             F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("_mid"), *cols))
