@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lapak import CATALOG_COLUMNS
@@ -66,13 +66,21 @@ def analysis_counts(catalog: DataFrame, cleaned: DataFrame, registry: DataFrame,
 
 def analyze_catalog(catalog: DataFrame, cleaned: DataFrame, phone_labels: DataFrame, phrases: DataFrame,
                     rater: rating.Rater | None = None, batch_size: int = 20) -> AnalysisRun:
-    """One incremental analysis run over ``cleaned`` source rows (``scan_sources`` output)."""
+    """One incremental analysis run over ``cleaned`` source rows (``scan_sources`` output).
+
+    The run counts are observed while the run's own writes happen
+    (``DataFrame.observe``), so counting costs no extra pass over the data.
+    """
     spark = catalog.sparkSession
     stored = cat.conform_catalog(catalog)
     registry = lab.label_registry(phone_labels)
 
+    seen_sources, seen_known = Observation("sources"), Observation("known")
+    sources = cleaned.observe(seen_sources, F.count(F.lit(1)).alias("source_rows"))
+    known = cat.known_links(stored).observe(seen_known, F.count(F.lit(1)).alias("known_links"))
     # New listings are read once and kept: several steps below use them.
-    fresh = materialize(cat.new_listings(cleaned, stored).withColumn("_proposed", phone_type(F.col("title"))))
+    fresh = cat.dedup_keep_first(sources).join(known, "link", "left_anti")
+    fresh = materialize(fresh.withColumn("_proposed", phone_type(F.col("title"))))
 
     props = lab.catalog_proposals(stored)
     new_cands = fresh.select(
@@ -85,12 +93,14 @@ def analyze_catalog(catalog: DataFrame, cleaned: DataFrame, phone_labels: DataFr
     # a catalog label missing from the registry is not.
     grown = publish(grown, "label_registry")
 
+    seen_repairs = Observation("repairs")
     repaired = lab.resolve(
         stored.withColumn("_old", clean("phone_type")).withColumn(
             "_proposed", F.when(F.col("_old") == "", phone_type(F.col("title"))).otherwise(F.col("_old"))),
         "_proposed", grown,
     ).withColumn("backfilled", F.col("phone_type") != F.col("_old")).drop("_old", "_proposed")
-    repaired = cat.refresh_prices(repaired, cleaned)
+    repaired = cat.refresh_prices(repaired, cleaned).observe(
+        seen_repairs, F.count_if("backfilled").alias("backfilled"), F.count_if("updated").alias("repriced"))
     repaired = materialize(repaired)
 
     typed = lab.resolve(fresh, "_proposed", grown).drop("_proposed")
@@ -99,19 +109,21 @@ def analyze_catalog(catalog: DataFrame, cleaned: DataFrame, phone_labels: DataFr
     else:
         ratings = rating.rate_conditions(typed, rater, batch_size)
         rated = typed.join(ratings, "link", "left")
-    new_rows = materialize(rated.select("line_no", *CATALOG_COLUMNS))
+    seen_new = Observation("new")
+    new_rows = materialize(rated.select("line_no", *CATALOG_COLUMNS).observe(
+        seen_new, F.count(F.lit(1)).alias("new_rows")))
 
     ordered = cat.order_catalog(cat.combined_catalog(repaired.select("seq", *CATALOG_COLUMNS), new_rows))
     out = publish(ordered.select("position", *CATALOG_COLUMNS), "catalog")
 
-    n_new = new_rows.count()
+    n_new = seen_new.get["new_rows"]
     counts = publish(run_counts(
         spark,
-        source_rows=cleaned.count(),
-        known_links=cat.known_links(stored).count(),
+        source_rows=seen_sources.get["source_rows"],
+        known_links=seen_known.get["known_links"],
         new_rows=n_new,
-        backfilled=repaired.where("backfilled").count(),
-        repriced=repaired.where("updated").count(),
+        backfilled=seen_repairs.get["backfilled"],
+        repriced=seen_repairs.get["repriced"],
         batches=-(-n_new // batch_size),
     ), "analysis_runs")
     return AnalysisRun(out, grown, counts)
