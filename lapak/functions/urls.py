@@ -170,7 +170,9 @@ def resolve_columns(df, raw: str, page_url: str, prefix: str = "_r_"):
         F.regexp_extract(s, _URI, 2).alias(f"{prefix}a"),
         F.regexp_extract(s, _URI, 3).alias(f"{prefix}p"),
     )
-    c = lambda n: F.col(f"{prefix}{n}")
+    def c(n):
+        return F.col(f"{prefix}{n}")
+
     has_scheme = c("s") != ""
     same_scheme_rel = has_scheme & (F.lower(c("s")) == c("bs")) & ~c("has_auth")
     absolute = (has_scheme & ~same_scheme_rel) | c("has_auth")

@@ -8,7 +8,7 @@ from collections import Counter
 import pandas as pd
 
 from lapak import jobs
-from tests import reference as ref
+from tests import rules as ref
 
 
 def _set(df, cols):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from lapak import jobs
-from tests import reference as ref
+from tests import rules as ref
 from tests.test_brute_force_tables import VALUES, normalized, registry_from, stored_table
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from lapak import jobs
-from tests import reference as ref
+from tests import rules as ref
 
 VALUES = ["title", "price", "description", "timestamp"]
 
