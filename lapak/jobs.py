@@ -483,7 +483,7 @@ def analyze_stream(spark: SparkSession, folder: str) -> DataFrame:
     catalog = tables.catalog_rows(spark, folder)
     streams.analyze_stream(spark, folder, "listing_rows.parquet", schema, catalog,
                            tables.phone_labels(spark, folder), _phrases(spark, folder), state, checkpoint)
-    return streams.streamed_catalog(spark, catalog, state)
+    return streams.streamed_catalog(spark, catalog, tables.phone_labels(spark, folder), state)
 
 
 # ------------------------------------------------------------------ flagship

@@ -74,11 +74,16 @@ def new_listings(cleaned: DataFrame, catalog: DataFrame) -> DataFrame:
     return dedup_keep_first(cleaned).join(known_links(catalog), "link", "left_anti")
 
 
-def latest_prices(cleaned: DataFrame) -> DataFrame:
-    """Per non-blank link, the price of its last row in scan order with a non-blank price."""
+def latest_price_rows(cleaned: DataFrame) -> DataFrame:
+    """Per non-blank link, its last row (source, line_no, price) in scan order with a non-blank price."""
     rows = cleaned.where((F.col("link") != "") & (F.col("price") != ""))
     last = rows.groupBy("link").agg(F.max(F.struct("source", "line_no", "price")).alias("r"))
-    return last.select("link", F.col("r.price").alias("price"))
+    return last.select("link", "r.source", "r.line_no", "r.price")
+
+
+def latest_prices(cleaned: DataFrame) -> DataFrame:
+    """Per non-blank link, the price of its last row in scan order with a non-blank price."""
+    return latest_price_rows(cleaned).select("link", "price")
 
 
 def refresh_prices(catalog: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -87,7 +92,12 @@ def refresh_prices(catalog: DataFrame, cleaned: DataFrame) -> DataFrame:
     Returns the catalog with ``price`` filled and ``updated`` marking filled
     rows. 'NaN' is a price, so it is never replaced.
     """
-    prices = latest_prices(cleaned).withColumnRenamed("link", "_key").withColumnRenamed("price", "_latest")
+    return fill_prices(catalog, latest_prices(cleaned))
+
+
+def fill_prices(catalog: DataFrame, latest: DataFrame) -> DataFrame:
+    """Fill blank catalog prices from a (link, price) table keyed by stripped link."""
+    prices = latest.withColumnRenamed("link", "_key").withColumnRenamed("price", "_latest")
     keyed = catalog.withColumn("_key", clean("link"))
     joined = keyed.join(prices, "_key", "left")
     fill = blank("price") & F.col("_latest").isNotNull()

@@ -149,20 +149,32 @@ def analyze_stream(spark: SparkSession, folder: str, pattern: str, schema, catal
         rated = rubric.apply(typed)
         write_batch(rated.select("source", "line_no", *[c for c in CATALOG_COLUMNS if c != "source"]),
                     f"{state}/added", batch_id)
+        # The batch's last known price per link, for repairing stored rows.
+        write_batch(cat.latest_price_rows(cleaned), f"{state}/prices", batch_id)
 
     run_until_caught_up(file_stream(spark, folder, pattern, schema, max_files), handle, checkpoint)
 
 
-def streamed_catalog(spark: SparkSession, catalog: DataFrame, state: str) -> DataFrame:
-    """The stored catalog plus every streamed addition, in catalog order.
+PRICE_SCHEMA = "link string, source string, line_no bigint, price string"
 
-    Additions keep their arrival order among themselves: batch, then file
-    name, then line.
+
+def streamed_catalog(spark: SparkSession, catalog: DataFrame, phone_labels: DataFrame, state: str) -> DataFrame:
+    """The stored catalog, repaired, plus every streamed addition, in catalog order.
+
+    Stored rows get the same repairs as in a batch run: blank phone types
+    from the title, labels respelled to the registry, blank prices filled
+    from the latest price seen in the streamed sources. Additions keep their
+    arrival order among themselves: batch, then file name, then line.
     """
     stored = cat.conform_catalog(catalog)
+    fixed, _ = lab.backfill_phone_types(stored, lab.label_registry(phone_labels))
+    prices = read_batches(spark, f"{state}/prices", PRICE_SCHEMA).drop("batch_id")
+    latest = prices.groupBy("link").agg(F.max(F.struct("source", "line_no", "price")).alias("r")).select(
+        "link", F.col("r.price").alias("price"))
+    repaired = cat.fill_prices(fixed, latest)
     added = read_batches(spark, f"{state}/added", ADDED_SCHEMA)
     arrival = F.concat(F.lpad(F.col("batch_id").cast("string"), 20, "0"), F.lit("/"), F.col("source"))
-    combined = cat.combined_catalog(stored.select("seq", *CATALOG_COLUMNS),
+    combined = cat.combined_catalog(repaired.select("seq", *CATALOG_COLUMNS),
                                     added.select("line_no", *CATALOG_COLUMNS, arrival.alias("_arrival")),
                                     new_order="_arrival")
     return cat.order_catalog(combined).select("position", *CATALOG_COLUMNS)
