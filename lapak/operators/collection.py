@@ -121,6 +121,14 @@ def upsert_listings(stored: DataFrame, incoming: DataFrame | None = None) -> Dat
     return ranked.select("marketplace", "position", "link", *VALUE_COLUMNS)
 
 
+def needs_retry():
+    """True for stored rows whose details must be fetched again (by marketplace rule)."""
+    d = clean("description")
+    market_a = (F.col("marketplace") == "market_a") & (blank("title") | blank("description"))
+    pasar_b = (F.col("marketplace") == "pasar_b") & ((d == "") | d.endswith("...") | d.endswith("…"))
+    return market_a | pasar_b
+
+
 def incomplete_details(source_table: DataFrame) -> DataFrame:
     """market_a links whose stored title or description is blank."""
     a = source_table.where(F.col("marketplace") == "market_a")

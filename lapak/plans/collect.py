@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lapak import MARKETPLACES, SOURCE_COLUMNS
@@ -68,7 +68,8 @@ def collect_marketplace(snapshots: DataFrame, link_lines: DataFrame, rows: DataF
     """One collection run for ``marketplace``.
 
     ``stored`` is the stored sequence to start from (by default the
-    marketplace's source files in ``rows``).
+    marketplace's source files in ``rows``). The run counts are observed
+    while the run's own writes happen, not counted in extra passes.
     """
     own = rows.where(marketplace_of("file_name") == marketplace)
     require_columns(own.where(F.col("file_name").endswith(".csv")))
@@ -76,31 +77,41 @@ def collect_marketplace(snapshots: DataFrame, link_lines: DataFrame, rows: DataF
         migrate_legacy(rows)
     if stored is None:
         stored = collection_state(rows, marketplace)
-    before = materialize(col.upsert_listings(stored))
+    seen_before = Observation("stored")
+    before = materialize(col.upsert_listings(stored).observe(
+        seen_before, F.count(F.lit(1)).alias("stored"),
+        F.count_if(col.needs_retry()).alias("retries")))
 
     snaps = snapshots.where(F.col("marketplace") == marketplace)
     candidates = publish(pages.page_candidates(snaps), "page_candidates")
 
-    known = col.scan_links(link_lines.where(F.col("marketplace") == marketplace))
-    found = materialize(pages.discover_links(snaps, candidates.where(F.col("role") == "link")))
-    merged = publish(col.merge_links(known, found), "merged_links")
+    seen_known, seen_found, seen_merged = Observation("known"), Observation("found"), Observation("merged")
+    known = col.scan_links(link_lines.where(F.col("marketplace") == marketplace)).observe(
+        seen_known, F.count(F.lit(1)).alias("known"))
+    found = materialize(pages.discover_links(snaps, candidates.where(F.col("role") == "link")).observe(
+        seen_found, F.count(F.lit(1)).alias("found")))
+    merged = publish(col.merge_links(known, found).observe(
+        seen_merged, F.count_if("is_new").alias("added")), "merged_links")
     write_link_lists(merged)
 
-    frontier = materialize(col.detail_frontier(found, before))
+    seen_frontier, seen_errors = Observation("frontier"), Observation("errors")
+    frontier = materialize(col.detail_frontier(found, before).observe(
+        seen_frontier, F.count(F.lit(1)).alias("frontier")))
     extracted = publish(pages.extract_listings(snaps, candidates.where(F.col("role") != "link")), "extracted")
-    quarantined = publish(pages.quarantine_pages(extracted), "quarantined_pages")
+    quarantined = publish(pages.quarantine_pages(extracted).observe(
+        seen_errors, F.count(F.lit(1)).alias("errors")), "quarantined_pages")
     wanted = extracted.join(frontier, ["marketplace", "link"], "left_semi")
     after = publish(col.upsert_listings(stored, col.incoming_sequence(wanted)), "source_tables")
 
     counts = publish(run_counts(
         snapshots.sparkSession,
-        found=found.count(),
-        known=known.count(),
-        added=merged.where("is_new").count(),
-        stored=before.count(),
-        retries=col.retry_links(before).count(),
-        frontier=frontier.count(),
-        errors=quarantined.count(),
+        found=seen_found.get["found"],
+        known=seen_known.get["known"],
+        added=seen_merged.get["added"],
+        stored=seen_before.get["stored"],
+        retries=seen_before.get["retries"],
+        frontier=seen_frontier.get["frontier"],
+        errors=seen_errors.get["errors"],
     ).select(F.lit(marketplace).alias("marketplace"), "*"), "collection_runs")
     return CollectionRun(marketplace, after, merged, quarantined, counts)
 
