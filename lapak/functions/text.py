@@ -8,6 +8,7 @@ non-ASCII values to an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -95,15 +96,27 @@ def nfkc_casefold(c) -> Column:
     return _ascii_or_udf(c, F.lower(c), _nfkc_casefold_udf)
 
 
+_SEPARATORS = re.compile(r"[\s_-]+")
+
+
+@pandas_udf(StringType())
+def _label_key_udf(s: pd.Series) -> pd.Series:
+    return s.map(
+        lambda v: _SEPARATORS.sub(" ", unicodedata.normalize("NFKC", v).strip()).casefold()
+        if isinstance(v, str) else None
+    )
+
+
 def label_key(c) -> Column:
     """Matching key of a phone-type label.
 
     NFKC, strip, each run of whitespace, '_' or '-' becomes one space, then
     case folding. Spellings that differ only in case, width or separators get
-    the same key.
+    the same key. ASCII labels stay on the JVM; others take one Python pass.
     """
-    c = strip(nfkc(_col(c)))
-    return casefold(F.regexp_replace(c, f"[{WS_CLASS}_-]+", " "))
+    c = _col(c)
+    ascii_key = F.lower(F.regexp_replace(strip(c), f"[{WS_CLASS}_-]+", " "))
+    return _ascii_or_udf(c, ascii_key, _label_key_udf)
 
 
 def squash_spaces(c) -> Column:

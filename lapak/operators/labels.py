@@ -86,7 +86,10 @@ def grow_registry(registry: DataFrame, *candidates: DataFrame) -> DataFrame:
     allc = registry_candidates(registry)
     for c in candidates:
         allc = allc.unionByName(c)
-    keyed = allc.withColumn("label_key", label_key("label"))
+    # First appearance per spelling (combined map-side), then keys for the
+    # distinct spellings only, then first appearance per key.
+    spellings = allc.groupBy("label").agg(F.min("order").alias("order"))
+    keyed = spellings.withColumn("label_key", label_key("label"))
     first = keyed.groupBy("label_key").agg(F.min(F.struct("order", "label")).alias("f"))
     flat = first.select("label_key", F.col("f.order").alias("order"), F.col("f.label").alias("label"))
     ranked = with_position(flat, [F.col("order").asc(), F.col("label_key").asc()], name="ordinal")
@@ -102,12 +105,18 @@ def new_row_candidates(new_rows: DataFrame) -> DataFrame:
 
 
 def resolve(df: DataFrame, proposed_col: str, registry: DataFrame, out: str = "phone_type") -> DataFrame:
-    """Replace ``proposed_col`` by the registered spelling of its key."""
+    """Replace ``proposed_col`` by the registered spelling of its key.
+
+    Keys are computed once per distinct proposed spelling; rows then meet
+    the (spelling -> registered label) table through an equi-join.
+    """
     lab = clean(proposed_col)
     lab = F.when(lab == "", F.lit(UNKNOWN)).otherwise(lab)
-    keyed = df.withColumn("_key", label_key(lab))
+    rows = df.withColumn("_spelling", lab)
+    spellings = rows.select("_spelling").distinct().withColumn("_key", label_key("_spelling"))
     reg = registry.select(F.col("label_key").alias("_key"), F.col("label").alias("_label"))
-    return keyed.join(reg, "_key", "left").withColumn(out, F.col("_label")).drop("_key", "_label")
+    spelled = spellings.join(reg, "_key", "left").select("_spelling", "_label")
+    return rows.join(spelled, "_spelling", "left").withColumn(out, F.col("_label")).drop("_spelling", "_label")
 
 
 def backfill_phone_types(catalog: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
