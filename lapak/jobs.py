@@ -85,8 +85,10 @@ def order_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Combined order of stored and new rows."""
+    """Combined order of stored and new rows; written as a new catalog version when anything is new."""
     out = cat.append_catalog(tables.catalog_rows(spark, folder), _cleaned(spark, folder))
+    if out.where(F.col("origin") == "new").limit(1).count():
+        out = publish(out, "catalog")
     new = F.col("origin") == "new"
     return out.select("position", "origin", "seq", F.when(new, F.col("source")).alias("source"), "line_no", "link")
 
