@@ -56,9 +56,12 @@ def export_delimited(catalog: DataFrame) -> DataFrame:
     return ordered.select((F.col("line") + 1).alias("line"), *CATALOG_COLUMNS)
 
 
-def export_grid(catalog: DataFrame, path: str | None = None) -> DataFrame:
+def export_grid(catalog: DataFrame) -> DataFrame:
     """The catalog as ordered rows of raw strings, header first, written in overwrite mode.
 
+    The target is a fresh version folder this call creates, so overwriting
+    it never removes anything that existed before.
+
     Output: row_no (0 for the header, then 1..N in seq order), cells, and
     the data row and cell counts on every row. An empty table is an error.
     """
@@ -73,7 +76,7 @@ def export_grid(catalog: DataFrame, path: str | None = None) -> DataFrame:
     header = spark.createDataFrame([(0, CATALOG_COLUMNS)], "row_no bigint, cells array<string>")
     grid = header.unionByName(data).select(
         "row_no", "cells", F.lit(n).cast("bigint").alias("data_rows"), F.lit(9 * n).cast("bigint").alias("cell_count"))
-    target = path or new_version_dir(spark, "catalog_grid")
+    target = new_version_dir(spark, "catalog_grid")
     grid.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 

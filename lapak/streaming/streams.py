@@ -1,12 +1,13 @@
 """Structured Streaming jobs: page extraction, incremental analysis, search.
 
-Each stream reads files arriving in a folder, processes every micro-batch
-with ``foreachBatch`` and writes that batch's output to its own folder
-(``batch_id=<n>``) in overwrite mode. A replayed batch (after a crash,
-before its progress was committed) therefore replaces its own partial
-output instead of adding to it, and the checkpoint makes a restarted
-stream resume after the last committed batch: nothing is lost or
-repeated. The result tables are views over those batch folders.
+Each stream reads files arriving in a folder and processes every
+micro-batch with ``foreachBatch``. A batch's output goes to a fresh
+attempt folder (``batch_id=<n>/attempt=<id>``); once it is complete, a
+commit marker names that attempt. Readers see committed attempts only,
+and a batch replayed after a crash finds its marker and is skipped, or,
+if it never committed, writes a new attempt. With the stream checkpoint
+this loses and repeats nothing, and nothing is ever deleted. The result
+tables are views over the committed batch outputs.
 
 No watermark is used: deduplication has no time bound and rows with an
 invalid time must survive, so late rows are never dropped.
@@ -14,6 +15,7 @@ invalid time must survive, so late rows are never dropped.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,20 +46,40 @@ def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], No
     query.awaitTermination()
 
 
+def _commits(spark: SparkSession, folder: str) -> DataFrame:
+    try:
+        return spark.read.schema("attempt string, batch_id bigint").parquet(f"{folder}/_commits")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], "attempt string, batch_id bigint")
+
+
+def batch_committed(spark: SparkSession, folder: str, batch_id: int) -> bool:
+    return _commits(spark, folder).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's output to its own folder, replacing a partial earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    """Write one micro-batch's output once: a new attempt folder, then its commit marker."""
+    spark = df.sparkSession
+    if batch_committed(spark, folder, batch_id):
+        return
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{folder}/batch_id={batch_id}/attempt={attempt}")
+    marker = spark.createDataFrame([(attempt,)], "attempt string")
+    marker.write.mode("errorifexists").parquet(f"{folder}/_commits/batch_id={batch_id}/attempt={attempt}")
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
-    """All committed batch outputs under ``folder`` (optionally only batches before ``before``)."""
+    """Committed batch outputs under ``folder`` (optionally only batches before ``before``)."""
     try:
-        df = spark.read.schema(f"{schema}, batch_id bigint").parquet(folder)
+        df = spark.read.schema(f"{schema}, batch_id bigint, attempt string").parquet(folder)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    return df if before is None else df.where(F.col("batch_id") < before)
+    committed = df.join(_commits(spark, folder), ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return committed if before is None else committed.where(F.col("batch_id") < before)
 
 
 # ------------------------------------------------------------- page snapshots
