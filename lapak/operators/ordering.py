@@ -58,14 +58,14 @@ def asc_nulls_last(c) -> Column:
 
 
 def with_group_position(df: DataFrame, groups: list[str], order: list, name: str = "position",
-                        start: int = 0) -> DataFrame:
+                        start: int = 0, small_rows: int = SMALL_ROWS) -> DataFrame:
     """Add ``name``: the rank of each row within its group, from ``start``.
 
     A window partitioned by the group would sort a large group in one task.
     Instead rows get a global position in (groups, order) from a range sort,
     and each group's first position (one row per group) is subtracted.
     """
-    if _is_small(df, SMALL_ROWS):
+    if _is_small(df, small_rows):
         # Bounded by the check above, whatever the group sizes.
         rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order)) - 1 + F.lit(start)
         return df.withColumn(name, rank.cast("bigint"))
