@@ -150,21 +150,26 @@ def resolve_against(raw, page_url) -> Column:
     return F.concat(out_scheme, F.lit("://"), out_auth, out_path, q)
 
 
-def resolve_columns(df, raw: str, page_url: str, prefix: str = "_r_"):
+def resolve_columns(df, raw: str, page_url: str | None, prefix: str = "_r_", base_parts=None):
     """``df`` with ``raw`` resolved against ``page_url`` as three columns.
 
     Adds ``<prefix>scheme`` (lower case), ``<prefix>auth`` and
-    ``<prefix>path`` (dot segments removed). Each stage is its own
+    ``<prefix>path`` (dot segments removed). ``base_parts`` may give the
+    base's (scheme, authority, path) as columns instead of ``page_url``.
+    Each stage is its own
     projection, so the parts are computed once instead of being repeated
     inside every expression that reads them.
     """
     s = strip(F.col(raw))
-    page = F.col(page_url)
+    if base_parts is None:
+        page = F.col(page_url)
+        base_parts = (F.lower(F.regexp_extract(page, _URI, 1)), F.regexp_extract(page, _URI, 2),
+                      F.regexp_extract(page, _URI, 3))
     staged = df.select(
         "*",
-        F.lower(F.regexp_extract(page, _URI, 1)).alias(f"{prefix}bs"),
-        F.regexp_extract(page, _URI, 2).alias(f"{prefix}ba"),
-        F.regexp_extract(page, _URI, 3).alias(f"{prefix}bp"),
+        base_parts[0].alias(f"{prefix}bs"),
+        base_parts[1].alias(f"{prefix}ba"),
+        base_parts[2].alias(f"{prefix}bp"),
         F.regexp_extract(s, _URI, 1).alias(f"{prefix}s"),
         s.rlike(r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//").alias(f"{prefix}has_auth"),
         F.regexp_extract(s, _URI, 2).alias(f"{prefix}a"),
@@ -204,10 +209,6 @@ def canonical_from_parts(marketplace, scheme, auth, path, a_base: UrlBase = MARK
     return F.when(m == "market_a", id_url).otherwise(path_url)
 
 
-MARKET_A_URL = f"{MARKET_A_BASE.scheme}://{MARKET_A_BASE.authority}{MARKET_A_BASE.path}"
-PASAR_B_URL = f"{PASAR_B_BASE.scheme}://{PASAR_B_BASE.authority}{PASAR_B_BASE.path}"
-
-
 def with_canonical(df, raw: str, marketplace, out: str = "link"):
     """``df`` with ``out``: the canonical link of column ``raw`` by the marketplace's rule.
 
@@ -219,9 +220,13 @@ def with_canonical(df, raw: str, marketplace, out: str = "link"):
         market = F.lit(marketplace)
     else:
         market = F.col(marketplace)
-    base = F.when(market == "market_a", F.lit(MARKET_A_URL)).otherwise(F.lit(PASAR_B_URL))
-    staged = df.withColumn("_c_market", market).withColumn("_c_base", base)
-    staged = resolve_columns(staged, raw, "_c_base", prefix="_c_")
+    is_a = F.col("_c_market") == "market_a"
+    parts = (
+        F.when(is_a, F.lit(MARKET_A_BASE.scheme)).otherwise(F.lit(PASAR_B_BASE.scheme)),
+        F.when(is_a, F.lit(MARKET_A_BASE.authority)).otherwise(F.lit(PASAR_B_BASE.authority)),
+        F.when(is_a, F.lit(MARKET_A_BASE.path)).otherwise(F.lit(PASAR_B_BASE.path)),
+    )
+    staged = resolve_columns(df.withColumn("_c_market", market), raw, None, prefix="_c_", base_parts=parts)
     canon = F.when(F.col(raw).isNotNull(), canonical_from_parts("_c_market", "_c_scheme", "_c_auth", "_c_path"))
     keep = [c for c in staged.columns if not c.startswith("_c_") and c != out]
     # The link leaves through a generator: a filter on it (or the not-null
