@@ -63,13 +63,6 @@ def _nfkc_udf(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else None)
 
 
-@pandas_udf(StringType())
-def _nfkc_casefold_udf(s: pd.Series) -> pd.Series:
-    return s.map(
-        lambda v: unicodedata.normalize("NFKC", v).casefold() if isinstance(v, str) else None
-    )
-
-
 def _ascii_or_udf(c: Column, ascii_expr: Column, udf) -> Column:
     # The UDF only ever sees non-ASCII values; ASCII rows get NULL, so the
     # Python worker does almost no work for them.
@@ -91,11 +84,6 @@ def nfkc(c) -> Column:
     return _ascii_or_udf(c, c, _nfkc_udf)
 
 
-def nfkc_casefold(c) -> Column:
-    c = _col(c)
-    return _ascii_or_udf(c, F.lower(c), _nfkc_casefold_udf)
-
-
 _SEPARATORS = re.compile(r"[\s_-]+")
 
 

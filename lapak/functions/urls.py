@@ -109,47 +109,6 @@ def canonical_path_url(raw, base: UrlBase = PASAR_B_BASE) -> Column:
     )
 
 
-def canonical_url(marketplace, raw) -> Column:
-    """Canonical link by the marketplace's rule (market_a: id URL, else path URL)."""
-    m = F.col(marketplace) if isinstance(marketplace, str) else marketplace
-    return F.when(m == "market_a", canonical_id_url(raw)).otherwise(canonical_path_url(raw))
-
-
-def resolve_against(raw, page_url) -> Column:
-    """Resolve an href against the URL of the page it was found on.
-
-    Returns an absolute URL string; the page URL's own path is the merge base.
-    """
-    raw = F.col(raw) if isinstance(raw, str) else raw
-    page = F.col(page_url) if isinstance(page_url, str) else page_url
-    s = strip(raw)
-    b_scheme = F.lower(F.regexp_extract(page, _URI, 1))
-    b_auth = F.regexp_extract(page, _URI, 2)
-    b_path = F.regexp_extract(page, _URI, 3)
-    scheme = F.regexp_extract(s, _URI, 1)
-    auth_present = s.rlike(r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//")
-    authority = F.regexp_extract(s, _URI, 2)
-    path = F.regexp_extract(s, _URI, 3)
-    query = F.regexp_extract(s, _URI, 4)
-    has_query = s.rlike(r"^[^#]*\?")
-    has_scheme = scheme != ""
-    same_scheme_rel = has_scheme & (F.lower(scheme) == b_scheme) & ~auth_present
-    absolute = (has_scheme & ~same_scheme_rel) | auth_present
-    merged_dir = F.when((b_auth != "") & (b_path == ""), F.lit("/")).otherwise(
-        F.regexp_extract(b_path, r"^(.*/)", 1)
-    )
-    rel_path = (
-        F.when(path == "", b_path)
-        .when(path.startswith("/"), path)
-        .otherwise(F.concat(merged_dir, path))
-    )
-    out_scheme = F.when(has_scheme, F.lower(scheme)).otherwise(b_scheme)
-    out_auth = F.when(auth_present, authority).otherwise(b_auth)
-    out_path = _remove_dot_segments(F.when(absolute, path).otherwise(rel_path))
-    q = F.when(has_query, F.concat(F.lit("?"), query)).otherwise(F.lit(""))
-    return F.concat(out_scheme, F.lit("://"), out_auth, out_path, q)
-
-
 def resolve_columns(df, raw: str, page_url: str | None, prefix: str = "_r_", base_parts=None):
     """``df`` with ``raw`` resolved against ``page_url`` as three columns.
 

@@ -24,11 +24,6 @@ from lapak.sources.listings import marketplace_of
 VALUE_COLUMNS = ["title", "price", "description", "timestamp"]
 
 
-class NonCanonicalLinkError(ValueError):
-    """An incoming listing's link is not in canonical form."""
-
-
-
 def canonical_urls(raw_links: DataFrame, marketplace: str) -> DataFrame:
     """Distinct raw links (null excluded) with their canonical form by ``marketplace``'s rule."""
     raw = raw_links.select(F.col("link").alias("raw")).where(F.col("raw").isNotNull()).distinct()
