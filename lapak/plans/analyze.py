@@ -41,6 +41,19 @@ class AnalysisRun:
     counts: DataFrame
 
 
+def observed(observation: Observation, name: str, fallback) -> int:
+    """A metric observed during a write, or ``fallback()`` when it never fired.
+
+    The optimizer may remove an observed branch that is provably empty (an
+    empty catalog, say); the count is then computed directly.
+    """
+    try:
+        value = observation.get.get(name)
+    except Exception:
+        value = None
+    return fallback() if value is None else value
+
+
 def run_counts(spark, **counts: int) -> DataFrame:
     """A one-row DataFrame of named counts."""
     names = list(counts)
@@ -116,14 +129,14 @@ def analyze_catalog(catalog: DataFrame, cleaned: DataFrame, phone_labels: DataFr
     ordered = cat.order_catalog(cat.combined_catalog(repaired.select("seq", *CATALOG_COLUMNS), new_rows))
     out = publish(ordered.select("position", *CATALOG_COLUMNS), "catalog")
 
-    n_new = seen_new.get["new_rows"]
+    n_new = observed(seen_new, "new_rows", new_rows.count)
     counts = publish(run_counts(
         spark,
-        source_rows=seen_sources.get["source_rows"],
-        known_links=seen_known.get["known_links"],
+        source_rows=observed(seen_sources, "source_rows", cleaned.count),
+        known_links=observed(seen_known, "known_links", cat.known_links(stored).count),
         new_rows=n_new,
-        backfilled=seen_repairs.get["backfilled"],
-        repriced=seen_repairs.get["repriced"],
+        backfilled=observed(seen_repairs, "backfilled", repaired.where("backfilled").count),
+        repriced=observed(seen_repairs, "repriced", repaired.where("updated").count),
         batches=-(-n_new // batch_size),
     ), "analysis_runs")
     return AnalysisRun(out, grown, counts)

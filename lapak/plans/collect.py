@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lapak import MARKETPLACES, SOURCE_COLUMNS
 from lapak.operators import collection as col
 from lapak.operators import pages
-from lapak.plans.analyze import AnalysisRun, analyze_catalog, run_counts
+from lapak.plans.analyze import AnalysisRun, analyze_catalog, observed, run_counts
 from lapak.session import materialize, new_version_dir, publish
 from lapak.sources import delimited
 from lapak.sources.listings import marketplace_of, normalize_listings, require_columns, scan_sources
@@ -105,13 +105,13 @@ def collect_marketplace(snapshots: DataFrame, link_lines: DataFrame, rows: DataF
 
     counts = publish(run_counts(
         snapshots.sparkSession,
-        found=seen_found.get["found"],
-        known=seen_known.get["known"],
-        added=seen_merged.get["added"],
-        stored=seen_before.get["stored"],
-        retries=seen_before.get["retries"],
-        frontier=seen_frontier.get["frontier"],
-        errors=seen_errors.get["errors"],
+        found=observed(seen_found, "found", found.count),
+        known=observed(seen_known, "known", known.count),
+        added=observed(seen_merged, "added", merged.where("is_new").count),
+        stored=observed(seen_before, "stored", before.count),
+        retries=observed(seen_before, "retries", col.retry_links(before).count),
+        frontier=observed(seen_frontier, "frontier", frontier.count),
+        errors=observed(seen_errors, "errors", quarantined.count),
     ).select(F.lit(marketplace).alias("marketplace"), "*"), "collection_runs")
     return CollectionRun(marketplace, after, merged, quarantined, counts)
 
