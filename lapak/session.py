@@ -12,6 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -59,9 +60,33 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def new_version_dir(spark: SparkSession, table: str) -> str:
-    """A folder no earlier run has used, for one version of ``table``."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{storage_root(spark)}/tables/{table}/v-{stamp}-{uuid.uuid4().hex[:12]}"
+    """A folder no earlier run has used, for one version of ``table``.
+
+    Names start with the creation time in nanoseconds, zero-padded, so
+    they sort in the order the versions were made.
+    """
+    return f"{storage_root(spark)}/tables/{table}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def latest_version(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame | None:
+    """The newest complete published version of ``table``, or None.
+
+    Spark's file commit protocol makes a job's data files visible only when
+    the job commits, so a version folder that holds any data file is
+    complete. Only file paths are listed; no file content is read.
+    """
+    base = f"{storage_root(spark)}/tables/{table}"
+    try:
+        files = spark.read.format("binaryFile").load(f"{base}/v-*").select("path")
+        folders = files.select(F.regexp_extract("path", r"^(.*/v-[^/]+)/", 1).alias("folder"))
+        newest = folders.agg(F.max("folder")).first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+    if newest is None:
+        return None
+    return spark.read.format(fmt).load(newest)
 
 
 def publish(df: DataFrame, table: str, fmt: str = "parquet", **options) -> DataFrame:
