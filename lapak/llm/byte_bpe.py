@@ -31,6 +31,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +45,8 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 #: Cuts a text without a gap: each word with the white space before it, then any white space at the end.
 words_of = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
 
-_BLOCK_WORDS = 3_000_000
-_BLOCK_DISTINCT = 400_000
+_BLOCK_WORDS = 4_500_000
+_BLOCK_DISTINCT = 600_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -71,17 +72,14 @@ def token_bytes(ranks: bytes) -> pa.Array:
     return pa.array([table.get(rank, b"") for rank in range(max(table) + 1)], pa.large_binary())
 
 
-def _pack(**columns) -> bytes:
-    """Columns of one length as one compressed Arrow batch."""
-    batch, sink = pa.RecordBatch.from_pydict(columns), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Non-negative 32-bit numbers, compressed: all lowest bytes first, then the next ones."""
+    return zstandard.compress(np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
-def _unpack(packed: bytes) -> dict[str, pa.Array]:
-    batch = pa.ipc.open_stream(packed).read_next_batch()
-    return dict(zip(batch.schema.names, batch.columns))
+def _expand(squeezed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(squeezed), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
 
 
 class _Numbers(dict):
@@ -118,69 +116,78 @@ class _Block:
         rank = np.empty(len(words), np.int32)
         rank[order] = np.arange(len(words), dtype=np.int32)
         codes, words = rank[codes], words[order]
-        docs = _pack(doc_id=pa.array(self.doc_ids, pa.int64()), length=pa.array(self.lengths, pa.int64()))
-        order = _pack(low=(codes & 0xFFFF).astype(np.uint16), high=(codes >> 16).astype(np.uint8))
+        positions, lengths = _squeeze(codes), _squeeze(np.array(self.lengths))
         # Named after its content: parts of two unequal attempts can never be mixed up.
-        name = f"{name}-{xxhash.xxh64_hexdigest(docs + order)}"
+        name = f"{name}-{xxhash.xxh64_hexdigest(positions + lengths)}"
         bucket = np.array([zlib.crc32(word.encode("utf-8", "surrogatepass")) % buckets for word in words], np.int64)
         by_bucket = np.argsort(bucket, kind="stable")
         edges = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
-        parts = [(i, by_bucket[a:b]) for i, (a, b) in enumerate(pairwise(edges)) if b > a]
-        return pa.RecordBatch.from_arrays([
-            pa.array([name] * (len(parts) + 1)),
-            pa.array([None, *(i for i, _ in parts)], pa.int32()),
-            pa.array([docs, *(_pack(number=at.astype(np.int32), word=pa.array(words[at], pa.string())) for _, at in parts)]),
-            pa.array([order, *[None] * len(parts)], pa.binary()),
-        ], ["block", "bucket", "content", "positions"])
+        rows = [(name, None, self.doc_ids, positions, lengths, None)]
+        for i, (start, end) in enumerate(pairwise(edges)):
+            if end > start:
+                # A part's word numbers rise, so their steps are small.
+                at = by_bucket[start:end]
+                some = words[at]
+                rows.append((name, i, None, _squeeze(np.diff(at, prepend=0)), _squeeze(np.fromiter(map(len, some), int)),
+                             zstandard.compress("".join(some).encode("utf-8", "surrogatepass"))))
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), _ROW.types)], schema=_ROW)
+
+
+#: A block's documents (bucket null): doc_ids, the number of each word, the words in each document. Or a part of its
+#: words: their numbers as steps, and their lengths and text, then in their place the count of their ids and these ids.
+_ROW = pa.schema([("block", pa.string()), ("bucket", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+                  ("numbers", pa.binary()), ("sizes", pa.binary()), ("content", pa.binary())])
+_SCHEMA = "block string, bucket int, doc_ids array<long>, numbers binary, sizes binary, content binary"
 
 
 def _encode_words(ranks: bytes):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_word, known = encoding(ranks).encode_ordinary, {}
         for batch in batches:
-            contents = []
-            for bucket, content in zip(batch.column("bucket").to_pylist(), batch.column("content").to_pylist()):
-                if bucket is not None:
-                    part, ids = _unpack(content), []
-                    for word in part["word"].to_pylist():
-                        found = known.get(word)
-                        if found is None:
-                            found = known[word] = encode_word(word)
-                        ids.append(found)
-                    content = _pack(number=part["number"], ids=pa.array(ids, pa.list_(pa.int32())))
-                contents.append(content)
-            yield batch.set_column(2, "content", pa.array(contents, pa.binary()))
+            sizes, contents = batch.column("sizes").to_pylist(), batch.column("content").to_pylist()
+            for row, content in enumerate(contents):
+                if content is None:
+                    continue
+                text, ends = zstandard.decompress(content).decode("utf-8", "surrogatepass"), np.cumsum(_expand(sizes[row]))
+                ids = []
+                for start, end in pairwise([0, *ends.tolist()]):
+                    word = text[start:end]
+                    found = known.get(word)
+                    if found is None:
+                        found = known[word] = array("i", encode_word(word))
+                    ids.append(found)
+                sizes[row] = _squeeze(np.fromiter(map(len, ids), int, len(ids)))
+                contents[row] = _squeeze(np.concatenate(ids))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(sizes, pa.binary()), pa.array(contents, pa.binary())],
+                                             schema=_ROW)
 
     return encode
 
 
 def _assemble(table: pa.Table) -> pa.Table:
     """The documents of one block with their ids."""
-    parts = [_unpack(row["content"]) for row in table.select(["bucket", "content"]).to_pylist() if row["bucket"] is not None]
-    whole = [row for row in table.select(["bucket", "content", "positions"]).to_pylist() if row["bucket"] is None]
-    docs, order = _unpack(whole[0]["content"]), _unpack(whole[0]["positions"])
-    codes = order["low"].to_numpy().astype(np.int32) | order["high"].to_numpy().astype(np.int32) << 16
-    n_words = sum(len(part["number"]) for part in parts)
+    rows = table.to_pylist()
+    parts = [(np.cumsum(_expand(r["numbers"])), _expand(r["sizes"]), _expand(r["content"])) for r in rows if r["content"]]
+    (docs,) = [row for row in rows if row["bucket"] is None]
+    codes = _expand(docs["numbers"])
+    n_words = sum(len(numbers) for numbers, _, _ in parts)
     if len(codes) and codes.max() >= n_words:
         raise RuntimeError("a block lacks some of its words")
-    size, start, flat, at = np.zeros(n_words, np.int64), np.zeros(n_words, np.int64), [], 0
-    for part in parts:
-        number, ids = part["number"].to_numpy(), part["ids"]
-        offsets = ids.offsets.to_numpy()
-        size[number], start[number] = np.diff(offsets), offsets[:-1] + at
-        flat.append(ids.values.to_numpy())
-        at += len(flat[-1])
-    flat = np.concatenate(flat) if flat else np.zeros(0, np.int32)
-    found = []
-    for a in range(0, len(codes), 500_000):
-        some = codes[a: a + 500_000]
-        sizes = size[some]
+    size, start, before = np.zeros(n_words, np.int64), np.zeros(n_words, np.int64), 0
+    for numbers, sizes, ids in parts:
         ends = np.cumsum(sizes)
-        found.append(flat[np.repeat(start[some] - ends + sizes, sizes) + np.arange(ends[-1])])
-    words_before = np.concatenate(([0], np.cumsum(docs["length"].to_numpy())))
+        size[numbers], start[numbers] = sizes, ends - sizes + before
+        before += len(ids)
+    flat = np.concatenate([ids for _, _, ids in parts]) if parts else np.zeros(0, np.int32)
+    found = [flat[:0]]
+    for at in range(0, len(codes), 500_000):
+        some = codes[at: at + 500_000]
+        ends = np.cumsum(size[some])
+        found.append(flat[np.repeat(start[some] - ends + size[some], size[some]) + np.arange(ends[-1])])
+    words_before = np.concatenate(([0], np.cumsum(_expand(docs["sizes"]))))
     ids_before = np.concatenate(([0], np.cumsum(size[codes])))[words_before]
-    ids = pa.ListArray.from_arrays(pa.array(ids_before, pa.int32()), pa.array(np.concatenate(found) if found else flat[:0]))
-    return pa.table({"doc_id": docs["doc_id"], "ids": ids})
+    return pa.table({"doc_id": pa.array(docs["doc_ids"], pa.int64()),
+                     "ids": pa.ListArray.from_arrays(pa.array(ids_before, pa.int32()), pa.array(np.concatenate(found)))})
 
 
 def encode_documents(documents: DataFrame, ranks: bytes, buckets: int | None = None) -> DataFrame:
@@ -204,10 +211,9 @@ def encode_documents(documents: DataFrame, ranks: bytes, buckets: int | None = N
         if block.doc_ids:
             yield block.rows(f"{partition}-{n}", buckets)
 
-    schema = "block string, bucket int, content binary, positions binary"
-    words = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(explode, schema)
+    words = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(explode, _SCHEMA)
     met = words.repartition(F.coalesce(F.col("bucket"), F.hash("block")))
-    return met.mapInArrow(_encode_words(ranks), schema).groupBy("block").applyInArrow(
+    return met.mapInArrow(_encode_words(ranks), _SCHEMA).groupBy("block").applyInArrow(
         _assemble, "doc_id long, ids array<int>")
 
 
