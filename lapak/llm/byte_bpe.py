@@ -164,12 +164,12 @@ def _encode_words(ranks: bytes):
     return encode
 
 
-def _assemble(table: pa.Table) -> pa.Table:
-    """The documents of one block with their ids."""
-    rows = table.to_pylist()
+def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of one block with their ids, for about half a million words at a time."""
+    rows = [row for batch in batches for row in batch.to_pylist()]
     parts = [(np.cumsum(_expand(r["numbers"])), _expand(r["sizes"]), _expand(r["content"])) for r in rows if r["content"]]
     (docs,) = [row for row in rows if row["bucket"] is None]
-    codes = _expand(docs["numbers"])
+    codes, doc_ids = _expand(docs["numbers"]), docs["doc_ids"]
     n_words = sum(len(numbers) for numbers, _, _ in parts)
     if len(codes) and codes.max() >= n_words:
         raise RuntimeError("a block lacks some of its words")
@@ -178,16 +178,19 @@ def _assemble(table: pa.Table) -> pa.Table:
         ends = np.cumsum(sizes)
         size[numbers], start[numbers] = sizes, ends - sizes + before
         before += len(ids)
-    flat = np.concatenate([ids for _, _, ids in parts]) if parts else np.zeros(0, np.int32)
-    found = [flat[:0]]
-    for at in range(0, len(codes), 500_000):
-        some = codes[at: at + 500_000]
-        ends = np.cumsum(size[some])
-        found.append(flat[np.repeat(start[some] - ends + size[some], size[some]) + np.arange(ends[-1])])
-    words_before = np.concatenate(([0], np.cumsum(_expand(docs["sizes"]))))
-    ids_before = np.concatenate(([0], np.cumsum(size[codes])))[words_before]
-    return pa.table({"doc_id": pa.array(docs["doc_ids"], pa.int64()),
-                     "ids": pa.ListArray.from_arrays(pa.array(ids_before, pa.int32()), pa.array(np.concatenate(found)))})
+    flat = np.concatenate([np.zeros(0, np.int32), *(ids for _, _, ids in parts)])
+    edges = np.concatenate(([0], np.cumsum(_expand(docs["sizes"]))))
+    first = 0
+    while first < len(doc_ids):
+        last = max(first + 1, int(np.searchsorted(edges, edges[first] + 500_000, "right")) - 1)
+        some = codes[edges[first]: edges[last]]
+        ends = np.concatenate(([0], np.cumsum(size[some])))
+        ids = flat[np.repeat(start[some] - ends[:-1], size[some]) + np.arange(ends[-1])]
+        offsets = ends[edges[first: last + 1] - edges[first]]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(doc_ids[first:last], pa.int64()),
+            pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))], ["doc_id", "ids"])
+        first = last
 
 
 def encode_documents(documents: DataFrame, ranks: bytes, buckets: int | None = None) -> DataFrame:
