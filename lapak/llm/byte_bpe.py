@@ -45,8 +45,6 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 #: Cuts a text without a gap: each word with the white space before it, then any white space at the end.
 words_of = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
 
-_BLOCK_WORDS = 4_500_000
-_BLOCK_DISTINCT = 600_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -105,13 +103,14 @@ class _Block:
         self.doc_ids.append(doc_id)
         self.lengths.append(len(self.codes) - before)
 
-    def full(self) -> bool:
-        return len(self.codes) >= _BLOCK_WORDS or len(self.numbers) >= _BLOCK_DISTINCT
+    def full(self, words: int) -> bool:
+        """Whether the block holds ``words`` words, or an eighth as many distinct ones."""
+        return len(self.codes) >= words or 8 * len(self.numbers) >= words
 
     def rows(self, name: str, buckets: int) -> pa.RecordBatch:
         """A row of positions (bucket null), and a row of words for each bucket that has any."""
         # The most frequent words get the smallest numbers, which compress best.
-        codes, words = np.array(self.codes, np.int32), np.array(list(self.numbers), object)
+        codes, words = np.frombuffer(self.codes, np.int32), np.array(list(self.numbers), object)
         order = np.argsort(-np.bincount(codes, minlength=len(words)), kind="stable")
         rank = np.empty(len(words), np.int32)
         rank[order] = np.arange(len(words), dtype=np.int32)
@@ -193,22 +192,24 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = last
 
 
-def encode_documents(documents: DataFrame, ranks: bytes, buckets: int | None = None) -> DataFrame:
+def encode_documents(documents: DataFrame, ranks: bytes, buckets: int | None = None,
+                     block_words: int = 4_800_000) -> DataFrame:
     """(doc_id, ids) of every row of ``documents``, as tiktoken's ``encode_ordinary`` gives them.
 
     Reads ``doc_id`` and ``text``. A null text counts as empty and has no
     ids. Repeated rows and null doc_ids come back as often as they came; an
     empty table gives no rows. ``buckets`` is the number of parts that words
-    are dealt out to (default: the session's shuffle partitions).
+    are dealt out to (default: the session's shuffle partitions). Blocks of
+    fewer ``block_words`` need less memory, and shuffle more.
     """
     buckets = buckets or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, partition, n = _Block(), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                block.add(doc_id, text or "")
-                if block.full():
+            for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+                block.add(doc_id.as_py(), text.as_py() or "")
+                if block.full(block_words):
                     yield block.rows(f"{partition}-{n}", buckets)
                     block, n = _Block(), n + 1
         if block.doc_ids:

@@ -139,5 +139,6 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and the text decoded from them."""
     ranks = byte_bpe.read_ranks(_tokenizer("byte_bpe_50k.tiktoken"))
-    coded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
+    # After the other stages an executor has less memory to spare than for this one alone.
+    coded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks, block_words=1_600_000), ranks)
     return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.col("decoded").cast("string").alias("text"))
