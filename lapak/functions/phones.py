@@ -1,10 +1,9 @@
 """Phone model recognition in listing titles.
 
-``phone_type(title)`` gives ``iPhone <model> [<variant>]`` or ``Unknown``.
-After NFKC, the leftmost case-insensitive match of the title pattern wins;
-the pattern backtracks to a shorter variant (or none) when a letter or digit
-follows. Nothing checks that the model exists, so ``IP68`` reads as
-``iPhone 68``.
+A mention is a brand, a model and perhaps a variant. Each part is a pattern
+with groups of its own, and one replacement turns a title into the groups of
+its first mention, from which the name is put together. Nothing checks that
+the model exists, so ``IP68`` reads as ``iPhone 68``.
 """
 
 from __future__ import annotations
@@ -16,50 +15,21 @@ from lapak.functions.text import WS_CLASS, nfkc
 
 UNKNOWN = "Unknown"
 
-_WS = f"[{WS_CLASS}]"
-# Parts, in order: word boundary, optional 'apple', 'iphone' or 'ip', optional
-# '-' or ':' separator, the model, an optional variant, and no ASCII letter or
-# digit straight after.
-TITLE_PATTERN = (
-    r"(?iU)\b(?:apple" + _WS + r"+)?(?:i[" + WS_CLASS + r"-]*phone|ip)"
-    + _WS + r"*[-:]?" + _WS + r"*"
-    + r"([0-9]{1,2}[sc]?|xs|xr|x|se)"
-    + r"(?:" + _WS + r"*-?" + _WS + r"*(pro[" + WS_CLASS + r"-]*max|pro|max|plus|mini|\+))?"
-    + r"(?![a-z0-9])"
-)
-
-# How each variant spelling (lower case, separators removed) is written.
-VARIANT_NAMES = {
-    "promax": "Pro Max",
-    "pro": "Pro",
-    "max": "Max",
-    "plus": "Plus",
-    "+": "Plus",
-    "mini": "mini",
-}
-
-
-def phone_type(title) -> Column:
-    t = F.col(title) if isinstance(title, str) else title
-    t = nfkc(F.coalesce(t, F.lit("")))
-    whole = F.regexp_extract(t, TITLE_PATTERN, 0)
-    raw_model = F.lower(F.regexp_extract(t, TITLE_PATTERN, 1))
-    # Model numbers lose leading zeros ('07' is 7) but keep a lone zero.
-    digits = F.regexp_replace(F.regexp_extract(raw_model, r"^([0-9]+)", 1), r"^0+(?=[0-9])", "")
-    model = (
-        F.when(raw_model.rlike(r"^[0-9]+$"), digits)
-        .when(
-            raw_model.rlike(r"^[0-9]+[sc]$"),
-            F.concat(digits, F.substring(raw_model, -1, 1)),
-        )
-        .otherwise(F.upper(raw_model))
-    )
-    compact = F.regexp_replace(
-        F.lower(F.regexp_extract(t, TITLE_PATTERN, 2)), f"[{WS_CLASS}-]+", ""
-    )
-    variant = F.lit(None).cast("string")
-    for spelling, name in VARIANT_NAMES.items():
-        variant = F.when(compact == spelling, F.lit(name)).otherwise(variant)
-    return F.when(whole == "", F.lit(UNKNOWN)).otherwise(
-        F.concat_ws(" ", F.lit("iPhone"), model, variant)
-    )
+_GAP = f"[{WS_CLASS}]*"
+_BRAND = rf"\b(?:apple[{WS_CLASS}]+)?i(?:[{WS_CLASS}-]*phone|p){_GAP}[-:]?{_GAP}"
+# Groups: one digit (a zero before it is left out), or two; their suffix; or a model written in letters.
+_MODEL = r"(?:(?:0?([0-9])|([1-9][0-9]))([sc]?)|(x[sr]?|se))"
+# Variant names in the order in which they are tried; each pattern is a group.
+VARIANTS = {"Pro Max": rf"pro[{WS_CLASS}-]*max", "Pro": "pro", "Max": "max", "Plus": r"plus|\+", "mini": "mini"}
+_VARIANT = f"(?:{_GAP}-?{_GAP}(?:" + "|".join(f"({spelling})" for spelling in VARIANTS.values()) + "))?"
+MENTION = f"(?iU){_BRAND}{_MODEL}{_VARIANT}(?![a-z0-9])"
+
+
+def phone_type(title: Column | str) -> Column:
+    """``iPhone <model> [<variant>]`` of the first mention in a title, or ``Unknown``."""
+    text = nfkc(F.coalesce(F.col(title) if isinstance(title, str) else title, F.lit("")))
+    groups = "/".join(f"${i + 1}" for i in range(4 + len(VARIANTS)))
+    part = F.split(F.regexp_replace(text, f"(?s)^.*?{MENTION}.*$", groups), "/")
+    model = F.concat(part[0], part[1], F.lower(part[2]), F.upper(part[3]))
+    variants = [F.when(part[4 + i] != "", F.lit(name)) for i, name in enumerate(VARIANTS)]
+    return F.when(text.rlike(MENTION), F.concat_ws(" ", F.lit("iPhone"), model, *variants)).otherwise(F.lit(UNKNOWN))

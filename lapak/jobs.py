@@ -16,7 +16,7 @@ from lapak.functions.phones import phone_type as phone_type_of
 from lapak.functions.times import parse_event_time
 from lapak.functions.urls import with_canonical
 from lapak.operators import catalog as cat
-from lapak.operators import classifier, collection, insights, labels, pages, rating, search
+from lapak.operators import classifier, collection, insights, labels, market, pages, rating, search
 from lapak.plans import analyze as analyze_plan
 from lapak.plans import collect as collect_plan
 from lapak.session import publish
@@ -88,7 +88,7 @@ def append_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Combined order of stored and new rows; written as a new catalog version when anything is new."""
     out = cat.append_catalog(tables.catalog_rows(spark, folder), _cleaned(spark, folder))
     if out.where(F.col("origin") == "new").limit(1).count():
-        out = publish(out, "catalog")
+        out = publish(out, "appended_catalog")
     new = F.col("origin") == "new"
     return out.select("position", "origin", "seq", F.when(new, F.col("source")).alias("source"), "line_no", "link")
 
@@ -186,6 +186,16 @@ def phone_type_condition_counts(spark: SparkSession, folder: str) -> DataFrame:
     return insights.phone_type_condition_counts(tables.catalog_rows(spark, folder), _registry(spark, folder))
 
 
+def price_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical asking price per repaired phone type and condition rating."""
+    return market.price_by_model(tables.catalog_rows(spark, folder), _cleaned(spark, folder), _registry(spark, folder))
+
+
+def listing_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each catalog listing's page is still online."""
+    return market.listing_availability(tables.catalog_rows(spark, folder), tables.page_snapshots(spark, folder))
+
+
 # ------------------------------------------------------------------- rating
 
 def _phrases(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,10 +225,13 @@ def parse_rating_responses(spark: SparkSession, folder: str) -> DataFrame:
     return rating.parse_rating_responses(tables.rating_exchanges(spark, folder))
 
 
-def attach_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Ratings of the batches that rated every row, stored before use."""
-    accepted, _ = rating.attach_ratings(tables.rating_exchanges(spark, folder))
-    return publish(accepted, "accepted_ratings")
+def attach_ratings(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Ratings of the batches that rated every row, stored before use; ``strict`` then raises if any batch failed."""
+    accepted, failures = rating.attach_ratings(tables.rating_exchanges(spark, folder))
+    stored = publish(accepted, "accepted_ratings")
+    if strict:
+        rating.require_complete(failures)
+    return stored
 
 
 def rating_batch_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -450,20 +463,22 @@ def near_duplicate_listings(spark: SparkSession, folder: str) -> DataFrame:
 def learn_condition_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings from a classifier trained on the catalog: held-out rows and new listings."""
     catalog = tables.catalog_rows(spark, folder)
-    model, held = classifier.train_condition_model(catalog, _phrases(spark, folder))
+    model, held = classifier.train_condition_model(catalog)
     report = spark.createDataFrame([(model.accuracy, model.majority_share)], "accuracy double, majority_share double")
     publish(report, "condition_model_accuracy")
     fresh = cat.new_listings(_cleaned(spark, folder), catalog)
-    new = classifier.rate_with_model(model, fresh, _phrases(spark, folder))
-    held_out = held.select("link", F.lit("held_out").alias("origin"), F.col("predicted").alias("condition_rating"))
-    return held_out.unionByName(new.select("link", F.lit("new").alias("origin"), "condition_rating"))
+    new = classifier.rate_with_model(model, fresh)
+    held_out = held.select(F.lit("held_out").alias("origin"), F.col("seq").cast("bigint").alias("seq"), "link",
+                           F.col("predicted").alias("condition_rating"))
+    return held_out.unionByName(new.select(F.lit("new").alias("origin"), F.lit(None).cast("bigint").alias("seq"), "link",
+                                           "condition_rating"))
 
 
 # ---------------------------------------------------------------- streaming
 
 def extract_listings_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Latest listing per link from page snapshots read as a stream."""
-    state, checkpoint = streams.stream_state(spark, "extract_listings")
+    state, checkpoint = streams.stream_state(spark, "extract_listings", folder)
     schema = tables.page_snapshots(spark, folder).schema
     streams.extract_listings_stream(spark, folder, "page_snapshots.parquet", schema, state, checkpoint)
     return streams.latest_listings(spark, state)
@@ -471,7 +486,7 @@ def extract_listings_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_request_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Search requests read as a stream, each answered once."""
-    state, checkpoint = streams.stream_state(spark, "search_requests")
+    state, checkpoint = streams.stream_state(spark, "search_requests", folder)
     schema = tables.search_requests(spark, folder).schema
     streams.search_request_stream(spark, folder, "search_requests.parquet", schema,
                                   tables.catalog_rows(spark, folder), state, checkpoint)
@@ -480,7 +495,7 @@ def search_request_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def analyze_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Incremental analysis over source rows read as a stream; the resulting catalog."""
-    state, checkpoint = streams.stream_state(spark, "analysis")
+    state, checkpoint = streams.stream_state(spark, "analysis", folder)
     schema = tables.listing_rows(spark, folder).schema
     catalog = tables.catalog_rows(spark, folder)
     streams.analyze_stream(spark, folder, "listing_rows.parquet", schema, catalog,

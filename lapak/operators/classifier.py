@@ -1,9 +1,7 @@
 """A learned condition rater: a text classifier trained on rated catalog rows.
 
 Features are hashed word unigrams and bigrams of the case-folded title
-and description (TF-IDF), plus the rubric's own reading of the
-description as one categorical feature; the model is a multinomial
-logistic regression. Training, scoring and evaluation all run as Spark ML
+and description (TF-IDF); the model is a multinomial logistic regression. Training, scoring and evaluation all run as Spark ML
 stages over the DataFrames, so the model is fitted on as many rows as the
 catalog holds without collecting them.
 
@@ -21,11 +19,9 @@ from pyspark.ml.feature import (
     IDF,
     HashingTF,
     NGram,
-    OneHotEncoder,
     RegexTokenizer,
     SQLTransformer,
     StringIndexer,
-    VectorAssembler,
 )
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -33,7 +29,6 @@ from pyspark.sql import functions as F
 
 from lapak import RATINGS
 from lapak.functions.text import casefold, clean
-from lapak.operators.rating import rate_by_rubric
 
 
 @dataclass
@@ -44,11 +39,8 @@ class ConditionModel:
     majority_share: float
 
 
-def _features(rows: DataFrame, phrases: DataFrame) -> DataFrame:
-    text = casefold(F.concat_ws(" ", clean("title"), clean("description")))
-    with_text = rows.withColumn("text", text)
-    hinted = rate_by_rubric(with_text.withColumn("_desc", F.col("description")), phrases, "_desc")
-    return hinted.withColumnRenamed("condition_rating", "rubric_hint").drop("condition_reason", "_desc")
+def _features(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("text", casefold(F.concat_ws(" ", clean("title"), clean("description"))))
 
 
 def _pipeline(num_features: int) -> Pipeline:
@@ -57,31 +49,31 @@ def _pipeline(num_features: int) -> Pipeline:
         NGram(n=2, inputCol="words", outputCol="bigrams"),
         SQLTransformer(statement="SELECT *, concat(words, bigrams) AS terms FROM __THIS__"),
         HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
-        StringIndexer(inputCol="rubric_hint", outputCol="hint_ix", handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCol="hint_ix", outputCol="hint_vec", handleInvalid="keep"),
-        VectorAssembler(inputCols=["tfidf", "hint_vec"], outputCol="features"),
+        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc"),
         LogisticRegression(maxIter=25, regParam=0.02, elasticNetParam=0.0, family="multinomial"),
     ])
 
 
-def train_condition_model(catalog: DataFrame, phrases: DataFrame, holdout_every: int = 5,
+def train_condition_model(catalog: DataFrame, holdout_every: int = 5,
                           num_features: int = 1 << 17) -> tuple[ConditionModel, DataFrame]:
     """Fit on rated catalog rows outside the hold-out; return the model and the scored hold-out rows."""
     rated = catalog.select("seq", clean("link").alias("link"), "title", "description",
-                           clean("condition_rating").alias("label_text")).where(F.col("label_text").isin(*RATINGS))
+                           clean("condition_rating").alias("label_text"))
     # The features feed several fitting passes (indexers, IDF, each solver
     # iteration), so they are computed once and kept, spilling to disk if needed.
-    feats = _features(rated, phrases).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = _features(rated).persist(StorageLevel.MEMORY_AND_DISK)
     held = F.pmod(F.col("seq"), F.lit(holdout_every)) == 0
-    train, test = feats.where(~held), feats.where(held)
+    is_rated = F.col("label_text").isin(*RATINGS)
+    train, test = feats.where(~held & is_rated), feats.where(held)
     model = _pipeline(num_features).fit(train)
     labels = model.stages[-2].labels
-    scored = model.transform(test)
+    # The pipeline wants a label that it knows, also for rows without one.
+    scored = model.transform(test.withColumnRenamed("label_text", "stored").withColumn("label_text", F.lit(labels[0])))
+    scored = scored.drop("label_text").withColumnRenamed("stored", "label_text")
     to_label = F.element_at(F.array(*[F.lit(x) for x in labels]), (F.col("prediction") + 1).cast("int"))
     scored = scored.withColumn("predicted", to_label)
-    acc = scored.agg(F.avg((F.col("predicted") == F.col("label_text")).cast("double"))).first()[0] or 0.0
+    acc = scored.where(is_rated).agg(F.avg((F.col("predicted") == F.col("label_text")).cast("double"))).first()[0] or 0.0
     counts = train.groupBy("label_text").count()
     total = train.count()
     top = counts.orderBy(F.col("count").desc()).first()
@@ -92,9 +84,9 @@ def train_condition_model(catalog: DataFrame, phrases: DataFrame, holdout_every:
     return ConditionModel(model, labels, float(acc), float(majority)), scored
 
 
-def rate_with_model(model: ConditionModel, rows: DataFrame, phrases: DataFrame) -> DataFrame:
+def rate_with_model(model: ConditionModel, rows: DataFrame) -> DataFrame:
     """``rows`` (link, title, description) with the model's condition_rating."""
-    feats = _features(rows.withColumn("label_text", F.lit(model.labels[0])), phrases)
+    feats = _features(rows.withColumn("label_text", F.lit(model.labels[0])))
     scored = model.model.transform(feats)
     to_label = F.element_at(F.array(*[F.lit(x) for x in model.labels]), (F.col("prediction") + 1).cast("int"))
     return scored.select("link", to_label.alias("condition_rating"))

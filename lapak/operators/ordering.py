@@ -6,43 +6,28 @@ Instead the rows are range-sorted across partitions, each row gets
 partition in the low bits), and a table of per-partition counts, one row per
 partition, turns that into a dense position. The sorted rows are
 checkpointed first, so every use of them sees the same ids.
-
-Inputs proven small by a count (at most ``SMALL_ROWS`` rows, such as a
-label registry) skip the sort and checkpoint and are numbered by a window
-in one task; the count is the size check that bounds that task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapak.session import materialize
 
 _LOW_BITS = 33
-SMALL_ROWS = 20_000
-
 
-def _is_small(df: DataFrame, small_rows: int) -> bool:
-    return df.limit(small_rows + 1).count() <= small_rows
 
-
-def with_position(df: DataFrame, order: list, name: str = "position", small_rows: int = SMALL_ROWS) -> DataFrame:
+def with_position(df: DataFrame, order: list, name: str = "position") -> DataFrame:
     """Add ``name``: the 0-based rank of each row in ``order`` (which must be total)."""
-    if _is_small(df, small_rows):
-        # Bounded by the check above: at most small_rows rows in this window.
-        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
     ranked = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), _LOW_BITS)
     counts = ranked.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: its size is bounded by the partition count.
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = F.col("_mid") - F.shiftleft(F.col("_part"), _LOW_BITS)
     return (
         ranked.withColumn("_part", part)
@@ -52,26 +37,17 @@ def with_position(df: DataFrame, order: list, name: str = "position", small_rows
     )
 
 
-def asc_nulls_last(c) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return c.asc_nulls_last()
-
-
 def with_group_position(df: DataFrame, groups: list[str], order: list, name: str = "position",
-                        start: int = 0, small_rows: int = SMALL_ROWS) -> DataFrame:
-    """Add ``name``: the rank of each row within its group, from ``start``.
+                        start: int = 0) -> DataFrame:
+    """Add ``name``: the rank of each row within its group, from ``start``; null is a group like any other.
 
     A window partitioned by the group would sort a large group in one task.
     Instead rows get a global position in (groups, order) from a range sort,
     and each group's first position (one row per group) is subtracted.
     """
-    if _is_small(df, small_rows):
-        # Bounded by the check above, whatever the group sizes.
-        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order)) - 1 + F.lit(start)
-        return df.withColumn(name, rank.cast("bigint"))
-    ranked = with_position(df, [*[F.col(g).asc_nulls_first() for g in groups], *order], name="_gpos",
-                           small_rows=0)
-    firsts = ranked.groupBy(*groups).agg(F.min("_gpos").alias("_gfirst"))
-    # Group columns are join keys, so they must not be null.
-    return ranked.join(firsts, groups).withColumn(name, (F.col("_gpos") - F.col("_gfirst") + F.lit(start)).cast("bigint")).drop(
-        "_gpos", "_gfirst")
+    ranked = with_position(df, [*[F.col(g).asc_nulls_first() for g in groups], *order], name="_gpos")
+    keys = [f"_group{i}" for i in range(len(groups))]
+    firsts = ranked.groupBy(*[F.col(g).alias(k) for g, k in zip(groups, keys)]).agg(F.min("_gpos").alias("_gfirst"))
+    same = reduce(lambda a, b: a & b, (F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, keys)))
+    return ranked.join(firsts, same).withColumn(
+        name, (F.col("_gpos") - F.col("_gfirst") + F.lit(start)).cast("bigint")).drop("_gpos", "_gfirst", *keys)

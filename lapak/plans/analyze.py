@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lapak import CATALOG_COLUMNS
@@ -31,7 +31,7 @@ from lapak.functions.text import clean
 from lapak.operators import catalog as cat
 from lapak.operators import labels as lab
 from lapak.operators import rating
-from lapak.session import materialize, publish
+from lapak.session import latest_version, materialize, publish
 
 
 @dataclass
@@ -83,6 +83,8 @@ def analyze_catalog(catalog: DataFrame, cleaned: DataFrame, phone_labels: DataFr
 
     The run counts are observed while the run's own writes happen
     (``DataFrame.observe``), so counting costs no extra pass over the data.
+    If a user's rater leaves batches incomplete, the run publishes all others
+    and then raises an error that names them.
     """
     spark = catalog.sparkSession
     stored = cat.conform_catalog(catalog)
@@ -117,11 +119,13 @@ def analyze_catalog(catalog: DataFrame, cleaned: DataFrame, phone_labels: DataFr
     repaired = materialize(repaired)
 
     typed = lab.resolve(fresh, "_proposed", grown).drop("_proposed")
+    failures = None
     if rater is None:
         rated = rating.rate_by_rubric(typed, phrases)
     else:
-        ratings = rating.rate_conditions(typed, rater, batch_size)
-        rated = typed.join(ratings, "link", "left")
+        # Listings of failed batches stay out of the catalog, so the next run asks for them again.
+        ratings, failures = rating.rate_batches(typed, rater, batch_size)
+        rated = typed.join(ratings, "link")
     seen_new = Observation("new")
     new_rows = materialize(rated.select("line_no", *CATALOG_COLUMNS).observe(
         seen_new, F.count(F.lit(1)).alias("new_rows")))
@@ -139,10 +143,18 @@ def analyze_catalog(catalog: DataFrame, cleaned: DataFrame, phone_labels: DataFr
         repriced=observed(seen_repairs, "repriced", repaired.where("updated").count),
         batches=-(-n_new // batch_size),
     ), "analysis_runs")
+    if failures is not None:
+        rating.require_complete(failures)
     return AnalysisRun(out, grown, counts)
 
 
-def settle_prices(catalog: DataFrame, cleaned: DataFrame, max_rounds: int = 50) -> DataFrame:
+def published_catalog(spark: SparkSession) -> DataFrame | None:
+    """The catalog that the last analysis run published, to start the next run from; None before the first."""
+    latest = latest_version(spark, "catalog")
+    return None if latest is None else latest.withColumnRenamed("position", "seq")
+
+
+def settle_prices(catalog: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Repeat price filling and appending until a round changes nothing.
 
     Each round fills blank prices from the latest source prices, then adds
@@ -151,7 +163,9 @@ def settle_prices(catalog: DataFrame, cleaned: DataFrame, max_rounds: int = 50)
     of rounds that changed anything. Each round's state is checkpointed, so
     the loop's lineage stays one round long.
     """
-    prices = materialize(cat.latest_prices(cleaned).withColumnRenamed("price", "_p").withColumnRenamed("link", "key"))
+    # A blank link is a key like any other here.
+    prices = materialize(cleaned.where("price <> ''").groupBy(F.col("link").alias("key")).agg(
+        F.max(F.struct("source", "line_no", "price")).alias("r")).select("key", F.col("r.price").alias("_p")))
     first = materialize(cat.dedup_keep_first(cleaned))
     state = catalog.select(
         clean("link").alias("key"), F.coalesce("price", F.lit("")).alias("price"),
@@ -160,7 +174,7 @@ def settle_prices(catalog: DataFrame, cleaned: DataFrame, max_rounds: int = 50)
     )
     state = materialize(state)
     rounds = 0
-    for _ in range(max_rounds):
+    while True:
         joined = state.join(prices, "key", "left")
         fill = (clean("price") == "") & F.col("_p").isNotNull()
         filled = joined.select("key", F.when(fill, F.col("_p")).otherwise(F.col("price")).alias("price"), "order",

@@ -18,6 +18,7 @@ all succeed, one analysis over the collected source tables.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -174,7 +175,7 @@ def as_stored(table: DataFrame) -> DataFrame:
     )
 
 
-def settle_collection(snapshots: DataFrame, link_lines: DataFrame, rows: DataFrame, max_runs: int = 24) -> DataFrame:
+def settle_collection(snapshots: DataFrame, link_lines: DataFrame, rows: DataFrame) -> DataFrame:
     """Replay collection run by run over snapshots in fetch order until nothing changes.
 
     Pages are parsed and extracted once. Run k sees the snapshots fetched
@@ -193,7 +194,7 @@ def settle_collection(snapshots: DataFrame, link_lines: DataFrame, rows: DataFra
               .orderBy("m").collect()]
     table = materialize(col.upsert_listings(col.stored_sequence(normalize_listings(rows))))
     changed_runs = 0
-    for k in range(max_runs):
+    for k in itertools.count():
         if k < len(months):
             cutoff = F.add_months(F.lit(months[k]), 1)
             found = found_at.where(F.col("fetched_at") < cutoff)

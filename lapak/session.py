@@ -12,7 +12,6 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -71,22 +70,13 @@ def new_version_dir(spark: SparkSession, table: str) -> str:
 def latest_version(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame | None:
     """The newest complete published version of ``table``, or None.
 
-    Spark's file commit protocol makes a job's data files visible only when
-    the job commits, so a version folder that holds any data file is
-    complete. Only file paths are listed; no file content is read.
+    Spark writes ``_SUCCESS`` last; folders without it are unfinished.
     """
-    base = f"{storage_root(spark)}/tables/{table}"
-    try:
-        files = spark.read.format("binaryFile").load(f"{base}/v-*").select("path")
-        folders = files.select(F.regexp_extract("path", r"^(.*/v-[^/]+)/", 1).alias("folder"))
-        newest = folders.agg(F.max("folder")).first()[0]
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-    if newest is None:
-        return None
-    return spark.read.format(fmt).load(newest)
+    files = spark._jvm.org.apache.hadoop.fs
+    marks = files.Path(f"{storage_root(spark)}/tables/{table}/v-*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    complete = [status.getPath().getParent().toString() for status in found or ()]
+    return spark.read.format(fmt).load(max(complete)) if complete else None
 
 
 def publish(df: DataFrame, table: str, fmt: str = "parquet", **options) -> DataFrame:

@@ -15,6 +15,7 @@ invalid time must survive, so late rows are never dropped.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -27,16 +28,24 @@ from lapak.functions.text import clean
 from lapak.operators import catalog as cat
 from lapak.operators import labels as lab
 from lapak.operators import pages, rating, search
-from lapak.session import new_version_dir
+from lapak.session import storage_root
 from lapak.sources.listings import require_columns
 
 
-def file_stream(spark: SparkSession, folder: str, pattern: str, schema, max_files: int | None = None) -> DataFrame:
-    """Parquet files named like ``pattern`` arriving in ``folder``, as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def file_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
+    """Parquet files of a table arriving in ``folder``, as a stream.
+
+    ``name`` is a file name or pattern, or the name of a folder of part files.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    files = spark._jvm.org.apache.hadoop.fs
+    table = files.Path(f"{folder}/{name}")
+    found = table.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(table)
+    if found and found[0].isDirectory():
+        return reader.parquet(f"{folder}/{name}")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -202,7 +211,7 @@ def streamed_catalog(spark: SparkSession, catalog: DataFrame, phone_labels: Data
     return cat.order_catalog(combined).select("position", *CATALOG_COLUMNS)
 
 
-def stream_state(spark: SparkSession, name: str) -> tuple[str, str]:
-    """A fresh (state folder, checkpoint folder) pair under the shared storage folder."""
-    base = new_version_dir(spark, f"streams/{name}")
+def stream_state(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
+    """The (state folder, checkpoint folder) of a job over ``folder``: the same ones at each start, so it resumes."""
+    base = f"{storage_root(spark)}/streams/{name}/{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
     return f"{base}/state", f"{base}/checkpoint"

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from lapak import jobs
+from lapak.functions.phones import phone_type
+from lapak.functions.text import label_key
 from tests import rules as ref
 
 VALUES = ["title", "price", "description", "timestamp"]
@@ -136,10 +138,19 @@ def test_listings_per_day(spark, sf001):
         (d, m, n) for (d, m), n in c.items()}
 
 
-def registry_from(folder):
+def labels_of(spark, folder):
+    """(phone type by title, key by label) for everything in the tables."""
+    catalog, rows = ref.table(folder, "catalog_rows"), ref.table(folder, "listing_rows")
+    types = ref.Library(spark, phone_type, {ref.val(t) for t in [*catalog["title"], *rows["title"]]}
+                        | {ref.strip(t) for t in rows["title"]})
+    labels = {ref.val(t) for t in [*ref.table(folder, "phone_labels")["label"], *catalog["phone_type"]]}
+    return types, ref.Library(spark, label_key, labels | {label.strip() for label in labels} | set(types.values()))
+
+
+def registry_from(folder, keys):
     reg, order = {}, []
     for lab in ref.table(folder, "phone_labels").sort_values("ordinal")["label"]:
-        k = ref.label_key(lab)
+        k = keys[lab]
         if k not in reg:
             reg[k] = lab.strip()
             order.append(k)
@@ -147,14 +158,15 @@ def registry_from(folder):
 
 
 def test_backfill_phone_types(spark, sf001):
-    reg, order = registry_from(sf001)
+    types, keys = labels_of(spark, sf001)
+    reg, order = registry_from(sf001, keys)
     cat = ref.table(sf001, "catalog_rows").sort_values("seq")
     proposals = []
     for r in cat.itertuples(index=False):
         old = ref.strip(r.phone_type)
-        prop = ref.phone_type(r.title) if old == "" else old
+        prop = types[ref.val(r.title)] if old == "" else old
         prop = prop.strip() or "Unknown"
-        k = ref.label_key(prop)
+        k = keys[prop]
         if k not in reg:
             reg[k] = prop
             order.append(k)
@@ -164,18 +176,19 @@ def test_backfill_phone_types(spark, sf001):
 
 
 def test_grow_label_registry(spark, sf001):
-    reg, order = registry_from(sf001)
+    types, keys = labels_of(spark, sf001)
+    reg, order = registry_from(sf001, keys)
     cat = ref.table(sf001, "catalog_rows").sort_values("seq")
     cands = []
     for r in cat.itertuples(index=False):
         old = ref.strip(r.phone_type)
-        cands.append(ref.phone_type(r.title) if old == "" else old)
+        cands.append(types[ref.val(r.title)] if old == "" else old)
     new = sorted(((r["source"], r["line_no"], r["title"]) for r in jobs.new_listings(spark, sf001).collect()),
                  key=lambda x: (x[0], x[1]))
-    cands += [ref.phone_type(t) for _, _, t in new]
+    cands += [types[t] for _, _, t in new]
     for c in cands:
         c = c.strip() or "Unknown"
-        k = ref.label_key(c)
+        k = keys[c]
         if k not in reg:
             reg[k] = c
             order.append(k)
@@ -188,7 +201,7 @@ def test_settle_prices(spark, sf001):
     cleaned.sort(key=lambda r: (r[0], r[1]))
     latest, first = {}, {}
     for s, n, link, price in cleaned:
-        if link and price:
+        if price:
             latest[link] = price
         first.setdefault(link, price)
     cat = ref.table(sf001, "catalog_rows").sort_values("seq")

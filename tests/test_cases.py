@@ -17,23 +17,26 @@ from lapak.plans import analyze
 from lapak.sources import exports
 from lapak.sources.listings import scan_sources
 
+# Made up for the rule's clauses, one after the other.
 TITLES = [
-    ("IPhone 11 64 GB", "iPhone 11"),
-    ("IPHONE 12 promax 256GB", "iPhone 12 Pro Max"),
-    ("Apple iPhone 13 MINI", "iPhone 13 mini"),
-    ("ip 14+ ex iBox", "iPhone 14 Plus"),
-    ("Unrelated phone listing", "Unknown"),
-    ("iphone xs max", "iPhone XS Max"),
-    ("i-phone: 6S plus", "iPhone 6s Plus"),
-    ("iPhone 07", "iPhone 7"),
-    ("iPhone 128GB", "Unknown"),
-    ("iPhone SE2", "Unknown"),
-    ("iPhone 12 Pro Max256", "iPhone 12 Pro"),
-    ("iPhone 11 tukar iPhone 13", "iPhone 11"),
-    ("Galaxy Flip 5", "Unknown"),
-    ("Samsung S21 IP68", "iPhone 68"),
-    ("iPhone 11 + charger", "iPhone 11 Plus"),
-    ("ｉＰｈｏｎｅ １２", "iPhone 12"),
+    ("Dijual cepat: iPhone 8 warna emas", "iPhone 8"),
+    ("APPLE  IPHONE 14 PRO-MAX 1TB", "iPhone 14 Pro Max"),
+    ("i - phone 13mini ungu", "iPhone 13 mini"),
+    ("ip:15+ segel", "iPhone 15 Plus"),
+    ("Casing bening murah", "Unknown"),
+    ("iphone xr, bukan xs", "iPhone XR"),
+    ("IP 5C", "iPhone 5c"),
+    ("iphone-09", "iPhone 9"),
+    ("iPhone 256GB", "Unknown"),
+    ("iPhone SE3", "Unknown"),
+    ("iPhone 15 Pro Max512", "iPhone 15 Pro"),
+    ("Tukar iPhone 7 dengan iPhone 12 mini", "iPhone 7"),
+    ("Tahan air IP67", "iPhone 67"),
+    ("iPhone 14 + dus", "iPhone 14 Plus"),
+    ("ｉＰｈｏｎｅ　１３　ｐｒｏ", "iPhone 13 Pro"),
+    ("tip 12", "Unknown"),
+    ("baris satu\niPhone X max/mulus", "iPhone X Max"),
+    ("", "Unknown"),
 ]
 
 SOURCE = "file_name string, line_no bigint, link string, title string, price string, description string, timestamp string"
@@ -148,19 +151,19 @@ def test_frontier(spark):
 
 def test_search_fixture(spark):
     rows = spark.createDataFrame([
-        (0, "https://example/1", "iPhone 15", "Clean", "facebook.csv", "Good"),
-        (1, "https://example/2", "iPhone 12", "Cracked screen", "olx.csv", "Poor"),
-        (2, "https://example/3", "iPhone 13", "Clean", "olx.csv", "Good"),
+        (0, "https://example/1", "Ponsel X lama", "Mulus tanpa dus", "market_a_ads.csv", "Good"),
+        (1, "https://example/2", "Ponsel 8", "Layar RETAK di sudut", "pasar_b_ads.csv", "Poor"),
+        (2, "https://example/3", "Ponsel 14", "Masih segel", "pasar_b_ads.csv", "Good"),
     ], "seq bigint, link string, title string, description string, source string, condition_rating string")
-    page = search.search_catalog(rows, source="OLX.CSV", limit=1).collect()
+    page = search.search_catalog(rows, source="PASAR_B_ADS.CSV", limit=1).collect()
     assert len(page) == 1 and page[0]["total"] == 2 and page[0]["has_more"]
-    assert [r["link"] for r in search.search_catalog(rows, query="CRACKED").collect()] == ["https://example/2"]
-    assert [r["link"] for r in search.search_catalog(rows, query="15 clean").collect()] == ["https://example/1"]
+    assert [r["link"] for r in search.search_catalog(rows, query="retak").collect()] == ["https://example/2"]
+    assert [r["link"] for r in search.search_catalog(rows, query="LAMA mulus").collect()] == ["https://example/1"]
     with pytest.raises(ValueError):
         search.search_catalog(rows, limit=0)
     meta = search.catalog_metadata(rows).collect()[0]
     assert (meta["row_count"], meta["sources"], meta["condition_ratings"]) == (
-        3, ["facebook.csv", "olx.csv"], ["Good", "Poor"])
+        3, ["market_a_ads.csv", "pasar_b_ads.csv"], ["Good", "Poor"])
 
 
 def test_grid_keeps_newlines(spark):

@@ -1,30 +1,26 @@
-"""The distributed position path agrees with the one-task window path."""
+"""Positions match a sort of the collected rows, null groups included."""
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import functions as F
 
 from lapak.operators.ordering import with_group_position, with_position
-from lapak.sources import tables
-
 
-def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+ROWS = [(group, n) for group in ("b", None, "a", "c") for n in range(9, 0, -2)]
 
 
-def test_global_positions_agree(spark, sf001):
-    rows = tables.listing_rows(spark, sf001).select("file_name", "line_no", "link").dropDuplicates(
-        ["file_name", "line_no"])
-    order = [F.col("file_name").asc(), F.col("line_no").desc()]
-    small = _rows(with_position(rows, order, small_rows=10**9))
-    spread = _rows(with_position(rows.repartition(7), order, small_rows=0))
-    assert small == spread
-    assert sorted(r[-1] for r in spread) == list(range(len(spread)))
+def test_global_positions(spark):
+    rows = spark.createDataFrame(ROWS, "g string, n int").repartition(5)
+    got = with_position(rows, [F.col("g").asc_nulls_last(), F.col("n").desc()]).collect()
+    want = sorted(ROWS, key=lambda r: (r[0] is None, r[0] or "", -r[1]))
+    assert [(r.g, r.n) for r in sorted(got, key=lambda r: r.position)] == want
+    assert sorted(r.position for r in got) == list(range(len(ROWS)))
 
 
-def test_group_positions_agree(spark, sf001):
-    rows = tables.listing_rows(spark, sf001).select("file_name", "line_no").distinct()
-    order = [F.col("line_no").asc()]
-    small = _rows(with_group_position(rows, ["file_name"], order, start=1, small_rows=10**9))
-    spread = _rows(with_group_position(rows.repartition(5), ["file_name"], order, start=1, small_rows=0))
-    assert small == spread
+def test_group_positions_keep_null_groups(spark):
+    rows = spark.createDataFrame(ROWS, "g string, n int").repartition(5)
+    got = {(r.g, r.n): r.position for r in with_group_position(rows, ["g"], [F.col("n").asc()], start=1).collect()}
+    want = {(g, n): i for g, some in groupby(ROWS, key=lambda r: r[0]) for i, (_, n) in enumerate(sorted(some, key=lambda r: r[1]), 1)}
+    assert got == want
