@@ -36,6 +36,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapak.llm.memory import release
+
 #: How the vocabulary's texts are split; merges stay within a match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -159,6 +161,8 @@ def _encode_words(ranks: bytes):
                 contents[row] = _squeeze(np.concatenate(ids))
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(sizes, pa.binary()), pa.array(contents, pa.binary())],
                                              schema=_ROW)
+        known.clear()
+        release()
 
     return encode
 
@@ -190,6 +194,8 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(doc_ids[first:last], pa.int64()),
             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))], ["doc_id", "ids"])
         first = last
+    del rows, parts, docs, codes, flat, size, start
+    release()
 
 
 def encode_documents(documents: DataFrame, ranks: bytes, buckets: int | None = None,
@@ -214,6 +220,8 @@ def encode_documents(documents: DataFrame, ranks: bytes, buckets: int | None = N
                     block, n = _Block(), n + 1
         if block.doc_ids:
             yield block.rows(f"{partition}-{n}", buckets)
+        del block
+        release()
 
     words = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(explode, _SCHEMA)
     met = words.repartition(F.coalesce(F.col("bucket"), F.hash("block")))
@@ -236,6 +244,7 @@ def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
                 for ids in some.column("ids"):
                     joined.append(None if ids.values is None else _joined(table.take(ids.values)))
                 yield pa.RecordBatch.from_arrays([*some.columns, pa.array(joined, pa.binary())], ["doc_id", "ids", "decoded"])
+        release()
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
 

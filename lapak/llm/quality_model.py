@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapak.llm.memory import release
+
 CHUNK, STEP, LOOP = 16, 8, 32
 _PAD = 512
 
@@ -145,6 +147,8 @@ def score_documents(documents: DataFrame, network: Network) -> DataFrame:
     """
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(network.score(texts.tolist()))
+        scores = pd.Series(network.score(texts.tolist()))
+        release()
+        return scores
 
     return documents.select(F.struct(*documents.columns).alias("document"), score("text").alias("score"))

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapak.llm.components import connected_components
+from lapak.llm.memory import release
 from lapak.session import materialize
 
 
@@ -55,6 +56,7 @@ def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
         for batch in batches:
             bits = np.array([fingerprint(text, shingle) for text in batch.column("text").to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+        release()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, bits long")
 
