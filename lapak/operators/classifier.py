@@ -1,7 +1,8 @@
 """A learned condition rater: a text classifier trained on rated catalog rows.
 
-Features are hashed word unigrams and bigrams of the case-folded title
-and description (TF-IDF); the model is a multinomial logistic regression. Training, scoring and evaluation all run as Spark ML
+Features are the words of the case-folded title and description and their
+runs of two and three, hashed; the model is a multinomial logistic regression
+that keeps few of them (L1), as single phrases decide a rating. Training, scoring and evaluation all run as Spark ML
 stages over the DataFrames, so the model is fitted on as many rows as the
 catalog holds without collecting them.
 
@@ -16,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
-    IDF,
     HashingTF,
     NGram,
     RegexTokenizer,
@@ -47,11 +47,11 @@ def _pipeline(num_features: int) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)[^\p{L}\p{N}]+", minTokenLength=1),
         NGram(n=2, inputCol="words", outputCol="bigrams"),
-        SQLTransformer(statement="SELECT *, concat(words, bigrams) AS terms FROM __THIS__"),
-        HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+        NGram(n=3, inputCol="words", outputCol="trigrams"),
+        SQLTransformer(statement="SELECT *, concat(words, bigrams, trigrams) AS terms FROM __THIS__"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=num_features, binary=True),
         StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc"),
-        LogisticRegression(maxIter=25, regParam=0.02, elasticNetParam=0.0, family="multinomial"),
+        LogisticRegression(maxIter=40, regParam=0.01, elasticNetParam=1.0, family="multinomial"),
     ])
 
 
