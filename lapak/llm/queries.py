@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lapak.llm import (byte_bpe, html_text, line_dedup, mixing, neighbours, quality_model, quality_rules, simhash,
                        token_counts, toxicity)
 from lapak.llm.words import broadcast_if_small
-from lapak.session import new_version_dir
+from lapak.session import new_version_dir, publish
 from lapak.sources.tables import read_table
 
 
@@ -139,6 +139,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, and the text decoded from them."""
     ranks = byte_bpe.read_ranks(_tokenizer("byte_bpe_50k.tiktoken"))
-    # After the other stages an executor has less memory to spare than for this one alone.
-    coded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks, block_words=1_600_000), ranks)
+    # After the other stages an executor has less memory to spare than for this one alone: blocks are
+    # smaller, and decoding starts from stored ids, so that its workers don't run beside those that encode.
+    ids = publish(byte_bpe.encode_documents(docs, ranks, block_words=1_600_000), "corpus/token-ids")
+    coded = byte_bpe.decode_documents(ids, ranks)
     return coded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.col("decoded").cast("string").alias("text"))
