@@ -87,7 +87,7 @@ def _resolve(raw: Column, base: UrlBase):
     return out_scheme, out_auth, out_path
 
 
-def _drop_params(path: Column) -> Column:
+def drop_params(path: Column) -> Column:
     """Drop ';params' from the last path segment."""
     return F.regexp_replace(path, r";[^/]*$", "")
 
@@ -95,7 +95,7 @@ def _drop_params(path: Column) -> Column:
 def canonical_id_url(raw, base: UrlBase = MARKET_A_BASE) -> Column:
     raw = F.col(raw) if isinstance(raw, str) else raw
     _, _, path = _resolve(raw, base)
-    seg = F.regexp_extract(_drop_params(path), r"^/marketplace/item/([^/]+)", 1)
+    seg = F.regexp_extract(drop_params(path), r"^/marketplace/item/([^/]+)", 1)
     prefix = f"{base.scheme}://{base.authority}/marketplace/item/"
     return F.when(raw.isNotNull() & (seg != ""), F.concat(F.lit(prefix), seg, F.lit("/")))
 
@@ -103,7 +103,7 @@ def canonical_id_url(raw, base: UrlBase = MARKET_A_BASE) -> Column:
 def canonical_path_url(raw, base: UrlBase = PASAR_B_BASE) -> Column:
     raw = F.col(raw) if isinstance(raw, str) else raw
     scheme, auth, path = _resolve(raw, base)
-    path = _drop_params(path)
+    path = drop_params(path)
     return F.when(
         raw.isNotNull() & path.contains("/item/"), F.concat(scheme, F.lit("://"), auth, path)
     )
@@ -160,7 +160,7 @@ def resolve_columns(df, raw: str, page_url: str | None, prefix: str = "_r_", bas
 def canonical_from_parts(marketplace, scheme, auth, path, a_base: UrlBase = MARKET_A_BASE) -> Column:
     """Canonical link of an already resolved URL, by the marketplace's rule."""
     m = F.col(marketplace) if isinstance(marketplace, str) else marketplace
-    p = _drop_params(F.col(path))
+    p = drop_params(F.col(path))
     seg = F.regexp_extract(p, r"^/marketplace/item/([^/]+)", 1)
     id_url = F.when(seg != "", F.concat(
         F.lit(f"{a_base.scheme}://{a_base.authority}/marketplace/item/"), seg, F.lit("/")))

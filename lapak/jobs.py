@@ -16,11 +16,11 @@ from lapak.functions.phones import phone_type as phone_type_of
 from lapak.functions.times import parse_event_time
 from lapak.functions.urls import with_canonical
 from lapak.operators import catalog as cat
-from lapak.operators import classifier, collection, insights, labels, market, pages, rating, search
+from lapak.operators import classifier, collection, insights, labels, market, pages, profiles, rating, search
 from lapak.plans import analyze as analyze_plan
 from lapak.plans import collect as collect_plan
 from lapak.session import publish
-from lapak.sources import exports
+from lapak.sources import exports, imports
 from lapak.streaming import streams
 from lapak.sources import tables
 from lapak.sources.listings import normalize_listings as _normalize
@@ -196,6 +196,11 @@ def listing_availability(spark: SparkSession, folder: str) -> DataFrame:
     return market.listing_availability(tables.catalog_rows(spark, folder), tables.page_snapshots(spark, folder))
 
 
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listing's asking prices over time, one row per period."""
+    return market.price_history(_normalize(tables.listing_rows(spark, folder), "arrived_at"))
+
+
 # ------------------------------------------------------------------- rating
 
 def _phrases(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,6 +326,19 @@ def detail_frontier(spark: SparkSession, folder: str) -> DataFrame:
     return collection.detail_frontier(discover_links(spark, folder), _source_table(spark, folder))
 
 
+def collect_by_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest listings of the marketplaces in the profile table; pages without one are stored with the reason."""
+    snapshots, settings = (tables.read_table(spark, folder, name) for name in ("profile_snapshots", "marketplace_profiles"))
+    found = profiles.profile_pages(snapshots, settings)
+    publish(found.where("error is not null"), "rejected_profile_pages")
+    return publish(profiles.collect_by_profile(found, snapshots, settings), "profile_listings")
+
+
+def import_source_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw delimited files as listing rows, stored for later runs; a rejected file is a row with its missing columns."""
+    return publish(imports.import_files(tables.read_table(spark, folder, "source_files")), "imported_listings")
+
+
 # -------------------------------------------------------------------- pages
 
 def extract_listings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Asking prices per model and condition, and which listings are still online."""
+"""Asking prices per model and over time, and which listings are still online."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapak.functions.text import WS_CLASS, clean
+from lapak.functions.times import parse_event_time, utc_day
 from lapak.functions.urls import with_canonical
 from lapak.operators import catalog as cat
 from lapak.operators import labels as lab
@@ -53,3 +54,46 @@ def listing_availability(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
     state = F.when(F.col("last").isNull(), "unchecked").when(F.col("last.http_status") == 200, "online").otherwise("gone")
     return listed.join(checks, ["marketplace", "link"], "left").select(
         "marketplace", "link", state.alias("state"), F.col("last.fetched_at").alias("checked_at"), "last_online")
+
+
+def price_history(normalized: DataFrame) -> DataFrame:
+    """One row per period in which a listing was seen at the same amount.
+
+    ``normalized`` has normalized source rows with ``arrived_at``, which
+    stands in for a missing collection time. Rows without an amount neither
+    start nor end a period. Output: link, period_no, amount, valid_from,
+    valid_to (start of the next period), sightings and change.
+
+    Rows are compared with the one before within a link's day. Days are then
+    chained by one row each, so a listing with very many sightings is spread
+    over as many tasks as it has days.
+    """
+    seen = normalized.select(
+        "link", F.coalesce(parse_event_time(F.col("timestamp")), F.col("arrived_at")).alias("at"), "file_name", "line_no",
+        price_amount(F.col("price")).alias("amount")).where("amount is not null").withColumn("day", utc_day("at"))
+    in_day = Window.partitionBy("link", "day").orderBy("at", "file_name", "line_no")
+    steps = seen.withColumn("step", (F.col("amount") != F.lag("amount").over(in_day)).cast("int")).withColumn(
+        "steps", F.coalesce(F.sum("step").over(in_day.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
+    # A day's runs of equal amounts; the same run may go on the next day.
+    runs = steps.groupBy("link", "day", "steps").agg(
+        F.first("amount").alias("amount"), F.min("at").alias("valid_from"), F.count(F.lit(1)).alias("sightings"))
+    by_day = Window.partitionBy("link").orderBy("day")
+    days = runs.groupBy("link", "day").agg(
+        F.min_by("amount", "steps").alias("opening"), F.max_by("amount", "steps").alias("closing"),
+        F.max("steps").alias("more")).withColumn(
+        "opens", F.coalesce((F.col("opening") != F.lag("closing").over(by_day)).cast("int"), F.lit(1))).withColumn(
+        "upto", F.sum(F.col("opens") + F.col("more")).over(by_day))
+    periods = runs.join(days.select("link", "day", (F.col("upto") - F.col("more")).alias("first_no")), ["link", "day"]).groupBy(
+        "link", (F.col("first_no") + F.col("steps")).alias("no")).agg(
+        F.first("amount").alias("amount"), F.min("valid_from").alias("valid_from"), F.sum("sightings").alias("sightings"))
+    # Each period tells its neighbours when it starts and what its amount is.
+    offers = F.array(*(
+        F.struct((F.col("no") + step).alias("period_no"), F.lit(step).alias("step"), "amount", "valid_from", "sightings")
+        for step in (-1, 0, 1)))
+
+    def of(column: str, step: int) -> Column:
+        return F.max(F.when(F.col("step") == step, F.col(column)))
+
+    return periods.select("link", F.inline(offers)).groupBy("link", "period_no").agg(
+        of("amount", 0).alias("amount"), of("valid_from", 0).alias("valid_from"), of("valid_from", -1).alias("valid_to"),
+        of("sightings", 0).alias("sightings"), (of("amount", 0) - of("amount", 1)).alias("change")).where("amount is not null")

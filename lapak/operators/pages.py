@@ -16,6 +16,7 @@ giving a line feed, then stripped.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -31,6 +32,7 @@ from lapak.functions.urls import canonical_from_parts, resolve_columns, with_can
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset(("script", "style"))
+UNFINISHED_TAG = re.compile(r"<(?:[a-zA-Z/!?]|$)")
 # Start tags that end an open paragraph (HTML's implied </p>).
 CLOSES_P = frozenset(
     "address article aside blockquote details dialog div dl fieldset figcaption figure footer form "
@@ -199,26 +201,21 @@ class _Collector(HTMLParser):
             cap[3].append(data)
 
     def finish(self) -> list[tuple]:
+        # What the parser still holds back is text, or a tag that the page's end cut off.
+        if UNFINISHED_TAG.match(self.rawdata):
+            self.rawdata = ""
         self.close()
         self._close_to(0)
         return self.out
 
 
-def drop_unfinished_tag(html: str) -> str:
-    """Cut a trailing tag that was never closed ('<div cla' at the end)."""
-    lt = html.rfind("<")
-    if lt > html.rfind(">"):
-        return html[:lt]
-    return html
-
-
 def parse_page(html: str, rules: tuple[Rule, ...]) -> list[tuple]:
     """Candidate rows (role, priority, position, text, href) of one page."""
     if not html or not rules:
         return []
     collector = _Collector(rules)
     try:
-        collector.feed(drop_unfinished_tag(html))
+        collector.feed(html)
         return collector.finish()
     except Exception:
         # A page the reader cannot finish keeps the candidates found so far.

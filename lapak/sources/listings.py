@@ -86,11 +86,12 @@ def scan_sources(rows: DataFrame) -> DataFrame:
 
 
 
-def normalize_listings(rows: DataFrame) -> DataFrame:
+def normalize_listings(rows: DataFrame, *keep: str) -> DataFrame:
     """Each row with its marketplace's canonical link; rows without one dropped.
 
     Cells stay unstripped (null as ''); market_a never shows a price, so its
-    price is 'NaN' even when a file holds one.
+    price is 'NaN' even when a file holds one. ``keep`` names further columns
+    to carry along.
     """
     market = marketplace_of("file_name")
     staged = with_canonical(rows.withColumn("_market", market), "link", "_market", out="_canonical")
@@ -102,6 +103,7 @@ def normalize_listings(rows: DataFrame) -> DataFrame:
         F.when(F.col("_market") == "market_a", F.lit("NaN")).otherwise(F.coalesce("price", F.lit(""))).alias("price"),
         F.coalesce("description", F.lit("")).alias("description"),
         F.coalesce("timestamp", F.lit("")).alias("timestamp"),
+        *keep,
     )
     return out.where(F.col("link").isNotNull())
 

@@ -109,3 +109,11 @@ def test_parse_page_drops_unfinished_tag_and_skips_scripts():
     rules = pages.MARKET_A.detail_rules
     found = pages.parse_page('<span class="qz1 k7dr2 v0a9 lmw44">T</span><script><span>x</span></script><sp', rules)
     assert [(r[0], r[3]) for r in found] == [("title", "T")]
+
+
+def test_only_cut_off_tags_are_dropped():
+    rules = pages.PASAR_B.detail_rules
+    read = lambda html: [(r[0], r[3]) for r in pages.parse_page(html, rules)]
+    assert read('<p data-qa="adPrice">9<b title="a > b') == [("price", "9")]
+    assert read('<p data-qa="adPrice">battery < 80 percent') == [("price", "battery < 80 percent")]
+    assert read('<p data-qa="adPrice">A &amp; B</') == [("price", "A & B")]
