@@ -1,17 +1,20 @@
 """Repeated passages removed line by line, found by winnowing over line hashes.
 
-A window is a line with as many of the next ones as it takes to hold
-``min_words`` words. The smallest line hash of each window is its
-fingerprint. A passage of that many words that occurs twice has a window in
-common, and so a fingerprint: none is missed, and only windows whose
-fingerprint occurs at two places are compared in full. Windows that match an
-earlier place are joined with their neighbours to the longest repeated run,
-which is deleted; the first place keeps its lines.
+A window is a line with as many of the next ones, or of the ones before it,
+as it takes to hold ``min_words`` words. The smallest line hash of each
+window is its fingerprint. A passage of that many words that occurs twice has
+its windows in common, and so their fingerprints: none is missed, and only
+windows whose fingerprint occurs at two places are compared in full. The
+windows that look ahead reach from a passage's first line towards its end,
+and those that look back from its last line towards its start, so together
+they cover all of it. Windows that match an earlier place are joined with
+their neighbours to the longest repeated run, which is deleted; the first
+place keeps its lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapak.llm.words import BLANKS, word_count
@@ -21,7 +24,7 @@ _DOC = ["doc", "content"]
 
 
 def _windows(documents: DataFrame, min_words: int) -> DataFrame:
-    """One row per window: place, last line, fingerprint, the place of the fingerprint, and a hash of all lines."""
+    """One row per window: first and last line, the line before it, fingerprint, its place, and a hash of all lines."""
     lines = (
         documents.select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("content"),
                          F.posexplode(F.split("text", "\n", -1)).alias("line", "words"))
@@ -33,14 +36,23 @@ def _windows(documents: DataFrame, min_words: int) -> DataFrame:
     )
     in_order = Window.partitionBy(*_DOC).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
     ahead = Window.partitionBy(*_DOC).orderBy("start").rangeBetween(0, min_words - 1)
+    back = Window.partitionBy(*_DOC).orderBy("end").rangeBetween(1 - min_words, 0)
+
+    def window(over: WindowSpec) -> Column:
+        least = F.min(F.struct("hash", "line")).over(over)
+        return F.struct(F.min("line").over(over).alias("line"), F.max("line").over(over).alias("last"),
+                        F.min("before").over(over).alias("before"), least["hash"].alias("fingerprint"),
+                        least["line"].alias("at"), F.xxhash64(F.collect_list("hash").over(over)).alias("all_lines"))
+
     return (
         lines.withColumn("start", F.coalesce(F.sum("n").over(in_order), F.lit(0)))
-        .select(*_DOC, "line", F.max("line").over(ahead).alias("last"), F.sum("n").over(ahead).alias("held"),
-                F.min(F.struct("hash", "line")).over(ahead).alias("least"),
-                F.xxhash64(F.collect_list("hash").over(ahead)).alias("all_lines"))
-        .where(F.col("held") >= min_words)
-        .select(*_DOC, "line", "last", F.col("least.hash").alias("fingerprint"),
-                F.col("least.line").alias("at"), "all_lines")
+        .withColumn("before", F.coalesce(F.max("line").over(in_order), F.lit(-1)))
+        .withColumn("end", F.col("start") + F.col("n"))
+        .select(*_DOC, F.array_compact(F.array(
+            F.when(F.sum("n").over(ahead) >= min_words, window(ahead)),
+            # One that is long enough without its last line; any other is also a window that looks ahead.
+            F.when(F.sum("n").over(back) - F.col("n") >= min_words, window(back)))).alias("windows"))
+        .select(*_DOC, F.inline("windows"))
     )
 
 
@@ -57,12 +69,12 @@ def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
     place = F.struct(*_DOC, "line")
     first = candidates.groupBy("fingerprint", "all_lines").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     later = candidates.join(first.where("n > 1"), ["fingerprint", "all_lines"]).where(
-        ~place.eqNullSafe(F.col("first"))).select(*_DOC, "line", "last")
-    # Windows that touch or overlap make one run.
+        ~place.eqNullSafe(F.col("first"))).select(*_DOC, "line", "last", "before")
+    # Windows that overlap, or touch but for blank lines, make one run.
     in_order = Window.partitionBy(*_DOC).orderBy("line", "last")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        later.withColumn("opens", F.coalesce((F.col("line") > F.max("last").over(before) + 1).cast("int"), F.lit(1)))
+        later.withColumn("opens", F.coalesce((F.col("before") > F.max("last").over(before)).cast("int"), F.lit(1)))
         .withColumn("run", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*_DOC, "run").agg(F.min("line").alias("first"), F.max("last").alias("last"))
         .select(*_DOC, "first", "last")
@@ -70,7 +82,7 @@ def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def drop_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFrame:
-    """Delete every run of lines of ``min_words`` words or more that an earlier place holds too.
+    """Delete every run of lines of ``min_words`` words or more that an earlier place holds too, to its end.
 
     Reads ``doc_id`` and ``text``. Returns one row per row of ``documents``:
     ``document`` (a struct of all its columns, so that no name can clash),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lapak.llm import (byte_bpe, html_text, line_dedup, mixing, neighbours, quality_model, quality_rules, simhash,
                        token_counts, toxicity)
-from lapak.llm.words import broadcast_if_small
+from lapak.llm.words import BLANKS, broadcast_if_small
 from lapak.session import new_version_dir, publish
 from lapak.sources.tables import read_table
 
@@ -121,7 +121,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     cleaned = line_dedup.drop_repeated_lines(docs)
     columns = [F.col(f"document.`{name}`").alias(name) for name in docs.columns if name not in ("text", "n_chars")]
     chars = [F.char_length("text").cast("long").alias("n_chars")] if "n_chars" in docs.columns else []
-    return cleaned.where("removed_lines = 0 or trim(text) <> ''").select(*columns, "text", *chars).select(*docs.columns)
+    return cleaned.where((F.col("removed_lines") == 0) | (F.trim(F.col("text"), F.lit(BLANKS)) != "")).select(*columns, "text", *chars).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

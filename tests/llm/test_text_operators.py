@@ -194,19 +194,20 @@ def test_recall_of_hashed_search(spark):
 # ------------------------------------------------------------------ line dedup
 
 def without_repeats(texts: list[str | None], least: int) -> list[str | None]:
+    """Every run of lines, of any length from ``least`` words, is looked up among all runs of earlier places."""
     seen, out = set(), []
     for text in texts:
-        lines, gone = (text or "").split("\n"), set()
+        lines, again = (text or "").split("\n"), set()
         filled = [i for i, line in enumerate(lines) if WORD.search(line)]
         for a in range(len(filled)):
-            b, n = a, 0
-            while b < len(filled) and n < least:
-                n, b = n + len(WORD.findall(lines[filled[b]])), b + 1
-            if n < least:
-                break
-            window = tuple(lines[i].strip(" \t\n\x0b\x0c\r") for i in filled[a:b])
-            gone |= set(range(filled[a], filled[b - 1] + 1)) if window in seen else set()
-            seen.add(window)
+            run, n = (), 0
+            for b in range(a, len(filled)):
+                run, n = (*run, lines[filled[b]].strip(" \t\n\x0b\x0c\r")), n + len(WORD.findall(lines[filled[b]]))
+                if n >= least:
+                    again |= set(range(a, b + 1)) if run in seen else set()
+                    seen.add(run)
+        # Blank lines between two deleted lines go with them.
+        gone = {i for k in again for i in range(filled[k], filled[k + 1] if k + 1 in again else filled[k] + 1)}
         out.append(None if text is None else "\n".join(line for i, line in enumerate(lines) if i not in gone))
     return out
 
@@ -219,6 +220,15 @@ def test_repeated_passages_match_brute_force(spark):
     assert [found[i] for i in range(len(texts))] == without_repeats(texts, 6)
 
 
+def test_copies_leave_no_scrap(spark):
+    """Short lines at both ends of a copy go with it, and blank lines between long ones."""
+    text = "\n".join(" ".join(f"{name}{i}" for i in range(n)) for name, n in [("a", 10), ("b", 22), ("c", 93), ("d", 2)])
+    long = "\n\n".join(" ".join(f"{name}{i}" for i in range(60)) for name in "ef")
+    found = by_id(line_dedup.drop_repeated_lines(documents(spark, [text, text, long, f"first\n{long}\nlast"])).select(
+        "document.doc_id", "text"), "text")
+    assert found == {0: text, 1: "", 2: long, 3: "first\nlast"}
+
+
 def test_line_dedup_keeps_rows_and_columns(spark):
     rows = documents(spark, ODD)
     cleaned = line_dedup.drop_repeated_lines(rows.unionByName(rows))
