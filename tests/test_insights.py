@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
 from lapak import jobs
 from lapak.operators.insights import near_duplicate_listings
 from tests import rules as ref
@@ -23,10 +27,40 @@ def test_near_duplicates_cluster_reposts_but_not_exact_copies_alone(spark):
         ("l6", "pasar_b", other),
     ]
     df = spark.createDataFrame(rows, "link string, marketplace string, description string")
-    got = {(r["link"], r["cluster_id"], r["cluster_size"]) for r in near_duplicate_listings(df).collect()}
+    got = {(r["link"], r["cluster_id"], r["cluster_size"]) for r in near_duplicate_listings(df, 3, 0.6).collect()}
     assert got == {("l1", "l1", 3), ("l2", "l1", 3), ("l3", "l1", 3)}
 
 
+@pytest.mark.parametrize("block_size", [1000, 4])
+def test_near_duplicates_match_brute_force(spark, block_size):
+    """All pairs of made-up descriptions are compared; chains and exact copies belong to their cluster."""
+    rng = random.Random(3)
+    texts = []
+    for _ in range(6):
+        base = [f"w{rng.randrange(500)}" for _ in range(60)]
+        for _ in range(12):
+            words = list(base)
+            for _ in range(rng.randrange(4)):
+                words[rng.randrange(60)] = f"x{rng.randrange(500)}"
+            texts.append(" ".join(words))
+    texts += ["a b c", "a b c d", "a b c"]
+    rng.shuffle(texts)
+    runs = [{tuple(t.split()[i:i + 5]) for i in range(max(1, len(t.split()) - 4))} for t in texts]
+    alike = [[len(a & b) / len(a | b) for b in runs] for a in runs]
+    cluster = list(range(len(texts)))
+    for _ in texts:
+        cluster = [min(cluster[j] for j, s in enumerate(row) if s >= 0.8) for row in alike]
+    want = {}
+    for i, c in enumerate(cluster):
+        members = [j for j, other in enumerate(cluster) if other == c]
+        if len({texts[j] for j in members}) > 1:
+            want[f"l{i:03}"] = (f"l{c:03}", len(members), alike[i][c])
+    df = spark.createDataFrame([(f"l{i:03}", "market_a", t) for i, t in enumerate(texts)],
+                               "link string, marketplace string, description string")
+    got = near_duplicate_listings(df, block_size=block_size).collect()
+    assert len(got) == len(want) and {r["link"]: (r["cluster_id"], r["cluster_size"], r["similarity"]) for r in got} == want
+
+
 def test_learned_ratings_cover_every_held_out_row(spark, sf001):
     got = jobs.learn_condition_ratings(spark, sf001).toPandas()
     catalog = ref.table(sf001, "catalog_rows")
