@@ -4,7 +4,7 @@ Tokens are the beginnings of words, short and long, so that a stem counts in
 all its forms. Each token gets its log-odds of standing in a toxic rather
 than a clean document, smoothed by a Dirichlet prior with the corpus's own
 frequencies; words without a significant token get a small negative score.
-One pass over a text then finds the segments with the highest sums. How high
+One pass over a text then finds all segments with the highest sums around them. How high
 a clean text's best segment gets by chance follows an extreme-value
 distribution that depends on the text's length; its parameters are fitted on
 clean training documents, and turn a segment's sum into the number of
@@ -38,31 +38,32 @@ def words(text: str | None) -> list[bytes]:
 
 
 def segments(scores: dict[int, float], drift: float) -> list[tuple[float, int, int]]:
-    """The maximum-scoring segments (sum, first, last) of a sequence, in time linear in the scored places.
+    """All maximal scoring segments (sum, first, last) of a sequence, in time linear in the scored places.
 
     ``scores`` holds the positive places in order; every other place scores
-    ``drift``, which is negative. The running sum starts at a positive place
-    and ends where it falls to zero; each such stretch gives the segment up
-    to its highest point.
+    ``drift``, which is negative. The result holds the highest segment, the
+    highest ones of what lies left and right of it, and so on, in order of
+    place. Each candidate keeps the
+    running sums before and after it. A new one is joined with the nearest
+    candidate that began at a lower sum, unless that one ended as high.
     """
-    found: list[tuple[float, int, int]] = []
-    total = best = 0.0
-    first = last = None
+    # Per candidate: sum before, sum after, first and last place, and the nearest earlier one that began lower.
+    found: list[tuple[float, float, int, int, int]] = []
+    total, previous = 0.0, -1
     for at, score in scores.items():
-        if first is not None:
-            total += drift * (at - previous - 1)
-            if total <= 0:
-                found.append((best, first, last))
-                first = None
-        if first is None:
-            first, total, best = at, 0.0, 0.0
-        total += score
-        if total >= best:
-            best, last = total, at
-        previous = at
-    if first is not None:
-        found.append((best, first, last))
-    return found
+        low = total + drift * (at - previous - 1)
+        total, previous, first = low + score, at, at
+        lower = len(found) - 1
+        while True:
+            while lower >= 0 and found[lower][0] >= low:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][1] >= total:
+                break
+            low, _, first, _, before = found[lower]
+            del found[lower:]
+            lower = before
+        found.append((low, total, first, at, lower))
+    return [(high - low, first, last) for low, high, first, last, _ in found]
 
 
 @dataclass

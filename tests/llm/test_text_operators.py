@@ -292,8 +292,14 @@ def test_toxic_passages_are_found_and_scored(spark):
     assert toxicity.train(data.where("doc_id < 0")).scores == {}
 
 
+def maximal_segments(row: list[float], start: int, end: int) -> list[tuple[float, int, int]]:
+    """The best segment of a stretch, and those of what lies before and after it."""
+    best, a, b = max(((sum(row[a:b]), a, b) for a in range(start, end) for b in range(a + 1, end + 1)), default=(0, 0, 0))
+    return [] if best <= 0 else [*maximal_segments(row, start, a), (best, a, b - 1), *maximal_segments(row, b, end)]
+
+
 def test_segments_match_brute_force():
-    """The best segment's sum equals the best sum over all pairs of ends."""
+    """All segments are found, and the best one's sum equals the best sum over all pairs of ends."""
     rng = np.random.default_rng(8)
     for _ in range(300):
         scores = {int(i): float(rng.uniform(0.5, 5)) for i in np.flatnonzero(rng.random(60) < 0.15)}
@@ -302,6 +308,13 @@ def test_segments_match_brute_force():
         found = toxicity.segments(scores, -0.4)
         assert not scores and not found or max(s for s, _, _ in found) == pytest.approx(best)
         assert all(sum(row[a:b + 1]) == pytest.approx(s) for s, a, b in found)
+        assert [x[1:] for x in found] == [x[1:] for x in maximal_segments(row, 0, 60)]
+
+
+def test_a_weaker_passage_far_behind_a_strong_one_is_listed():
+    model = toxicity.ToxicityModel({b"grubface": 5.0})
+    tokens = [b"grubface"] * 6 + [b"mill"] * 600 + [b"grubface"] * 2
+    assert [(round(s, 6), a, b) for s, a, b in model.passages(tokens)] == [(30, 0, 5), (10, 606, 607)]
 
 
 def test_quality_network_separates_held_out_texts(spark):
