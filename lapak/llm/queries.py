@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapak.llm import (byte_bpe, html_text, line_dedup, mixing, neighbours, quality_model, quality_rules, simhash,
-                       token_counts, toxicity)
+from lapak.llm import (byte_bpe, collocations, exact_dedup, html_text, line_dedup, mixing, neighbours, quality_model,
+                       quality_rules, simhash, token_counts, toxicity)
 from lapak.llm.words import BLANKS, broadcast_if_small
 from lapak.session import new_version_dir, publish
 from lapak.sources.tables import read_table
@@ -108,6 +108,16 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
         "document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of those with an equal text."""
+    return exact_dedup.duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return collocations.mine_collocations(read_table(spark, folder, "documents"))
+
+
 # ---------------------------------------------------------------- pipeline stages
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str, threshold: float = 0.3) -> DataFrame:
