@@ -399,7 +399,30 @@ def analyze_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """One incremental analysis run; the published catalog."""
     run = analyze_plan.analyze_catalog(tables.catalog_rows(spark, folder), _cleaned(spark, folder),
                                        tables.phone_labels(spark, folder), _phrases(spark, folder))
-    return run.catalog
+    return run.catalog.drop("run")
+
+
+def analyze_with_rater(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog after as many runs as it takes until a rater that sometimes fails has nothing left to add.
+
+    The rater's answers are the stored replies, one after the other.
+    """
+    return analyze_plan.analyze_with_rater(
+        tables.catalog_rows(spark, folder), _cleaned(spark, folder), tables.phone_labels(spark, folder),
+        rating.replaying(tables.rating_exchanges(spark, folder)))
+
+
+def analyze_imported_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog after a run over the source files, and one more once raw files were imported.
+
+    The second run starts from what the first one published. Files that can't
+    be imported are stored in ``rejected_files``.
+    """
+    analyze_catalog(spark, folder)
+    imported = import_source_files(spark, folder)
+    publish(imports.rejected_files(imported), "rejected_files")
+    cleaned = _cleaned(spark, folder).unionByName(imports.imported_sources(imported))
+    return analyze_plan.continue_analysis(spark, cleaned, _phrases(spark, folder)).catalog
 
 
 def collect_marketplace(spark: SparkSession, folder: str, marketplace: str = "pasar_b") -> DataFrame:
@@ -414,7 +437,7 @@ def collect_and_analyze(spark: SparkSession, folder: str) -> DataFrame:
     run = collect_plan.collect_and_analyze(
         tables.page_snapshots(spark, folder), tables.link_files(spark, folder), tables.listing_rows(spark, folder),
         tables.catalog_rows(spark, folder), tables.phone_labels(spark, folder), _phrases(spark, folder))
-    return run.catalog
+    return run.catalog.drop("run")
 
 
 def settle_prices(spark: SparkSession, folder: str) -> DataFrame:

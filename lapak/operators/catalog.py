@@ -132,35 +132,34 @@ def order_check(catalog: DataFrame) -> DataFrame:
     return n.select((F.col("rows_out_of_place") == 0).alias("already_sorted"), "rows_out_of_place")
 
 
-def combined_catalog(stored: DataFrame, new_rows: DataFrame, new_order: str = "source") -> DataFrame:
-    """Stored rows then new rows, each with its tie-breaking order key.
-
-    ``stored`` has ``seq`` and the nine catalog columns; ``new_rows`` has
-    ``source``, ``line_no`` and the catalog columns. Stored rows win time
-    ties; new rows keep their scan order among themselves: ``new_order``
-    (the file name by default), then line.
+def catalog_order(stored: DataFrame, new_rows: DataFrame, new_order: str = "source") -> tuple[DataFrame, DataFrame]:
+    """Positions in a stable time order over stored rows, then new ones.
+
+    ``stored`` has seq and timestamp; ``new_rows`` has ``new_order`` (the file
+    name by default), line_no and timestamp. Stored rows win time ties; new
+    rows keep their scan order among themselves. Returns (seq, position) and
+    (``new_order``, line_no, position): only these keys are sorted, and full
+    rows meet their position by an ordinary join.
     """
-    s = stored.select(
-        F.lit("stored").alias("origin"), F.lit(0).alias("_o"), F.col("seq").cast("bigint").alias("seq"),
-        F.lit(None).cast("string").alias("_src"), F.lit(None).cast("bigint").alias("line_no"),
-        *CATALOG_COLUMNS,
-    )
-    n = new_rows.select(
-        F.lit("new").alias("origin"), F.lit(1).alias("_o"), F.lit(None).cast("bigint").alias("seq"),
-        F.col(new_order).alias("_src"), F.col("line_no").cast("bigint").alias("line_no"),
-        *CATALOG_COLUMNS,
-    )
-    return s.unionByName(n)
-
-
-def order_catalog(combined: DataFrame) -> DataFrame:
-    """Positions in the stable time order over stored-then-new rows."""
-    timed = with_event_time(combined)
-    order = [
-        F.col("event_time").asc_nulls_last(), F.col("_o").asc(), F.col("seq").asc_nulls_last(),
-        F.col("_src").asc_nulls_last(), F.col("line_no").asc_nulls_last(),
-    ]
-    return with_position(timed, order)
+    none = F.lit(None)
+    keys = with_event_time(stored.select(
+        F.lit(0).alias("o"), F.col("seq").cast("bigint").alias("seq"), none.cast("string").alias("src"),
+        none.cast("bigint").alias("line_no"), "timestamp",
+    ).unionByName(new_rows.select(
+        F.lit(1).alias("o"), none.cast("bigint").alias("seq"), F.col(new_order).alias("src"),
+        F.col("line_no").cast("bigint").alias("line_no"), "timestamp",
+    ))).drop("timestamp")
+    ranked = with_position(keys, [
+        F.col("event_time").asc_nulls_last(), F.col("o").asc(), F.col("seq").asc_nulls_last(),
+        F.col("src").asc_nulls_last(), F.col("line_no").asc_nulls_last()])
+    return (ranked.where("o = 0").select("seq", "position"),
+            ranked.where("o = 1").select(F.col("src").alias(new_order), "line_no", "position"))
+
+
+def at_positions(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """``rows`` with what ``positions`` holds for their keys, without sorting the rows."""
+    keys = [c for c in positions.columns if c in ("seq", "line_no") or c != "position" and c in rows.columns]
+    return rows.join(positions.hint("shuffle_hash"), keys)
 
 
 def append_catalog(catalog: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -168,10 +167,12 @@ def append_catalog(catalog: DataFrame, cleaned: DataFrame) -> DataFrame:
     stored = conform_catalog(catalog)
     fresh = new_listings(cleaned, catalog).select(
         "source", "line_no", "link", "title", "price", "description", "timestamp",
-        F.lit("").alias("phone_type"), F.lit("").alias("condition_rating"), F.lit("").alias("condition_reason"),
-    )
-    ordered = order_catalog(combined_catalog(stored, fresh))
-    return ordered.drop("_o", "_src")
+        *[F.lit("").alias(c) for c in ("phone_type", "condition_rating", "condition_reason")])
+    of_stored, of_new = catalog_order(stored, fresh)
+    return at_positions(stored, of_stored).select(
+        "position", F.lit("stored").alias("origin"), "seq", F.lit(None).cast("bigint").alias("line_no"), *CATALOG_COLUMNS,
+    ).unionByName(at_positions(fresh, of_new).select(
+        "position", F.lit("new").alias("origin"), F.lit(None).cast("bigint").alias("seq"), "line_no", *CATALOG_COLUMNS))
 
 
 # Reference SQL (DuckDB) for the jobs above, over the tables as views.

@@ -106,22 +106,13 @@ def upsert_listings(stored: DataFrame, incoming: DataFrame | None = None) -> Dat
     the first occurrence within the marketplace.
     """
     allrows = stored if incoming is None else stored.unionByName(incoming.select(*stored.columns))
-    per_link = allrows.groupBy("marketplace", "link").agg(
-        F.min("_order").alias("_first"),
-        F.max(F.struct("_order", *VALUE_COLUMNS)).alias("_last"),
-    )
-    flat = per_link.select("marketplace", "link", "_first", *[F.col(f"_last.{c}").alias(c) for c in VALUE_COLUMNS])
-    ranked = with_group_position(flat, ["marketplace"], [F.col("_first").asc(), F.col("link").asc()],
-                                 name="position", start=1)
-    return ranked.select("marketplace", "position", "link", *VALUE_COLUMNS)
-
-
-def needs_retry():
-    """True for stored rows whose details must be fetched again (by marketplace rule)."""
-    d = clean("description")
-    market_a = (F.col("marketplace") == "market_a") & (blank("title") | blank("description"))
-    pasar_b = (F.col("marketplace") == "pasar_b") & ((d == "") | d.endswith("...") | d.endswith("…"))
-    return market_a | pasar_b
+    # Only keys are numbered. Both groupings are by link, so the values stay where the second one put them.
+    firsts = allrows.groupBy("marketplace", "link").agg(F.min("_order").alias("_first"))
+    ranked = with_group_position(firsts, ["marketplace"], [F.col("_first").asc(), F.col("link").asc()],
+                                 name="position", start=1).select("marketplace", "link", "position")
+    lasts = allrows.groupBy("marketplace", "link").agg(F.max(F.struct("_order", *VALUE_COLUMNS)).alias("_last"))
+    return lasts.join(ranked, ["marketplace", "link"]).select(
+        "marketplace", "position", "link", *[F.col(f"_last.{c}").alias(c) for c in VALUE_COLUMNS])
 
 
 def incomplete_details(source_table: DataFrame) -> DataFrame:

@@ -14,11 +14,12 @@ to a shuffle join beyond that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapak.functions.phones import UNKNOWN, phone_type
 from lapak.functions.text import blank, clean, label_key
+from lapak.operators.joins import join_uneven
 from lapak.operators.ordering import with_position
 
 
@@ -100,23 +101,27 @@ def catalog_candidates(proposals: DataFrame) -> DataFrame:
     return _candidate(proposals, 1, F.col("seq"), F.lit(""), F.lit(0), F.col("proposed"))
 
 
-def new_row_candidates(new_rows: DataFrame) -> DataFrame:
-    return _candidate(new_rows, 2, F.lit(0), F.col("source"), F.col("line_no"), phone_type(F.col("title")))
+def new_row_candidates(new_rows: DataFrame, proposed: Column | None = None) -> DataFrame:
+    """Labels of new listings in scan order: ``proposed``, or else the phone type in the title."""
+    label = phone_type(F.col("title")) if proposed is None else proposed
+    return _candidate(new_rows, 2, F.lit(0), F.col("source"), F.col("line_no"), label)
 
 
 def resolve(df: DataFrame, proposed_col: str, registry: DataFrame, out: str = "phone_type") -> DataFrame:
     """Replace ``proposed_col`` by the registered spelling of its key.
 
-    Keys are computed once per distinct proposed spelling; rows then meet
-    the (spelling -> registered label) table through an equi-join.
+    Keys are computed once per distinct proposed spelling. Popular phone
+    models hold a large share of the rows, so rows meet the table of
+    spellings through ``join_uneven``.
     """
     lab = clean(proposed_col)
     lab = F.when(lab == "", F.lit(UNKNOWN)).otherwise(lab)
     rows = df.withColumn("_spelling", lab)
-    spellings = rows.select("_spelling").distinct().withColumn("_key", label_key("_spelling"))
+    spellings = rows.groupBy("_spelling").agg(F.count(F.lit(1)).alias("_n")).withColumn("_key", label_key("_spelling"))
     reg = registry.select(F.col("label_key").alias("_key"), F.col("label").alias("_label"))
-    spelled = spellings.join(reg, "_key", "left").select("_spelling", "_label")
-    return rows.join(spelled, "_spelling", "left").withColumn(out, F.col("_label")).drop("_spelling", "_label")
+    spelled = spellings.join(reg, "_key", "left").select("_spelling", "_n", "_label")
+    spread = ["seq"] if "seq" in df.columns else ["link"]
+    return join_uneven(rows, spelled, "_spelling", "_n", spread).withColumn(out, F.col("_label")).drop("_spelling", "_label")
 
 
 def backfill_phone_types(catalog: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:

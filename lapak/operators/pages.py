@@ -1,14 +1,14 @@
 """Listing extraction from stored web pages.
 
 Pages are parsed once, on the executors, by a lenient HTML reader
-(``mapInPandas``): implied end tags, a trailing unfinished tag dropped,
+(``mapInArrow``): implied end tags, a trailing unfinished tag dropped,
 ``script`` and ``style`` content kept out of the markup, character
-references decoded. The parser does not decide anything; it emits one
-candidate row per element that a marketplace profile's selectors match:
-``(snapshot_id, role, priority, position, text, href)``. Choosing the title,
-price and description among the candidates is DataFrame aggregation
-(``min_by`` / ``max_by`` per page), and link discovery is ordinary column
-work on the anchors' ``href`` values.
+references decoded. The parser does not decide anything: a page stays one row,
+with an array of the elements that its marketplace profile's selectors match,
+in page order: ``(role, priority, position, text, href)``. Array functions
+choose the title, price and description among them, and link discovery is
+ordinary column work on the anchors' ``href`` values. No step joins or groups
+pages.
 
 An element's text is its descendant text in document order, each ``br``
 giving a line feed, then stripped.
@@ -21,10 +21,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from lapak.functions.text import blank
 from lapak.functions.times import stamp_collected_at
@@ -223,128 +222,110 @@ def parse_page(html: str, rules: tuple[Rule, ...]) -> list[tuple]:
         return collector.out
 
 
-CANDIDATE_SCHEMA = StructType([
-    StructField("snapshot_id", LongType()),
-    StructField("role", StringType()),
-    StructField("priority", IntegerType()),
-    StructField("position", LongType()),
-    StructField("text", StringType()),
-    StructField("href", StringType()),
-])
+_ELEMENT = pa.struct([("role", pa.string()), ("priority", pa.int32()), ("position", pa.int64()), ("text", pa.string()),
+                      ("href", pa.string())])
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        ids, roles, prios, poss, texts, hrefs = [], [], [], [], [], []
-        for sid, market, kind, html in zip(pdf["snapshot_id"], pdf["marketplace"], pdf["page_kind"], pdf["html"]):
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = []
+        for market, kind, html in zip(*(batch.column(name).to_pylist() for name in ("marketplace", "page_kind", "html"))):
             profile = PROFILES.get(market, PASAR_B)
-            rules = profile.search_rules if kind == "search" else profile.detail_rules
-            for role, prio, pos, text, href in parse_page(html, rules):
-                ids.append(sid)
-                roles.append(role)
-                prios.append(prio)
-                poss.append(pos)
-                texts.append(text)
-                hrefs.append(href)
-        yield pd.DataFrame({
-            "snapshot_id": pd.Series(ids, dtype="int64"), "role": pd.Series(roles, dtype="object"),
-            "priority": pd.Series(prios, dtype="int32"), "position": pd.Series(poss, dtype="int64"),
-            "text": pd.Series(texts, dtype="object"), "href": pd.Series(hrefs, dtype="object"),
-        })
-
-
-def page_candidates(snapshots: DataFrame) -> DataFrame:
-    """Parse every page with html once; one row per matched element.
-
-    Only the four columns the parser needs are sent to Python.
+            elements = parse_page(html, profile.search_rules if kind == "search" else profile.detail_rules)
+            found.append([dict(zip(_ELEMENT.names, element)) for element in sorted(elements, key=lambda element: element[2])])
+        kept = [name for name in batch.schema.names if name != "html"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(found, pa.list_(_ELEMENT))], [*kept, "found"])
+
+
+def parse_pages(snapshots: DataFrame) -> DataFrame:
+    """Each snapshot as one row without its markup: ``fetched`` tells whether there was a page, ``found`` what it holds.
+
+    A detail page counts as fetched with status 200 only, a search page also
+    without one. Others have nothing in ``found``.
     """
-    pages = snapshots.where(F.col("html").isNotNull()).select("snapshot_id", "marketplace", "page_kind", "html")
-    return pages.mapInPandas(_parse_batches, CANDIDATE_SCHEMA)
+    fetched = F.col("html").isNotNull() & ((F.col("page_kind") == "search") | F.col("http_status").eqNullSafe(200))
+    pages = snapshots.select("snapshot_id", "marketplace", "url", "page_kind", "fetched_at", fetched.alias("fetched"),
+                             F.when(fetched, F.col("html")).alias("html"))
+    return pages.mapInArrow(_parse_batches, (
+        "snapshot_id long, marketplace string, url string, page_kind string, fetched_at timestamp, fetched boolean, "
+        "found array<struct<role: string, priority: int, position: long, text: string, href: string>>"))
+
+
+def _parsed(snapshots: DataFrame, kind: str) -> DataFrame:
+    """Pages of one kind; those that come with their markup are parsed first."""
+    pages = snapshots.where(F.col("page_kind") == kind)
+    return pages if "found" in pages.columns else parse_pages(pages)
 
 
 # ---------------------------------------------------------------- links
 
 
-def page_links(snapshots: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
-    """(snapshot_id, marketplace, fetched_at, link) for every item link on a search page."""
-    search = snapshots.where((F.col("page_kind") == "search") & F.col("html").isNotNull()).select(
-        "snapshot_id", "marketplace", "url", "page_kind", "fetched_at", "html")
-    cands = candidates if candidates is not None else page_candidates(search)
-    anchors = cands.where(F.col("role") == "link").join(
-        search.select("snapshot_id", "marketplace", "url", "fetched_at"), "snapshot_id")
+def page_links(snapshots: DataFrame) -> DataFrame:
+    """(snapshot_id, marketplace, fetched_at, link) for every item link on a search page, parsed or not."""
+    anchors = _parsed(snapshots, "search").select(
+        "snapshot_id", "marketplace", "url", "fetched_at", F.explode("found.href").alias("href"))
     item_path = F.when(F.col("marketplace") == "market_a", F.lit(MARKET_A.item_path)).otherwise(F.lit(PASAR_B.item_path))
     hits = anchors.where(F.col("href").isNotNull() & ~blank("href") & F.col("href").contains(item_path))
-    resolved = resolve_columns(hits.select("snapshot_id", "marketplace", "fetched_at", "href", "url"), "href", "url")
+    resolved = resolve_columns(hits, "href", "url")
     links = resolved.select(
         "snapshot_id", "marketplace", "fetched_at",
         canonical_from_parts("marketplace", "_r_scheme", "_r_auth", "_r_path").alias("link"))
     return links.where(F.col("link").isNotNull())
 
 
-def discover_links(snapshots: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
+def discover_links(snapshots: DataFrame) -> DataFrame:
     """Distinct (marketplace, canonical item link) found on search pages."""
-    return page_links(snapshots, candidates).select("marketplace", "link").distinct()
+    return page_links(snapshots).select("marketplace", "link").distinct()
 
 
 # ---------------------------------------------------------------- details
 
-EXTRACT_COLUMNS = ["snapshot_id", "marketplace", "link", "title", "price", "description", "timestamp", "error"]
+def _elements(role: str, with_text: bool = True) -> Column:
+    """The page's elements of one role, in page order; by default only those whose text isn't blank."""
+    return F.filter("found", lambda e: (e["role"] == role) & ((e["text"] != "") if with_text else F.lit(True)))
+
 
+def _first_text(elements: Column) -> Column:
+    return F.get(elements, F.lit(0))["text"]
 
-def _first(text: Column, order: Column, cond: Column) -> Column:
-    return F.min_by(text, F.when(cond, order))
 
+def _preferred_text(elements: Column) -> Column:
+    """The first text of the best selector."""
+    return F.array_min(F.transform(elements, lambda e: F.struct(e["priority"], e["position"], e["text"].alias("text"))))["text"]
 
-def extract_listings(snapshots: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
-    """One row per detail snapshot: the extracted listing, or an error.
+
+def _longest_text(elements: Column) -> Column:
+    """The longest text; the first of equally long ones."""
+    return F.array_max(F.transform(elements, lambda e: F.struct(F.length(e["text"]), -e["position"], e["text"].alias("text"))))["text"]
+
+
+def extract_listings(snapshots: DataFrame) -> DataFrame:
+    """One row per detail snapshot, parsed or not: the extracted listing, or an error.
 
     Errors: 'fetch_failed' (no html or status other than 200), 'bad_link'
     (the URL is not an item link), and for market_a 'no_title' or
     'no_description' when the page lacks those elements.
     """
-    detail = snapshots.where(F.col("page_kind") == "detail").select(
-        "snapshot_id", "marketplace", "url", "page_kind", "fetched_at", "http_status", "html")
-    fetched = F.col("html").isNotNull() & (F.col("http_status") == 200)
-    good = detail.where(fetched)
-    cands = candidates if candidates is not None else page_candidates(good)
-    role, text, pos, prio = F.col("role"), F.col("text"), F.col("position"), F.col("priority")
-    nonblank = text != ""
-    fields = cands.groupBy("snapshot_id").agg(
-        _first(text, pos, role == "title").alias("a_title"),
-        F.max_by(text, F.when((role == "description") & nonblank, F.struct(F.length(text), -pos))).alias("a_desc"),
-        F.count(F.when(role == "description", 1)).alias("a_desc_n"),
-        _first(text, F.struct(prio, pos), (role == "title") & nonblank).alias("b_title"),
-        _first(text, pos, (role == "price") & nonblank).alias("b_price"),
-        _first(text, pos, role == "modal").alias("b_modal"),
-        _first(text, pos, (role == "inline") & nonblank).alias("b_inline"),
-    )
-    pages = with_canonical(good.drop("html").join(fields, "snapshot_id", "left"), "url", "marketplace",
-                           out="_link")
-    market_a = F.col("marketplace") == "market_a"
-    link = F.col("_link")
+    market_a, none = F.col("marketplace") == "market_a", F.lit("")
+    title = F.when(market_a, _first_text(_elements("title", False))).otherwise(
+        F.coalesce(_preferred_text(_elements("title")), none))
+    price = F.when(market_a, F.lit("NaN")).otherwise(F.coalesce(_first_text(_elements("price")), none))
+    described = F.when(market_a, F.coalesce(_longest_text(_elements("description")), none)).otherwise(
+        F.coalesce(_first_text(_elements("modal", False)), _first_text(_elements("inline")), none))
+    read = _parsed(snapshots, "detail").select(
+        "snapshot_id", "marketplace", "url", "fetched_at", "fetched", title.alias("title"), price.alias("price"),
+        described.alias("description"), (F.size(_elements("description", False)) > 0).alias("has_description"))
+    pages = with_canonical(read, "url", "marketplace", out="link")
     error = (
-        F.when(link.isNull(), F.lit("bad_link"))
-        .when(market_a & F.col("a_title").isNull(), F.lit("no_title"))
-        .when(market_a & (F.coalesce(F.col("a_desc_n"), F.lit(0)) == 0), F.lit("no_description"))
-    )
-    title = F.when(market_a, F.col("a_title")).otherwise(F.coalesce(F.col("b_title"), F.lit("")))
-    price = F.when(market_a, F.lit("NaN")).otherwise(F.coalesce(F.col("b_price"), F.lit("")))
-    desc = F.when(market_a, F.coalesce(F.col("a_desc"), F.lit(""))).otherwise(
-        F.coalesce(F.col("b_modal"), F.col("b_inline"), F.lit("")))
-    ok = error.isNull()
-    extracted = pages.select(
-        "snapshot_id", "marketplace", link.alias("link"),
-        F.when(ok, title).alias("title"), F.when(ok, price).alias("price"), F.when(ok, desc).alias("description"),
-        stamp_collected_at(F.col("fetched_at")).alias("timestamp"), error.alias("error"),
-        "fetched_at",
-    )
-    failed = with_canonical(detail.where(~fetched | F.col("html").isNull() | F.col("http_status").isNull()),
-                            "url", "marketplace", out="_link").select(
-        "snapshot_id", "marketplace", link.alias("link"),
-        *[F.lit(None).cast("string").alias(c) for c in ("title", "price", "description", "timestamp")],
-        F.lit("fetch_failed").alias("error"), "fetched_at",
+        F.when(~F.col("fetched"), F.lit("fetch_failed"))
+        .when(F.col("link").isNull(), F.lit("bad_link"))
+        .when(market_a & F.col("title").isNull(), F.lit("no_title"))
+        .when(market_a & ~F.col("has_description"), F.lit("no_description"))
     )
-    return extracted.unionByName(failed)
+    return pages.withColumn("error", error).select(
+        "snapshot_id", "marketplace", "link",
+        *[F.when(F.col("error").isNull(), F.col(c)).alias(c) for c in ("title", "price", "description")],
+        F.when(F.col("fetched"), stamp_collected_at(F.col("fetched_at"))).alias("timestamp"), "error", "fetched_at")
 
 
 def quarantine_pages(extracted: DataFrame) -> DataFrame:

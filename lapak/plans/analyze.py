@@ -4,35 +4,42 @@ One run, in order:
 
 1. upgrade the stored catalog to the nine columns (a catalog without a
    link column is refused before anything is rated);
-2. repair stored rows: blank phone types from the title, other labels
-   respelled to the registry; blank prices filled from the sources;
-3. find new listings (first source row of each link the catalog lacks);
-4. grow the label registry (registry, then catalog, then new rows) and
+2. find new listings (first source row of each link the catalog lacks);
+3. grow the label registry (registry, then catalog, then new rows) and
    save it before the catalog;
-5. give new rows their phone type and a condition rating (the rubric by
+4. give new rows their phone type and a condition rating (the rubric by
    default, or a user-supplied batch rater);
+5. work out, on narrow rows, each stored row's repairs (blank phone types
+   from the title, other labels respelled to the registry, blank prices from
+   the sources) and every row's position in time order;
 6. publish the catalog, stored rows first on time ties, as a new version,
-   and the run counts.
+   and the run counts. Full rows meet their repairs in a single join.
 
 Stored ratings never change, and a second run over the same sources adds
-nothing: every new link is in the published catalog.
+nothing: every new link is in the published catalog. A run can start from the
+version that the last one published (``published_catalog``), also when that
+was another process.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapak import CATALOG_COLUMNS
 from lapak.functions.phones import phone_type
-from lapak.functions.text import clean
+from lapak.functions.text import blank, clean
 from lapak.operators import catalog as cat
 from lapak.operators import labels as lab
 from lapak.operators import rating
 from lapak.session import latest_version, materialize, publish
 
+#: Gives new listings their condition_rating and condition_reason; those it leaves out wait for the next run.
+Rate = Callable[[DataFrame], DataFrame]
+
 
 @dataclass
 class AnalysisRun:
@@ -41,19 +48,6 @@ class AnalysisRun:
     counts: DataFrame
 
 
-def observed(observation: Observation, name: str, fallback) -> int:
-    """A metric observed during a write, or ``fallback()`` when it never fired.
-
-    The optimizer may remove an observed branch that is provably empty (an
-    empty catalog, say); the count is then computed directly.
-    """
-    try:
-        value = observation.get.get(name)
-    except Exception:
-        value = None
-    return fallback() if value is None else value
-
-
 def run_counts(spark, **counts: int) -> DataFrame:
     """A one-row DataFrame of named counts."""
     names = list(counts)
@@ -77,81 +71,141 @@ def analysis_counts(catalog: DataFrame, cleaned: DataFrame, registry: DataFrame,
     )
 
 
-def analyze_catalog(catalog: DataFrame, cleaned: DataFrame, phone_labels: DataFrame, phrases: DataFrame,
-                    rater: rating.Rater | None = None, batch_size: int = 20) -> AnalysisRun:
-    """One incremental analysis run over ``cleaned`` source rows (``scan_sources`` output).
+def _repairs(stored: DataFrame, cleaned: DataFrame, registry: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per stored row: seq, position, the repaired phone_type, and the latest price where its own is blank."""
+    old = clean("phone_type")
+    labels = stored.select("seq", old.alias("old_label"), F.when(old == "", phone_type(F.col("title"))).otherwise(old).alias("proposed"))
+    typed = lab.resolve(labels, "proposed", registry).select(
+        "seq", "phone_type", (F.col("phone_type") != F.col("old_label")).alias("relabelled"))
+    unpriced = stored.where(blank("price")).select("seq", clean("link").alias("link"))
+    prices = unpriced.join(cat.latest_prices(cleaned), "link").select("seq", F.col("price").alias("latest_price"))
+    return typed.join(prices, "seq", "left").join(positions, "seq")
+
+
+def run_analysis(catalog: DataFrame, cleaned: DataFrame, registry: DataFrame, rate: Rate, run: int = 1,
+                 batch_size: int = 20) -> AnalysisRun:
+    """One analysis run over ``cleaned`` source rows (``scan_sources`` output).
 
-    The run counts are observed while the run's own writes happen
-    (``DataFrame.observe``), so counting costs no extra pass over the data.
-    If a user's rater leaves batches incomplete, the run publishes all others
-    and then raises an error that names them.
+    ``catalog`` may have a ``run`` column, which tells the run that added each
+    row; without one its rows count as added by run 0. ``registry`` has the
+    columns of ``label_registry``. The run counts come from the stored tables.
     """
     spark = catalog.sparkSession
-    stored = cat.conform_catalog(catalog)
-    registry = lab.label_registry(phone_labels)
+    added_by = F.col("run") if "run" in catalog.columns else F.lit(0)
+    stored = cat.conform_catalog(catalog.withColumn("run", added_by.cast("int")), keep=["seq", "run"])
 
-    seen_sources, seen_known = Observation("sources"), Observation("known")
-    sources = cleaned.observe(seen_sources, F.count(F.lit(1)).alias("source_rows"))
-    known = cat.known_links(stored).observe(seen_known, F.count(F.lit(1)).alias("known_links"))
+    known = materialize(cat.known_links(stored))
     # New listings are read once and kept: several steps below use them.
-    fresh = cat.dedup_keep_first(sources).join(known, "link", "left_anti")
-    fresh = materialize(fresh.withColumn("_proposed", phone_type(F.col("title"))))
-
-    props = lab.catalog_proposals(stored)
-    new_cands = fresh.select(
-        F.struct(F.lit(2).alias("p"), F.lit(0).cast("bigint").alias("a"), F.col("source").alias("b"),
-                 F.col("line_no").cast("bigint").alias("c")).alias("order"),
-        F.when(clean("_proposed") == "", F.lit("Unknown")).otherwise(clean("_proposed")).alias("label"),
-    )
-    grown = lab.grow_registry(registry, lab.catalog_candidates(props), new_cands)
+    fresh = publish(cat.dedup_keep_first(cleaned).join(known, "link", "left_anti").withColumn(
+        "proposed", phone_type(F.col("title"))), "new_listings")
+    grown = lab.grow_registry(registry, lab.catalog_candidates(lab.catalog_proposals(stored)),
+                              lab.new_row_candidates(fresh, F.col("proposed")))
     # The registry is saved before the catalog: a spare label is harmless,
     # a catalog label missing from the registry is not.
     grown = publish(grown, "label_registry")
-
-    seen_repairs = Observation("repairs")
-    repaired = lab.resolve(
-        stored.withColumn("_old", clean("phone_type")).withColumn(
-            "_proposed", F.when(F.col("_old") == "", phone_type(F.col("title"))).otherwise(F.col("_old"))),
-        "_proposed", grown,
-    ).withColumn("backfilled", F.col("phone_type") != F.col("_old")).drop("_old", "_proposed")
-    repaired = cat.refresh_prices(repaired, cleaned).observe(
-        seen_repairs, F.count_if("backfilled").alias("backfilled"), F.count_if("updated").alias("repriced"))
-    repaired = materialize(repaired)
-
-    typed = lab.resolve(fresh, "_proposed", grown).drop("_proposed")
-    failures = None
-    if rater is None:
-        rated = rating.rate_by_rubric(typed, phrases)
-    else:
-        # Listings of failed batches stay out of the catalog, so the next run asks for them again.
-        ratings, failures = rating.rate_batches(typed, rater, batch_size)
-        rated = typed.join(ratings, "link")
-    seen_new = Observation("new")
-    new_rows = materialize(rated.select("line_no", *CATALOG_COLUMNS).observe(
-        seen_new, F.count(F.lit(1)).alias("new_rows")))
-
-    ordered = cat.order_catalog(cat.combined_catalog(repaired.select("seq", *CATALOG_COLUMNS), new_rows))
-    out = publish(ordered.select("position", *CATALOG_COLUMNS), "catalog")
-
-    n_new = observed(seen_new, "new_rows", new_rows.count)
+    typed = lab.resolve(fresh.select("link", "proposed"), "proposed", grown).select("link", "phone_type")
+    rated = publish(rate(fresh.drop("proposed")).join(typed, "link"), "rated_listings")
+
+    of_stored, of_new = cat.catalog_order(stored, rated)
+    repairs = _repairs(stored, cleaned, grown, of_stored)
+    repriced = F.col("latest_price").isNotNull()
+    kept = stored.drop("phone_type").join(repairs.hint("shuffle_hash"), "seq").withColumn(
+        "price", F.coalesce("latest_price", "price")).select(
+        "position", *CATALOG_COLUMNS, "run", "relabelled", repriced.alias("repriced"))
+    no = F.lit(False)
+    out = publish(kept.unionByName(cat.at_positions(rated, of_new).select(
+        "position", *CATALOG_COLUMNS, F.lit(run).cast("int").alias("run"), no.alias("relabelled"), no.alias("repriced"))), "catalog")
+
+    counted = out.agg(F.count_if("relabelled").alias("backfilled"), F.count_if("repriced").alias("repriced")).first()
     counts = publish(run_counts(
-        spark,
-        source_rows=observed(seen_sources, "source_rows", cleaned.count),
-        known_links=observed(seen_known, "known_links", cat.known_links(stored).count),
-        new_rows=n_new,
-        backfilled=observed(seen_repairs, "backfilled", repaired.where("backfilled").count),
-        repriced=observed(seen_repairs, "repriced", repaired.where("updated").count),
-        batches=-(-n_new // batch_size),
+        spark, run=run, source_rows=cleaned.count(), known_links=known.count(), new_rows=rated.count(),
+        backfilled=counted["backfilled"], repriced=counted["repriced"], batches=-(-fresh.count() // batch_size),
     ), "analysis_runs")
-    if failures is not None:
-        rating.require_complete(failures)
-    return AnalysisRun(out, grown, counts)
+    return AnalysisRun(out.drop("relabelled", "repriced"), grown, counts)
+
+
+def analyze_catalog(catalog: DataFrame, cleaned: DataFrame, phone_labels: DataFrame, phrases: DataFrame,
+                    rater: rating.Rater | None = None, batch_size: int = 20, run: int = 1) -> AnalysisRun:
+    """One incremental analysis run, rated by the rubric or by a user's ``rater``.
+
+    If the rater leaves batches incomplete, the run publishes all others and
+    then raises an error that names them.
+    """
+    registry = lab.label_registry(phone_labels)
+    if rater is None:
+        return run_analysis(catalog, cleaned, registry, lambda rows: rating.rate_by_rubric(rows, phrases), run, batch_size)
+    failures = []
+
+    def rate(rows: DataFrame) -> DataFrame:
+        ratings, failed = rating.rate_batches(rows, rating.asking(rater), batch_size)
+        failures.append(failed)
+        return rows.join(ratings, "link")
+
+    done = run_analysis(catalog, cleaned, registry, rate, run, batch_size)
+    rating.require_complete(failures[0])
+    return done
 
 
 def published_catalog(spark: SparkSession) -> DataFrame | None:
     """The catalog that the last analysis run published, to start the next run from; None before the first."""
     latest = latest_version(spark, "catalog")
-    return None if latest is None else latest.withColumnRenamed("position", "seq")
+    return None if latest is None else latest.withColumnRenamed("position", "seq").drop("relabelled", "repriced")
+
+
+# ------------------------------------------------------------ runs that continue
+
+def analyze_with_rater(catalog: DataFrame, cleaned: DataFrame, phone_labels: DataFrame, ask: rating.Ask,
+                       batch_size: int = 20, most_runs: int | None = None) -> DataFrame:
+    """Repeat the analysis with a rater that may fail, until a run adds no listing; the last catalog.
+
+    Every run starts from the catalog last published and asks only for
+    listings that have no published rating yet: those of complete batches join
+    the catalog, the others wait for the next run. ``rater_ledger`` keeps, run
+    by run, how many calls were made, so that numbering goes on, and
+    ``failed_batches`` names the batches each run could not use, with their
+    listings. ``most_runs`` ends earlier; ``continue_with_rater`` takes up from
+    there, in this process or another one.
+    """
+    return _runs_with_rater(catalog, cleaned, lab.label_registry(phone_labels), ask, batch_size, most_runs, 1, 0)
+
+
+def continue_with_rater(spark: SparkSession, cleaned: DataFrame, ask: rating.Ask, batch_size: int = 20,
+                        most_runs: int | None = None) -> DataFrame:
+    """Go on from the newest published catalog, label registry and rater ledger."""
+    catalog, registry, ledger = published_catalog(spark), latest_version(spark, "label_registry"), latest_version(spark, "rater_ledger")
+    if catalog is None or registry is None or ledger is None:
+        raise FileNotFoundError("no analysis with a rater was published yet")
+    last = ledger.first()
+    return _runs_with_rater(catalog, cleaned, registry, ask, batch_size, most_runs, last["run"] + 1, last["next_call"])
+
+
+def _runs_with_rater(catalog, cleaned, registry, ask, batch_size, most_runs, run, call) -> DataFrame:
+    spark, first = catalog.sparkSession, run
+    while True:
+        calls = 0
+
+        def rate(rows: DataFrame) -> DataFrame:
+            nonlocal calls
+            calls = -(-rows.count() // batch_size)
+            ratings, failed = rating.rate_batches(rows, ask, batch_size, call)
+            publish(failed.withColumn("run", F.lit(run)), "failed_batches")
+            return rows.join(ratings, "link")
+
+        done = run_analysis(catalog, cleaned, registry, rate, run, batch_size)
+        added = done.counts.first()["new_rows"]
+        call += calls
+        publish(spark.createDataFrame([(run, call, added)], "run int, next_call bigint, added bigint"), "rater_ledger")
+        if not added or most_runs and run - first + 1 >= most_runs:
+            return done.catalog
+        catalog, registry, run = published_catalog(spark), done.registry, run + 1
+
+
+def continue_analysis(spark: SparkSession, cleaned: DataFrame, phrases: DataFrame) -> AnalysisRun:
+    """One run with the rubric that starts from the newest published catalog and label registry."""
+    catalog, registry, counts = (published_catalog(spark), *(latest_version(spark, t) for t in ("label_registry", "analysis_runs")))
+    if catalog is None or registry is None or counts is None:
+        raise FileNotFoundError("no catalog was published yet")
+    return run_analysis(catalog, cleaned, registry, lambda rows: rating.rate_by_rubric(rows, phrases), counts.first()["run"] + 1)
 
 
 def settle_prices(catalog: DataFrame, cleaned: DataFrame) -> DataFrame:

@@ -21,13 +21,13 @@ from __future__ import annotations
 import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapak import MARKETPLACES, SOURCE_COLUMNS
 from lapak.operators import collection as col
 from lapak.operators import pages
-from lapak.plans.analyze import AnalysisRun, analyze_catalog, observed, run_counts
+from lapak.plans.analyze import AnalysisRun, analyze_catalog, run_counts
 from lapak.session import materialize, new_version_dir, publish
 from lapak.sources import delimited
 from lapak.sources.listings import marketplace_of, normalize_listings, require_columns, scan_sources
@@ -69,8 +69,7 @@ def collect_marketplace(snapshots: DataFrame, link_lines: DataFrame, rows: DataF
     """One collection run for ``marketplace``.
 
     ``stored`` is the stored sequence to start from (by default the
-    marketplace's source files in ``rows``). The run counts are observed
-    while the run's own writes happen, not counted in extra passes.
+    marketplace's source files in ``rows``).
     """
     own = rows.where(marketplace_of("file_name") == marketplace)
     require_columns(own.where(F.col("file_name").endswith(".csv")))
@@ -78,41 +77,26 @@ def collect_marketplace(snapshots: DataFrame, link_lines: DataFrame, rows: DataF
         migrate_legacy(rows)
     if stored is None:
         stored = collection_state(rows, marketplace)
-    seen_before = Observation("stored")
-    before = materialize(col.upsert_listings(stored).observe(
-        seen_before, F.count(F.lit(1)).alias("stored"),
-        F.count_if(col.needs_retry()).alias("retries")))
+    before = publish(col.upsert_listings(stored), "source_tables_before")
 
     snaps = snapshots.where(F.col("marketplace") == marketplace)
-    candidates = publish(pages.page_candidates(snaps), "page_candidates")
-
-    seen_known, seen_found, seen_merged = Observation("known"), Observation("found"), Observation("merged")
-    known = col.scan_links(link_lines.where(F.col("marketplace") == marketplace)).observe(
-        seen_known, F.count(F.lit(1)).alias("known"))
-    found = materialize(pages.discover_links(snaps, candidates.where(F.col("role") == "link")).observe(
-        seen_found, F.count(F.lit(1)).alias("found")))
-    merged = publish(col.merge_links(known, found).observe(
-        seen_merged, F.count_if("is_new").alias("added")), "merged_links")
+    parsed = publish(pages.parse_pages(snaps), "parsed_pages")
+
+    known = materialize(col.scan_links(link_lines.where(F.col("marketplace") == marketplace)))
+    found = materialize(pages.discover_links(parsed))
+    merged = publish(col.merge_links(known, found), "merged_links")
     write_link_lists(merged)
 
-    seen_frontier, seen_errors = Observation("frontier"), Observation("errors")
-    frontier = materialize(col.detail_frontier(found, before).observe(
-        seen_frontier, F.count(F.lit(1)).alias("frontier")))
-    extracted = publish(pages.extract_listings(snaps, candidates.where(F.col("role") != "link")), "extracted")
-    quarantined = publish(pages.quarantine_pages(extracted).observe(
-        seen_errors, F.count(F.lit(1)).alias("errors")), "quarantined_pages")
+    frontier = materialize(col.detail_frontier(found, before))
+    extracted = publish(pages.extract_listings(parsed), "extracted")
+    quarantined = publish(pages.quarantine_pages(extracted), "quarantined_pages")
     wanted = extracted.join(frontier, ["marketplace", "link"], "left_semi")
     after = publish(col.upsert_listings(stored, col.incoming_sequence(wanted)), "source_tables")
 
+    # Counts are taken from what is stored, so a repeated stage can't double them.
     counts = publish(run_counts(
-        snapshots.sparkSession,
-        found=observed(seen_found, "found", found.count),
-        known=observed(seen_known, "known", known.count),
-        added=observed(seen_merged, "added", merged.where("is_new").count),
-        stored=observed(seen_before, "stored", before.count),
-        retries=observed(seen_before, "retries", col.retry_links(before).count),
-        frontier=observed(seen_frontier, "frontier", frontier.count),
-        errors=observed(seen_errors, "errors", quarantined.count),
+        snapshots.sparkSession, found=found.count(), known=known.count(), added=merged.where("is_new").count(),
+        stored=before.count(), retries=col.retry_links(before).count(), frontier=frontier.count(), errors=quarantined.count(),
     ).select(F.lit(marketplace).alias("marketplace"), "*"), "collection_runs")
     return CollectionRun(marketplace, after, merged, quarantined, counts)
 
@@ -121,11 +105,12 @@ def collection_counts(snapshots: DataFrame, link_lines: DataFrame, rows: DataFra
     """Per marketplace: links found, known, added and stored, retries, frontier and page errors."""
     normalized = normalize_listings(rows)
     before = materialize(col.upsert_listings(col.stored_sequence(normalized)))
-    found = materialize(pages.discover_links(snapshots))
+    parsed = publish(pages.parse_pages(snapshots), "parsed_pages")
+    found = materialize(pages.discover_links(parsed))
     known = col.scan_links(link_lines)
     merged = col.merge_links(known, found)
     frontier = col.detail_frontier(found, before)
-    errors = pages.quarantine_pages(pages.extract_listings(snapshots))
+    errors = pages.quarantine_pages(pages.extract_listings(parsed))
 
     def per_market(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("marketplace").agg(F.count(F.lit(1)).alias(name))
@@ -187,9 +172,9 @@ def settle_collection(snapshots: DataFrame, link_lines: DataFrame, rows: DataFra
     upserted. Output: the final source tables of both marketplaces with
     the number of runs that changed them.
     """
-    candidates = publish(pages.page_candidates(snapshots), "page_candidates")
-    found_at = materialize(pages.page_links(snapshots, candidates.where(F.col("role") == "link")))
-    extracted = publish(pages.extract_listings(snapshots, candidates.where(F.col("role") != "link")), "extracted")
+    parsed = publish(pages.parse_pages(snapshots), "parsed_pages")
+    found_at = materialize(pages.page_links(parsed))
+    extracted = publish(pages.extract_listings(parsed), "extracted")
     months = [r["m"] for r in snapshots.select(F.date_trunc("month", "fetched_at").alias("m")).distinct()
               .orderBy("m").collect()]
     table = materialize(col.upsert_listings(col.stored_sequence(normalize_listings(rows))))

@@ -67,3 +67,13 @@ def import_files(files: DataFrame) -> DataFrame:
 
     number = F.when(F.col("error").isNull(), F.col("at") + 1).otherwise(0).cast("long")
     return rows.select(F.col("file_name").alias("source"), number.alias("record_no"), *map(value, SOURCE_COLUMNS), "error")
+
+
+def imported_sources(imported: DataFrame) -> DataFrame:
+    """The accepted rows of ``import_files`` as source rows, in the form of ``scan_sources``."""
+    return imported.where("error is null").select("source", F.col("record_no").alias("line_no"), *SOURCE_COLUMNS)
+
+
+def rejected_files(imported: DataFrame) -> DataFrame:
+    """Files that were set aside, with the names of their missing columns."""
+    return imported.where("error is not null").select(F.col("source").alias("file_name"), F.col("error").alias("missing_columns"))

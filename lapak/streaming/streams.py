@@ -205,10 +205,10 @@ def streamed_catalog(spark: SparkSession, catalog: DataFrame, phone_labels: Data
     repaired = cat.fill_prices(fixed, latest)
     added = read_batches(spark, f"{state}/added", ADDED_SCHEMA)
     arrival = F.concat(F.lpad(F.col("batch_id").cast("string"), 20, "0"), F.lit("/"), F.col("source"))
-    combined = cat.combined_catalog(repaired.select("seq", *CATALOG_COLUMNS),
-                                    added.select("line_no", *CATALOG_COLUMNS, arrival.alias("_arrival")),
-                                    new_order="_arrival")
-    return cat.order_catalog(combined).select("position", *CATALOG_COLUMNS)
+    new_rows = added.select("line_no", *CATALOG_COLUMNS, arrival.alias("arrival"))
+    of_stored, of_new = cat.catalog_order(repaired, new_rows, "arrival")
+    columns = ["position", *CATALOG_COLUMNS]
+    return cat.at_positions(repaired, of_stored).select(columns).unionByName(cat.at_positions(new_rows, of_new).select(columns))
 
 
 def stream_state(spark: SparkSession, name: str, folder: str) -> tuple[str, str]:
