@@ -1,10 +1,10 @@
 """Exact duplicates: equal texts found by a 128-bit hash, then compared byte by byte.
 
 Only hashes meet in the first shuffle, which finds each hash's first row and
-its number of rows. Texts are compared where a hash occurs twice or more;
-equal ones become one row before they are shuffled, so a text with very many
-copies burdens no task. Should different texts ever share a hash, their rows
-are grouped by the text itself.
+its number of rows. A second one compares the texts of each hash; equal ones
+become one row before they travel, so a text with very many copies burdens no
+task. Should different texts ever share a hash, their rows are grouped by the
+text itself.
 """
 
 from __future__ import annotations
@@ -14,11 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapak.operators.joins import join_uneven
 from lapak.session import publish
 
-#: A hash with more than this share of all rows is hot, so there are fewer than a thousand such hashes.
-_HOT_SHARE = 0.001
-
 
 def normalised(text: Column) -> Column:
     """A text with each run of ASCII white space as one space; '' for null."""
@@ -35,21 +33,6 @@ def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(first, F.count(F.lit(1)).alias("n")).where("n > 1")
 
 
-def _with_group(rows: DataFrame, groups: DataFrame, total: int) -> DataFrame:
-    """``rows`` with their hash's ``first`` and ``n``, both null if the hash is not in ``groups``.
-
-    Hot hashes are looked up in a broadcast table of at most 1 / _HOT_SHARE
-    rows. In the join of the others, a row with a hot hash gets a key of its
-    own, so that no task has to hold a whole hot group.
-    """
-    is_hot = F.col("n") > F.lit(_HOT_SHARE * total)
-    hot = groups.where(is_hot).select("hash", F.col("first").alias("hot_first"), F.col("n").alias("hot_n"))
-    others = groups.where(~is_hot).select(F.col("hash").alias("key"), "first", "n")
-    key = F.when(F.col("hot_n").isNull(), F.col("hash")).otherwise(F.encode(F.concat(F.lit("row "), F.uuid()), "utf-8"))
-    return rows.join(F.broadcast(hot), "hash", "left").withColumn("key", key).join(others, "key", "left").select(
-        *rows.columns, F.coalesce("hot_first", "first").alias("first"), F.coalesce("hot_n", "n").alias("n"))
-
-
 def duplicate_groups(documents: DataFrame, content_hash: Callable[[Column], Column] = _hash_128) -> DataFrame:
     """For each row of ``documents``, which row of those with an equal text stays.
 
@@ -64,13 +47,10 @@ def duplicate_groups(documents: DataFrame, content_hash: Callable[[Column], Colu
         "doc_id", F.monotonically_increasing_id().alias("row"), content_hash(F.col("text")).alias("hash"),
         F.sha2("text", 256).alias("text_sha256"), "text")
     hashed = publish(rows.drop("text"), "content_hashes")
-    total = hashed.count()
-    groups = publish(_repeated(hashed, "hash"), "repeated_hashes")
-
-    candidates = _with_group(rows.select("hash", "text"), groups, total).where("n is not null")
-    texts = candidates.select("hash", "text").distinct()
+    groups = publish(_repeated(hashed, "hash").withColumn("weight", F.col("n")), "repeated_hashes")
+    texts = rows.select("hash", "text").distinct()
     collided = publish(texts.groupBy("hash").count().where("count > 1").select("hash"), "hash_collisions")
-    found = _with_group(hashed.join(collided, "hash", "left_anti"), groups, total)
+    found = join_uneven(hashed.join(collided, "hash", "left_anti"), groups, "hash", "weight", ["row"])
     if not collided.isEmpty():
         mixed = publish(rows.join(collided, "hash", "left_semi"), "hash_collisions")
         found = found.unionByName(mixed.join(_repeated(mixed, "hash", "text"), ["hash", "text"], "left").drop("text"))
