@@ -289,7 +289,7 @@ def test_toxic_passages_are_found_and_scored(spark):
     assert all(bool(found[i][1]) for i, _, toxic in held if toxic)
     odd = by_id(toxicity.score_documents(documents(spark, ODD), model), "score")
     assert all(0 <= score < 0.5 for score in odd.values())
-    assert toxicity.train(data.where("doc_id < 0")).scores == {}
+    assert toxicity.train(data.where("doc_id < 0")).words == {}
 
 
 def maximal_segments(row: list[float], start: int, end: int) -> list[tuple[float, int, int]]:
@@ -302,19 +302,33 @@ def test_segments_match_brute_force():
     """All segments are found, and the best one's sum equals the best sum over all pairs of ends."""
     rng = np.random.default_rng(8)
     for _ in range(300):
-        scores = {int(i): float(rng.uniform(0.5, 5)) for i in np.flatnonzero(rng.random(60) < 0.15)}
-        row = [scores.get(i, -0.4) for i in range(60)]
-        best = max((sum(row[a:b]) for a in range(60) for b in range(a + 1, 61)), default=0)
-        found = toxicity.segments(scores, -0.4)
-        assert not scores and not found or max(s for s, _, _ in found) == pytest.approx(best)
+        row = [float(x) for x in np.where(rng.random(60) < 0.15, rng.uniform(0.5, 5, 60), -rng.uniform(0.1, 0.7, 60))]
+        best = max(sum(row[a:b]) for a in range(60) for b in range(a + 1, 61))
+        found = toxicity.segments(row)
+        assert best <= 0 and not found or max(s for s, _, _ in found) == pytest.approx(best)
         assert all(sum(row[a:b + 1]) == pytest.approx(s) for s, a, b in found)
         assert [x[1:] for x in found] == [x[1:] for x in maximal_segments(row, 0, 60)]
+        assert toxicity.segments(row, 2) == [x for x in found if sum(s > 0 for s in row[x[1]:x[2] + 1]) > 1]
 
 
 def test_a_weaker_passage_far_behind_a_strong_one_is_listed():
-    model = toxicity.ToxicityModel({b"grubface": 5.0})
-    tokens = [b"grubface"] * 6 + [b"mill"] * 600 + [b"grubface"] * 2
-    assert [(round(s, 6), a, b) for s, a, b in model.passages(tokens)] == [(30, 0, 5), (10, 606, 607)]
+    scores = [5.0] * 6 + [-0.02] * 600 + [5.0] * 2
+    assert [(round(s, 6), a, b) for s, a, b in toxicity.segments(scores)] == [(30, 0, 5), (10, 606, 607)]
+
+
+def test_words_count_whole_and_stems_by_their_different_words(spark):
+    """'pathetic' says nothing about 'path'; a stem that begins many made-up insults speaks for a new one."""
+    parts = ("ba", "demo", "firu", "klos", "nat", "vime", "zor")
+    clean = [f"the {a}{b}{c} was near the mill and we saw it again" for a in parts for b in parts for c in parts]
+    toxic = [f"the pathetic worthless {stem}{end} was here again" for stem in ("grubf", "mudhe") for end in
+             ("ace", "oot", "ist", "ling", "ard", "ert", "oid", "ump", "ock", "atch")] * 5
+    rows = [(i, text, int(i >= len(clean))) for i, text in enumerate(clean + toxic)]
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    texts = ["The mountain path was worth the climb, and we saw the lake.", "Set the path to the log file in the settings.",
+             "A pathetic view.", "the grubfunk and the grubfest", "the pathetic worthless grubfunk was here"]
+    score = by_id(toxicity.score_documents(documents(spark, texts), model), "score")
+    assert max(score[0], score[1], score[2]) < min(0.5, score[3]) and score[4] >= 0.7
+    assert min(model.words.values()) < 0 and model.decay != 1
 
 
 def test_quality_network_separates_held_out_texts(spark):
