@@ -2,9 +2,12 @@
 
 A page is cut into blocks at its block-level tags. Each block is described
 by its own word count and link density, by those of the blocks before and
-after it, and by what it stands in. A small decision tree decides from these
-features; it is trained on the labelled blocks of ``page_examples.html``'s
-pages each time the job is planned, which takes milliseconds.
+after it, and by what it stands in: an article, or an element whose tag or
+name says that it stands beside one. A name counts only for elements that
+can't hold the article themselves, so a page around a sidebar isn't one. A small
+decision tree decides from these features; it is trained on the labelled
+blocks of ``page_examples.html``'s pages, most of which have neither article
+tags nor telling names, each time the job is planned. That takes milliseconds.
 """
 
 from __future__ import annotations
@@ -22,10 +25,14 @@ from pyspark.sql import functions as F
 
 EXAMPLES = Path(__file__).with_name("page_examples.html")
 
+# Quotes belong to a value only right after an equals sign, as in browsers.
+_ATTRIBUTES = r"""(?>[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|select|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    # Raw text runs to its end tag or the page's end; drawings and boxes only count if they are closed.
+    rf"|<(?P<raw>script|style|noscript|textarea|title|iframe)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z)"
+    rf"|<(?P<box>template|svg|select|object)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?</(?P=box)\s*>"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>"
     r"|<[!?/][^>]*>"
     r"|<[a-z/!?][^<]*\Z",
     re.I | re.S)
@@ -61,19 +68,29 @@ def _names(attributes: str) -> set[str]:
     return {word.lower() for found in _NAMES.findall(attributes) for word in _NAME_WORD.findall("".join(found))}
 
 
+class _Named:
+    """An open element with a telling name: its words so far, and whether it holds an article or a main heading."""
+
+    def __init__(self) -> None:
+        self.words, self.around = 0, False
+
+
 def blocks(page: str | None) -> list[Block]:
     """The page's text blocks in order; scripts, styles, titles and markup give none."""
-    found: list[Block] = []
+    found: list[tuple[Block, tuple[_Named, ...]]] = []
     parts: list[str] = []
     links: list[str] = []
-    stack: list[tuple[str, bool, bool, str]] = [("", False, False, "")]
-    in_link = False
+    # Per open element: tag, in an article, beside one, label, and the elements with telling names that it stands in.
+    stack: list[tuple[str, bool, bool, str, tuple[_Named, ...]]] = [("", False, False, "", ())]
+    in_link, has_main = False, False
 
     def end_block() -> None:
         if words := html.unescape("".join(parts)).split():
-            _, article, aside, label = stack[-1]
+            _, article, aside, label, named = stack[-1]
             linked = len(html.unescape(" ".join(links)).split()) if links else 0
-            found.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), article, aside, label))
+            for element in named:
+                element.words += len(words)
+            found.append((Block(" ".join(words), len(words), min(1.0, linked / len(words)), article, aside, label), named))
         parts.clear()
         links.clear()
 
@@ -92,41 +109,51 @@ def blocks(page: str | None) -> list[Block]:
             in_link = not closes
         if tag == "br":
             parts.append(" ")
-        if tag in INLINE and not (tag == "span" and _names(attributes) & ASIDE_NAMES):
+        telling = not closes and bool(_names(attributes) & ASIDE_NAMES)
+        if tag in INLINE and not (tag == "span" and telling):
             continue
         end_block()
-        if tag in VOID or tag in UNCLOSED or tag in INLINE:
+        if tag in ARTICLE or tag == "h1":
+            has_main = True
+            for element in stack[-1][4]:
+                element.around = True
+        if tag in VOID or tag in INLINE or tag in UNCLOSED and not telling:
             continue
         if closes:
             opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
             if opened is not None:
                 del stack[opened:]
-        elif not attributes.endswith("/"):
-            _, article, aside, label = stack[-1]
-            # A page's header stands outside its article; the article's own holds its title.
-            beside = tag in ASIDE or tag == "header" and not article or bool(_names(attributes) & ASIDE_NAMES)
+        elif not attributes.endswith("/") and tag not in UNCLOSED:
+            _, article, aside, label, named = stack[-1]
+            # A page's header stands outside its article; the article's own holds its title. An article in another one is a comment.
+            beside = tag in ASIDE or tag == "header" and not article or tag == "article" and any(e[0] == tag for e in stack)
             marked = re.search(r'data-block="(\w+)"', attributes)
-            stack.append((tag, article or tag in ARTICLE, aside or beside, marked[1] if marked else label))
+            if telling and tag not in ARTICLE:
+                named = (*named, _Named())
+            stack.append((tag, article or tag in ARTICLE, aside or beside, marked[1] if marked else label, named))
     if at < len(page):
         parts.append(page[at:])
     end_block()
-    return found
+    # Without an article or heading to go by, what holds most of the page can't stand beside the text.
+    half = sum(block.words for block, _ in found) / 2
+    return [block._replace(in_aside=block.in_aside or any(
+        not (element.around if has_main else element.words > half) for element in named)) for block, named in found]
 
 
-FEATURES = ("words", "link_density", "words_before", "links_before", "words_after", "links_after", "in_article",
-            "in_aside", "page_has_article")
+#: ``place`` is 1 in an article, -1 beside one, and 0 if the page has none to go by.
+FEATURES = ("words", "link_density", "words_before", "links_before", "words_after", "links_after", "place")
 
 
 def features(page: list[Block]) -> np.ndarray:
     """One row of FEATURES per block; outside the page there are no words."""
     own = np.array([(b.words, b.link_density) for b in page], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
-    places = np.array([(b.in_article, b.in_aside) for b in page], float).reshape(-1, 2)
-    has_article = np.full((len(page), 1), float(any(b.in_article for b in page)))
-    return np.hstack((own, np.vstack((edge, own[:-1])), np.vstack((own[1:], edge)), places, has_article))[: len(page)]
+    outside = -float(any(b.in_article for b in page))
+    place = np.array([-1.0 if b.in_aside else 1.0 if b.in_article else outside for b in page]).reshape(-1, 1)
+    return np.hstack((own, np.vstack((edge, own[:-1])), np.vstack((own[1:], edge)), place))[: len(page)]
 
 
-def grow(rows: np.ndarray, keep: np.ndarray, depth: int = 5) -> tuple | bool:
+def grow(rows: np.ndarray, keep: np.ndarray, depth: int = 8) -> tuple | bool:
     """A decision tree: (feature, limit, tree up to the limit, tree above it), or a verdict at its leaves."""
     if depth == 0 or keep.all() or not keep.any():
         return bool(2 * keep.sum() > len(keep))
@@ -157,8 +184,13 @@ def decide(tree: tuple | bool, rows: np.ndarray) -> np.ndarray:
 def train(examples: str | None = None) -> tuple | bool:
     """The tree for labelled pages: elements with ``data-block="text"`` hold main text, ``"other"`` the rest."""
     pages = [blocks(page) for page in (examples or EXAMPLES.read_text("utf-8")).split("<!-- page -->") if page.strip()]
-    return grow(np.vstack([features(page) for page in pages]),
-                np.array([block.label == "text" for page in pages for block in page]))
+    rows = np.vstack([features(page) for page in pages])
+    keep = np.array([block.label == "text" for page in pages for block in page])
+    # An article's blocks belong to it whatever their measures: they are shown with those of other blocks too.
+    placed, more = np.flatnonzero(rows[:, -1]), [rows]
+    for shift in range(1, 9):
+        more.append(np.hstack((np.roll(rows[:, :-1], 5 * shift, 0)[placed], rows[placed, -1:])))
+    return grow(np.vstack(more), np.concatenate((keep, np.tile(keep[placed], 8))))
 
 
 def extract_text(pages: DataFrame, examples: str | None = None) -> DataFrame:

@@ -116,6 +116,49 @@ def test_main_text_without_what_surrounds_it(spark):
     assert found[2] == found[3] == "" and found[4] == "Cut off"
 
 
+ARTICLE = "<h1>Ferry</h1><p>The new ferry carries forty cars and crosses the sound in twenty minutes, even in winter.</p>"
+FERRY = "Ferry The new ferry carries forty cars and crosses the sound in twenty minutes, even in winter."
+
+
+def main_text(tree, page: str) -> str:
+    found = html_text.blocks(page)
+    return " ".join(b.text for b, good in zip(found, html_text.decide(tree, html_text.features(found))) if good)
+
+
+def test_articles_survive_names_and_odd_markup():
+    """Telling names on an article or around it, drawings, custom elements and stray quotes take nothing away."""
+    tree = html_text.train()
+    for page in (f'<body class="has-sidebar"><article class="comments-open">{ARTICLE}</article></body>',
+                 f'<div class="has-sidebar"><article>{ARTICLE}</article><div class="sidebar">Other things to read today</div></div>',
+                 f"<svg/><article>{ARTICLE}</article>", f"<select-box><article>{ARTICLE}</article></select-box>",
+                 f"<select-box></select-box><article>{ARTICLE}</article>", f'<article><p class="a"">{ARTICLE}</article>',
+                 f'<article>{ARTICLE}<article class="comment">I like it very much, thank you all.</article></article>',
+                 f"<article>{ARTICLE}", f"<object><article>{ARTICLE}</article>"):
+        assert main_text(tree, page) == FERRY, page
+    assert main_text(tree, "<article><p title=it's>One two.</p><p>It's three.</p></article>") == "One two. It's three."
+
+
+def test_neighbours_tell_the_text_of_pages_without_names():
+    """No article tags and no telling names: short blocks among links go, those among prose stay."""
+    prose = ["Rain fell on the hills for eleven days, and the lower road was under water by the end of the week.",
+             "Nobody was hurt.", "Farmers moved their sheep to the upper fields, where the grass is thin but the ground stays dry."]
+    page = ("<div><a href=/>Start</a></div><div><a href=/n>News</a> <a href=/w>Weather</a></div><div>"
+            + "".join(f"<p>{p}</p>" for p in prose)
+            + "</div><div><a href=/a>Older news</a></div><div><a href=/b>Write to us</a></div><div>Page 2</div>")
+    assert main_text(html_text.train(), page) == " ".join(prose)
+
+
+def test_trees_grow_the_best_split():
+    """Against a search over all single splits."""
+    rng = np.random.default_rng(9)
+    for _ in range(50):
+        rows, keep = rng.integers(0, 5, (12, 3)).astype(float), rng.random(12) < 0.5
+        right = max([max(keep.sum(), 12 - keep.sum())] + [
+            max(keep[low].sum(), (~keep[low]).sum()) + max(keep[~low].sum(), (~keep[~low]).sum())
+            for f in range(3) for limit in range(5) for low in [rows[:, f] <= limit]])
+        assert (html_text.decide(html_text.grow(rows, keep, 12), rows) == keep).sum() >= right
+
+
 # ------------------------------------------------------------------ byte-level BPE and token counts
 
 @pytest.fixture(scope="module")
