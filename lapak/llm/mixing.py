@@ -17,6 +17,7 @@ from lapak.session import materialize
 
 # A ticket's upper bits name its slice: 4096 slices over the range of a long.
 _SLICE_SHIFT = 52
+_LAST_SLICE = (1 << 63 - _SLICE_SHIFT) - 1
 
 
 def _ticket(seed: int) -> Column:
@@ -59,6 +60,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sha
 def _draws(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source: its target, the whole repetitions, and the ticket below which documents come once more.
 
+    ``all_more`` tells that all of them do.
+
     The cut is found in two steps, so that no source is ever sorted whole:
     sums over slices of the ticket range give the slice that holds it, and
     only that slice's documents are ordered.
@@ -85,12 +88,14 @@ def _draws(sized: DataFrame, targets: DataFrame) -> DataFrame:
         .where(F.col("upto") - F.col("size") / 2 > F.col("wanted"))
         .groupBy("source").agg(F.min("ticket").alias("cut"))
     )
-    # No document of the edge slice is past the cut: the next slice starts there.
-    after = edges.select("source", F.shiftleft(F.col("slice") + 1, _SLICE_SHIFT).alias("after"))
+    # No document of the edge slice is past the cut: the next slice starts there, unless it was the last one.
+    after = edges.select("source", (F.col("slice") == _LAST_SLICE).alias("at_end"),
+                         F.when(F.col("slice") < _LAST_SLICE, F.shiftleft(F.col("slice") + 1, _SLICE_SHIFT)).alias("after"))
     return (
         plans.alias("p").join(cuts.alias("c"), F.col("p.source").eqNullSafe(F.col("c.source")), "left")
         .join(after.alias("a"), F.col("p.source").eqNullSafe(F.col("a.source")), "left")
-        .select("p.source", "p.source_size", "p.target", "p.whole", F.coalesce("cut", "after").alias("cut"))
+        .select("p.source", "p.source_size", "p.target", "p.whole", F.coalesce("cut", "after").alias("cut"),
+                F.coalesce(F.col("cut").isNull() & F.col("at_end"), F.lit(False)).alias("all_more"))
     )
 
 
@@ -111,7 +116,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sh
     draws = materialize(_draws(sized, source_targets(sizes, weights, share, max_epochs)))
     rows = documents.select(F.struct(*documents.columns).alias("document"), word_count(F.col("text")).alias("size"),
                             F.col("source").alias("of"), _ticket(seed).alias("ticket"))
-    once_more = (F.col("ticket") < F.col("cut")).cast("int")
+    once_more = (F.col("all_more") | (F.col("ticket") < F.col("cut"))).cast("int")
     return rows.join(broadcast_if_small(draws), F.col("of").eqNullSafe(F.col("source"))).select(
         "document", "size", "source_size", "target", (F.col("whole") + F.coalesce(once_more, F.lit(0))).alias("copies"))
 

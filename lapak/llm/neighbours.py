@@ -5,6 +5,8 @@ random signs and a fast Hadamard transform) and puts a vector into the
 bucket of the signed axis that it then lies nearest to. A query looks into
 the buckets of its nearest axes in every table, not just the first. All that
 it finds there is ranked by the exact distance on the original vectors.
+Queries that find fewer rows than they ask for, as in a small table or a
+cluster far from all others, are held against every row.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapak.session import materialize
+
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
     """Fast Hadamard transform of each row; the length is a power of two."""
@@ -113,9 +117,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, tabl
         return pa.table(out, pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("distance", pa.float64())]))
 
     columns = ["bucket", "part", "id", "vector"]
-    found = stored.select(columns).groupBy("bucket", "part").cogroup(
-        asked.select(columns).groupBy("bucket", "part")).applyInArrow(rank, "query_id long, id long, distance double")
-    # Tables find the same rows again; each query has tables * probes * k of them at most per part.
-    order = Window.partitionBy("query_id").orderBy("distance", "id")
-    return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", F.col("rank").cast("int"), "id", "distance")
+
+    def search(rows: DataFrame, queries: DataFrame) -> DataFrame:
+        found = rows.select(columns).groupBy("bucket", "part").cogroup(
+            queries.select(columns).groupBy("bucket", "part")).applyInArrow(rank, "query_id long, id long, distance double")
+        # Tables find the same rows again; each query has tables * probes * k of them at most per part.
+        order = Window.partitionBy("query_id").orderBy("distance", "id")
+        return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    found = materialize(search(stored, asked))
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = materialize(usable(queries).dropDuplicates(["id"]).join(full, "id", "left_anti"))
+    if not short.isEmpty():
+        # In the first table every row stands in one bucket: these few queries go to all of them, block by block.
+        first = stored.where(F.col("bucket") < 2**24)
+        everywhere = first.select("bucket", "part").distinct().toDF("bucket", "part").crossJoin(short.toDF("id", "vector"))
+        complete = search(first, everywhere)
+        found = found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(complete)
+    return found.select("query_id", F.col("rank").cast("int"), "id", "distance")

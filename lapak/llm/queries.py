@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lapak.llm import (byte_bpe, collocations, exact_dedup, html_text, line_dedup, mixing, neighbours, quality_model,
                        quality_rules, simhash, token_counts, toxicity)
 from lapak.llm.words import BLANKS, broadcast_if_small
-from lapak.session import new_version_dir, publish
+from lapak.session import materialize, new_version_dir, publish
 from lapak.sources.tables import read_table
 
 
@@ -135,10 +135,25 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    A document is told by its id and its text, so that another text with the
+    same id stays if it is in no group, and rows that repeat both leave one.
+    Null ids come last; without any other id, equal fingerprints are a group.
+    """
+    rows = simhash.near_duplicates(docs).withColumn(
+        "group", F.coalesce(F.col("component_id").cast("string"), F.concat(F.lit("f"), "fingerprint")))
+    document = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content")
+    counted = materialize(rows.groupBy("group", document.alias("document")).agg(F.count(F.lit(1)).alias("n")))
+    stays = counted.groupBy("group").agg(F.min("document").alias("stays"))
+    goes = counted.join(stays, "group").where("document <> stays").select("document.doc_id", "document.content")
+    again = counted.join(stays, "group").where("document = stays and n > 1").select("document.doc_id", "document.content")
+    same = F.col("d.doc_id").eqNullSafe(F.col("o.doc_id")) & (F.xxhash64("d.text") == F.col("o.content"))
+    single = docs.alias("d").join(goes.unionByName(again).alias("o"), same, "left_anti")
+    if again.isEmpty():
+        return single.select(*docs.columns)
+    repeated = docs.alias("d").join(again.alias("o"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.select(*docs.columns).unionByName(repeated.select(*docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -51,14 +51,16 @@ def fingerprint(text: str | None, shingle: int = 4, seed: int = 42) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
-    """(doc_id, bits) of every document; bits is the fingerprint as a signed long."""
+    """(doc_id, content, bits) of every document: a hash of its text, and the fingerprint, both as signed longs."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(text, shingle) for text in batch.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("content"), pa.array(bits.view(np.int64))],
+                                             ["doc_id", "content", "bits"])
         release()
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, bits long")
+    return documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), "text").mapInArrow(
+        sign, "doc_id long, content long, bits long")
 
 
 def _bands(bands: int) -> list[tuple[int, int]]:
@@ -131,7 +133,7 @@ def _links(members: DataFrame, max_bits: int, most: int) -> DataFrame:
 
 def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4, bands: int | None = None,
                     shard_rows: int = 8_000) -> DataFrame:
-    """The group of each document: doc_id, fingerprint (16 hex digits), component_id.
+    """The group of each document: doc_id, fingerprint (16 hex digits), component_id, and content (xxhash64 of the text).
 
     component_id is the smallest doc_id that links lead to. A null or blank
     text has the fingerprint 0 and is linked like any other. Rows with a null
@@ -150,4 +152,4 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4, b
     found = connected_components(_links(shards(named, max_bits, bands, depth), max_bits, 4 * shard_rows))
     groups = named.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
     return prints.join(groups, "bits", "left").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "content")

@@ -224,6 +224,21 @@ def test_neighbours_are_exact_when_all_buckets_are_read(spark):
     assert np.allclose([r[3] for r in rows], [w[3] for w in want], rtol=0, atol=1e-12)
 
 
+def test_small_tables_and_clusters_give_all_neighbours(spark):
+    """Tables of a few vectors, and a cluster of three apart from all others."""
+    rng = np.random.default_rng(5)
+    for n in (1, 6, 12):
+        vectors = rng.normal(size=(n, 64))
+        stored = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+        found = neighbours.nearest_neighbours(stored, stored.where("id = 0"), 10, probes=2).collect()
+        assert sorted(r.id for r in found) == list(range(1, min(n, 11))) or n == 12 and len(found) == 10
+    vectors = np.vstack((rng.normal(size=(200, 16)) + 5, rng.normal(size=(3, 16)) * 0.01 - 5))
+    stored = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    found = neighbours.nearest_neighbours(stored, stored.where("id = 200"), 10, tables=2, probes=1)
+    want = np.argsort(((vectors - vectors[200]) ** 2).sum(1), kind="stable")[1:11]
+    assert [r.id for r in sorted(found.collect(), key=lambda r: r["rank"])] == want.tolist()
+
+
 def test_recall_of_hashed_search(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 64))
@@ -307,6 +322,18 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     assert mixing.mix_sources(documents(spark, [])).count() == 0
 
 
+def test_documents_of_the_last_tickets_are_taken_too(spark):
+    """One document a source, wherever its ticket lies: a target of over half its size takes it."""
+    tickets = [(1 << 63) - 5, ((1 << 63) - (1 << 52)), -(1 << 63), 0, (1 << 62) + 9]
+    sized = spark.createDataFrame([(f"s{i}", 100, t) for i, t in enumerate(tickets)], "source string, size long, ticket long")
+    targets = spark.createDataFrame([(f"s{i}", 100, 83.0) for i in range(5)], "source string, source_size long, target double")
+    draws = mixing._draws(sized, targets)
+    taken = sized.join(draws, "source").where("all_more or ticket < cut")
+    assert taken.count() == 5
+    none = mixing._draws(sized, targets.withColumn("target", F.lit(17.0)))
+    assert sized.join(none, "source").where("all_more or ticket < cut").count() == 0
+
+
 # ------------------------------------------------------------------ learned scores
 
 def labelled(spark, make, n=300, seed=7):
