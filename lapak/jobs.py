@@ -23,6 +23,7 @@ from lapak.session import publish
 from lapak.sources import exports, imports
 from lapak.streaming import streams
 from lapak.sources import tables
+from lapak.sources.files import DatasetNotFoundError
 from lapak.sources.listings import normalize_listings as _normalize
 from lapak.sources.listings import scan_sources as _scan
 
@@ -124,7 +125,7 @@ def catalog_metadata(spark: SparkSession, folder: str) -> DataFrame:
         catalog = tables.catalog_rows(spark, folder)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err):
-            raise search.DatasetNotFoundError(f"no catalog in {folder}") from err
+            raise DatasetNotFoundError(f"no catalog in {folder}") from err
         raise
     return search.catalog_metadata(cat.conform_catalog(catalog))
 
@@ -201,6 +202,17 @@ def price_history(spark: SparkSession, folder: str) -> DataFrame:
     return market.price_history(_normalize(tables.listing_rows(spark, folder), "arrived_at"))
 
 
+def price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical asking price of each phone model, month by month."""
+    return market.price_trend(_normalize(tables.listing_rows(spark, folder), "arrived_at"))
+
+
+def compare_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each available listing's asking price against those of the same model and condition."""
+    return market.compare_offers(tables.catalog_rows(spark, folder), _cleaned(spark, folder), _registry(spark, folder),
+                                 tables.page_snapshots(spark, folder))
+
+
 # ------------------------------------------------------------------- rating
 
 def _phrases(spark: SparkSession, folder: str) -> DataFrame:

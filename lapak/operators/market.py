@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapak.functions.phones import phone_type
 from lapak.functions.text import WS_CLASS, clean
 from lapak.functions.times import parse_event_time, utc_day
 from lapak.functions.urls import with_canonical
 from lapak.operators import catalog as cat
 from lapak.operators import labels as lab
+from lapak.operators.joins import join_uneven
+from lapak.session import materialize
 from lapak.sources.listings import marketplace_of
 
 
@@ -38,6 +41,56 @@ def price_by_model(catalog: DataFrame, cleaned: DataFrame, registry: DataFrame)
         F.median("amount").alias("median"), F.max("amount").alias("highest"))
 
 
+def price_trend(normalized: DataFrame) -> DataFrame:
+    """Typical asking price per phone model and month, with the change from the month before.
+
+    ``normalized`` has normalized source rows with ``arrived_at``, which
+    stands in for a missing collection time. A link counts once a month, with
+    the last amount it showed then. Output: month, phone_type, listings,
+    median (exact) and change, null if the month before has none.
+    """
+    at = F.coalesce(parse_event_time(F.col("timestamp")), F.col("arrived_at"))
+    seen = normalized.select("link", at.alias("at"), "file_name", "line_no", "title", price_amount(F.col("price")).alias("amount"))
+    last = seen.where("amount is not null").groupBy("link", F.trunc(utc_day("at"), "month").alias("month")).agg(
+        F.max(F.struct("at", "file_name", "line_no", "title", "amount")).alias("last"))
+    models = last.select("month", phone_type(F.col("last.title")).alias("phone_type"), F.col("last.amount").alias("amount"))
+    months = models.groupBy("month", "phone_type").agg(F.count(F.lit(1)).alias("listings"), F.median("amount").alias("median"))
+    before = months.select(F.add_months("month", 1).alias("month"), "phone_type", F.col("median").alias("before"))
+    return months.join(before, ["month", "phone_type"], "left").select(
+        "month", "phone_type", "listings", "median", (F.col("median") - F.col("before")).alias("change"))
+
+
+def compare_offers(catalog: DataFrame, cleaned: DataFrame, registry: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Each available listing's asking price next to those of its peers: same phone model and condition.
+
+    Listings whose page is gone, without an item link or without an amount
+    take no part. Output: seq, link, phone_type, condition_rating, amount,
+    peers, median (exact), discount (1 - amount / median) and price_rank
+    (equal amounts share one).
+
+    Peers are counted per amount first: a popular model costs as many rows as
+    it has different prices, and listings meet their peers' figures by a join
+    that splits popular prices.
+    """
+    types, _ = lab.backfill_phone_types(catalog, registry)
+    prices = cat.refresh_prices(catalog.select("seq", "link", "price"), cleaned)
+    listed = with_canonical(
+        types.select("seq", marketplace_of(F.coalesce("source", F.lit(""))).alias("marketplace"), "link", "phone_type",
+                     clean("condition_rating").alias("condition_rating")), "link", "marketplace")
+    gone = listing_availability(catalog, snapshots).where("state = 'gone'").select("marketplace", "link")
+    offers = listed.where("link is not null").join(gone, ["marketplace", "link"], "left_anti").join(
+        prices.select("seq", price_amount(F.col("price")).alias("amount")), "seq").where("amount is not null")
+    offers = materialize(offers.select("seq", "link", F.struct("phone_type", "condition_rating").alias("model"), "amount",
+                                       F.struct("phone_type", "condition_rating", "amount").alias("price")))
+    by_price = offers.groupBy("model", "amount", "price").agg(F.count(F.lit(1)).alias("n"))
+    cheaper = Window.partitionBy("model").orderBy("amount").rowsBetween(Window.unboundedPreceding, -1)
+    medians = offers.groupBy("model").agg(F.count(F.lit(1)).alias("peers"), F.median("amount").alias("median"))
+    ranks = by_price.withColumn("price_rank", F.coalesce(F.sum("n").over(cheaper), F.lit(0)) + 1).join(medians, "model")
+    return join_uneven(offers, ranks.select("price", "n", "peers", "median", "price_rank"), "price", "n", ["seq"]).select(
+        "seq", "link", "model.*", "amount", "peers", "median",
+        F.when(F.col("median") != 0, 1 - F.col("amount") / F.col("median")).alias("discount"), "price_rank")
+
+
 def listing_availability(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per catalog link: online, gone or unchecked, by the newest check of its page.
 

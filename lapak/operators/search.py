@@ -39,10 +39,6 @@ _BLOCK = MAX_LIMIT
 _KEYS = ["s_key", "r_key", "q_key"]
 
 
-class DatasetNotFoundError(FileNotFoundError):
-    """The catalog to search does not exist."""
-
-
 def _off(value) -> bool:
     return value is None or value == ""
 

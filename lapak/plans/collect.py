@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import itertools
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,11 +66,13 @@ def collection_state(rows: DataFrame, marketplace: str) -> DataFrame:
 
 
 def collect_marketplace(snapshots: DataFrame, link_lines: DataFrame, rows: DataFrame, marketplace: str,
-                        stored: DataFrame | None = None, migrate: bool = True) -> CollectionRun:
+                        stored: DataFrame | None = None, migrate: bool = True,
+                        table: str = "source_tables") -> CollectionRun:
     """One collection run for ``marketplace``.
 
     ``stored`` is the stored sequence to start from (by default the
-    marketplace's source files in ``rows``).
+    marketplace's source files in ``rows``). ``table`` names what the new source
+    table is published as.
     """
     own = rows.where(marketplace_of("file_name") == marketplace)
     require_columns(own.where(F.col("file_name").endswith(".csv")))
@@ -91,7 +94,7 @@ def collect_marketplace(snapshots: DataFrame, link_lines: DataFrame, rows: DataF
     extracted = publish(pages.extract_listings(parsed), "extracted")
     quarantined = publish(pages.quarantine_pages(extracted), "quarantined_pages")
     wanted = extracted.join(frontier, ["marketplace", "link"], "left_semi")
-    after = publish(col.upsert_listings(stored, col.incoming_sequence(wanted)), "source_tables")
+    after = publish(col.upsert_listings(stored, col.incoming_sequence(wanted)), table)
 
     # Counts are taken from what is stored, so a repeated stage can't double them.
     counts = publish(run_counts(
@@ -134,19 +137,22 @@ def source_tables_as_rows(tables: DataFrame) -> DataFrame:
 
 def collect_and_analyze(snapshots: DataFrame, link_lines: DataFrame, rows: DataFrame, catalog: DataFrame,
                         phone_labels: DataFrame, phrases: DataFrame) -> AnalysisRun:
-    """Collect every marketplace, then analyze only if every collection succeeded."""
+    """Collect every marketplace, then analyze only if every collection succeeded.
+
+    Each marketplace's new source table is staged first. Only when all are
+    there are they published together, as one version: if a marketplace
+    fails, the source tables stay what they were, for all of them.
+    """
     runs, failures = [], []
     for m in MARKETPLACES:
         try:
-            runs.append(collect_marketplace(snapshots, link_lines, rows, m))
+            runs.append(collect_marketplace(snapshots, link_lines, rows, m, table="staged_source_tables"))
         except Exception as err:  # a failed marketplace blocks the analysis below
             failures.append((m, err))
     if failures:
         names = ", ".join(m for m, _ in failures)
         raise RuntimeError(f"collection failed for {names}; analysis not started") from failures[0][1]
-    tables = runs[0].source_table
-    for r in runs[1:]:
-        tables = tables.unionByName(r.source_table)
+    tables = publish(reduce(DataFrame.unionByName, [run.source_table for run in runs]), "source_tables")
     cleaned = scan_sources(source_tables_as_rows(tables))
     return analyze_catalog(catalog, cleaned, phone_labels, phrases)
 

@@ -14,10 +14,13 @@ empty or missing cell reads as ''.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapak.session import new_version_dir
+from lapak.session import materialize, new_version_dir
 
 BOM = "﻿"
 
@@ -89,38 +92,63 @@ def first_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.where(F.col("block") == 0).groupBy("file").agg(F.min_by("value", "mid").alias("header"))
 
 
-def read_delimited(spark: SparkSession, path: str, columns: list[str], missing_as_null: bool = False) -> DataFrame:
-    """Read every delimited file under ``path`` by header name.
-
-    Adds ``file`` (the file's path) and ``row_in_file`` (0-based record
-    index in the file). Empty cells read as ''; a column a file lacks is ''
-    too, or null with ``missing_as_null``. A multi-line file is never split, so its records
-    arrive in order in one task; the index is the record's
-    ``monotonically_increasing_id`` minus the file's smallest one.
-    """
+def _scans(spark: SparkSession, path: str) -> list[DataFrame]:
+    """One scan per header layout, each over all files that share it."""
     heads = first_lines(spark, path).withColumn("header", F.regexp_replace("header", f"^{BOM}", ""))
     heads = heads.withColumn("sep", F.when(F.col("header").contains("|"), F.lit("|")).otherwise(F.lit(",")))
     heads = heads.withColumn("line_sep", F.when(F.col("header").endswith("\r"), F.lit("\r\n")).otherwise(F.lit("\n")))
     heads = heads.withColumn("header", F.regexp_replace("header", "\r$", ""))
-    # One row per distinct (delimiter, record end, header): as many scans as
-    # there are header layouts, each over all files that share it.
     groups = heads.groupBy("sep", "line_sep", "header").agg(F.collect_list("file").alias("files")).collect()
-    parts = []
+    if not groups:
+        raise FileNotFoundError(f"no delimited files under {path}")
+    scans = []
     for g in groups:
         raw = spark.read.options(**READ_OPTIONS).option("sep", g["sep"]).option("lineSep", g["line_sep"]).csv(g["files"])
-        raw = raw.toDF(*[c.lstrip(BOM) for c in raw.columns])
-        absent = F.lit(None).cast("string") if missing_as_null else F.lit("")
-        cols = [F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) if c in raw.columns else absent.alias(c)
-                for c in columns]
-        parts.append(raw.select(
-            F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("_mid"), *cols))
-    if not parts:
-        raise FileNotFoundError(f"no delimited files under {path}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    from lapak.session import materialize
+        scans.append(raw.toDF(*[c.lstrip(BOM) for c in raw.columns]))
+    return scans
+
 
-    out = materialize(out)
+def _numbered(scans: list[DataFrame], *columns: Callable[[DataFrame], Column]) -> DataFrame:
+    """The scans as one table, with ``file`` and ``row_in_file`` (0-based).
+
+    A multi-line file is never split, so its records arrive in order in one
+    task; the index is the record's ``monotonically_increasing_id`` minus the
+    file's smallest one.
+    """
+    out = materialize(reduce(DataFrame.unionByName, [raw.select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("_mid"),
+        *[column(raw) for column in columns]) for raw in scans]))
     firsts = out.groupBy("file").agg(F.min("_mid").alias("_first"))
     return out.join(firsts, "file").withColumn("row_in_file", F.col("_mid") - F.col("_first")).drop("_mid", "_first")
+
+
+def _cell(raw: DataFrame, name: str, absent: Column) -> Column:
+    return F.coalesce(F.col(f"`{name}`"), F.lit("")) if name in raw.columns else absent
+
+
+def read_delimited(spark: SparkSession, path: str, columns: list[str], missing_as_null: bool = False) -> DataFrame:
+    """Read every delimited file under ``path`` by header name.
+
+    Adds ``file`` (the file's path) and ``row_in_file`` (0-based record
+    index in the file). Empty cells read as ''; a column a file lacks is ''
+    too, or null with ``missing_as_null``.
+    """
+    absent = F.lit(None).cast("string") if missing_as_null else F.lit("")
+    return _numbered(_scans(spark, path), *[lambda raw, c=c: _cell(raw, c, absent).alias(c) for c in columns])
+
+
+def read_table_as_it_is(spark: SparkSession, path: str) -> DataFrame:
+    """A table stored in several delimited part files, whatever its columns: position, columns, cells.
+
+    ``position`` counts from 0 in file-name order and runs on from part to
+    part; it is a file's first position, from one row per file, plus the
+    record's place in the file. ``columns`` holds the header's names, and
+    ``cells`` the values in the same order, empty ones as ''.
+    """
+    rows = _numbered(
+        _scans(spark, path), lambda raw: F.array(*map(F.lit, raw.columns)).alias("columns"),
+        lambda raw: F.array(*[_cell(raw, c, F.lit("")) for c in raw.columns]).alias("cells"))
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("file").agg(F.count(F.lit(1)).alias("n")).select(
+        "file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return rows.join(starts, "file").select((F.col("start") + F.col("row_in_file")).alias("position"), "columns", "cells")

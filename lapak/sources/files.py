@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lapak import CATALOG_COLUMNS, SOURCE_COLUMNS
 from lapak.functions.text import blank
 from lapak.session import new_version_dir
-from lapak.sources.delimited import read_delimited
+from lapak.sources.delimited import read_delimited, read_table_as_it_is
 
 _NAME = r"([^/]*)$"
 
@@ -42,18 +42,31 @@ def read_source_files(spark: SparkSession, folder: str, pattern: str = "*.csv")
     )
 
 
-def read_catalog_file(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """The pipe-delimited catalog as stored, with ``seq`` from its record order.
+class DatasetNotFoundError(FileNotFoundError):
+    """The catalog to read does not exist."""
 
-    Missing cells read as ''. A missing file raises ``FileNotFoundError``.
-    """
+
+def scan_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The stored catalog as it is: position, columns and cells of every record, over all its part files."""
     try:
-        rows = read_delimited(spark, path, columns or CATALOG_COLUMNS)
+        return read_table_as_it_is(spark, path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or isinstance(err, FileNotFoundError):
-            raise FileNotFoundError(f"no catalog at {path}") from err
+            raise DatasetNotFoundError(f"no catalog at {path}") from err
         raise
-    return rows.select(F.col("row_in_file").alias("seq"), *(columns or CATALOG_COLUMNS))
+
+
+def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
+    """The stored catalog as a table: ``seq``, the nine catalog columns, then any others that it has.
+
+    A column that the catalog lacks is ''. All its parts have one header.
+    """
+    rows = scan_catalog(spark, path)
+    first = rows.select("columns").first()
+    found = first["columns"] if first else []
+    names = [*CATALOG_COLUMNS, *(c for c in found if c not in (*CATALOG_COLUMNS, "seq"))]
+    return rows.select(F.col("position").alias("seq"), *[
+        (F.get("cells", F.lit(found.index(c))) if c in found else F.lit("")).alias(c) for c in names])
 
 
 def read_link_lists(spark: SparkSession, folder: str) -> DataFrame:

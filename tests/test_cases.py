@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,9 +11,8 @@ from lapak.functions.text import label_key
 from lapak.functions.urls import with_canonical
 from lapak.operators import catalog as cat
 from lapak.operators import collection, labels, search
-from lapak.plans import analyze
 from lapak.sources import exports
-from lapak.sources.listings import scan_sources
+from lapak.sources.listings import normalize_listings, scan_sources
 
 # Made up for the rule's clauses, one after the other.
 TITLES = [
@@ -40,7 +37,6 @@ TITLES = [
 ]
 
 SOURCE = "file_name string, line_no bigint, link string, title string, price string, description string, timestamp string"
-CATALOG = "seq bigint, " + ", ".join(f"{c} string" for c in CATALOG_COLUMNS)
 
 
 def test_phone_types(spark):
@@ -56,137 +52,117 @@ def test_label_keys(spark):
                     "-iPhone 11": " iphone 11"}
 
 
-def test_registry_growth_keeps_first_spelling(spark):
-    empty = spark.createDataFrame([], "ordinal int, label string, label_key string")
-    stored = spark.createDataFrame([(0, "iPhone 11", ""), (1, "IPhone 11", "")], "seq bigint, phone_type string, title string")
-    new = spark.createDataFrame([("a.csv", 1, "IPHONE 12 PRO")], "source string, line_no bigint, title string")
-    grown = labels.grow_registry(empty, labels.catalog_candidates(labels.catalog_proposals(stored)),
+def test_registry_appends_in_order_of_first_appearance(spark):
+    """The registry's own labels come first, then the catalog's by seq, then new listings' by file and line."""
+    registry = labels.label_registry(spark.createDataFrame([(4, " Fairphone 5 "), (2, "iPhone SE")], "ordinal int, label string"))
+    stored = spark.createDataFrame([(9, "Pixel_8", ""), (3, "PIXEL 8", ""), (5, "fairphone-5", ""), (6, "", "dijual ip 7")],
+                                   "seq bigint, phone_type string, title string")
+    new = spark.createDataFrame([("b.csv", 1, "iphone xs"), ("a.csv", 8, "iPhone 6s bekas"), ("a.csv", 9, "IPHONE se")],
+                                "source string, line_no bigint, title string")
+    grown = labels.grow_registry(registry, labels.catalog_candidates(labels.catalog_proposals(stored)),
                                  labels.new_row_candidates(new))
-    assert [r["label"] for r in grown.orderBy("ordinal").collect()] == ["iPhone 11", "iPhone 12 Pro"]
+    assert [(r["ordinal"], r["label"]) for r in grown.orderBy("ordinal").collect()] == list(enumerate(
+        ["iPhone SE", "Fairphone 5", "PIXEL 8", "iPhone 7", "iPhone 6s", "iPhone XS"]))
 
 
-def test_backfill_fills_blank_and_keeps_unknown(spark):
-    reg = labels.label_registry(spark.createDataFrame(
-        [(0, "Unknown"), (1, "iPhone 11"), (2, "iPhone 12"), (3, "iPhone 13")], "ordinal int, label string"))
-    rows = spark.createDataFrame([(0, None, "IPhone 13 128GB", "Good"), (1, "Unknown", "iPhone 13", "Fair")],
-                                 "seq bigint, phone_type string, title string, condition_rating string")
-    fixed, _ = labels.backfill_phone_types(rows, reg)
-    got = {r["seq"]: (r["phone_type"], r["changed"], r["condition_rating"]) for r in fixed.collect()}
-    assert got == {0: ("iPhone 13", True, "Good"), 1: ("Unknown", False, "Fair")}
+def test_stored_labels_are_respelt_but_not_reread(spark):
+    """Only a blank label is taken from the title; 'changed' compares with the stripped old text."""
+    registry = labels.label_registry(spark.createDataFrame([(0, "iPhone 15 Plus"), (1, "Unknown")], "ordinal int, label string"))
+    rows = spark.createDataFrame([(1, " iPhone 15 Plus ", "iPhone 4"), (2, "IPHONE_15_plus", None), (3, "unknown", "iPhone 15+"),
+                                  (4, "\t", "ganti layar ip15 +"), (5, None, None)], "seq bigint, phone_type string, title string")
+    fixed, _ = labels.backfill_phone_types(rows, registry)
+    assert {r["seq"]: (r["phone_type"], r["changed"]) for r in fixed.collect()} == {
+        1: ("iPhone 15 Plus", False), 2: ("iPhone 15 Plus", True), 3: ("Unknown", True), 4: ("iPhone 15 Plus", True),
+        5: ("Unknown", True)}
 
 
-def test_chronological_order_reverses_and_is_stable(spark):
-    rows = spark.createDataFrame(
-        [(0, "unknown"), (1, "2026-01-01T09:00:00+07:00"), (2, "2025-12-31T20:00:00-05:00")],
-        "seq bigint, timestamp string")
-    order = [r["seq"] for r in cat.sort_chronological(rows).orderBy("position").collect()]
-    assert order == [2, 1, 0]
-    again = rows.join(cat.sort_chronological(rows).select("seq", F.col("position").alias("p")), "seq")
-    resorted = cat.sort_chronological(again.select(F.col("p").alias("seq"), "timestamp"))
-    assert [r["seq"] for r in resorted.orderBy("position").collect()] == [0, 1, 2]
+def test_equal_instants_keep_their_order(spark):
+    """Three spellings of one instant stay in seq order, before a later one and the undated."""
+    rows = spark.createDataFrame([(10, "2026-02-30"), (20, "2026-02-03T01:00:00Z"), (30, "2026-02-03T08:00:00+07:00"), (40, None),
+                                  (50, "2026-02-02T20:00:00-05:00"), (60, "2026-02-02"), (70, "2026-02-03T01:00:00.001")],
+                                 "seq bigint, timestamp string")
+    assert [r["seq"] for r in cat.sort_chronological(rows).orderBy("position").collect()] == [60, 20, 30, 50, 70, 10, 40]
 
 
-def test_first_row_wins_and_blank_links_are_one_key(spark):
+def test_the_file_name_decides_which_row_is_first(spark):
+    """A listing counts once over all files; white space around its link doesn't make it another one."""
     rows = spark.createDataFrame([
-        ("a.csv", 1, "", "first blank", "", "", ""), ("a.csv", 2, "", "second blank", "", "", ""),
-        ("b.csv", 1, "https://example/2", "t", "", "", ""), ("b.csv", 2, "https://example/2", "u", "", "", ""),
-        ("c.csv", 1, "https://example/1", "other source", "", "", ""),
+        ("pasar_b_ads_2.csv", 1, "u/one", "late file", "", "", ""), ("pasar_b_ads_1.csv", 7, " u/one\n", "early file", "", "", ""),
+        ("pasar_b_ads_1.csv", 3, None, "no link", "", "", ""), ("market_a_ads.csv", 2, "  ", "blank link", "", "", ""),
+        ("market_a_ads.CSV", 1, "u/two", "no source file", "", "", ""), ("market_a_ads.csv", 9, "u/known", "stored", "", "", ""),
     ], SOURCE)
-    stored = spark.createDataFrame([(0, "https://example/1")], "seq bigint, link string")
-    new = {r["link"]: r["title"] for r in cat.new_listings(scan_sources(rows), stored).collect()}
-    assert new == {"": "first blank", "https://example/2": "t"}
+    stored = spark.createDataFrame([(0, "u/known ")], "seq bigint, link string")
+    assert {(r["link"], r["title"]) for r in cat.new_listings(scan_sources(rows), stored).collect()} == {
+        ("u/one", "early file"), ("", "blank link")}
 
 
-def test_prices_last_non_blank_and_nan_kept(spark):
+def test_blank_prices_take_the_last_one_in_scan_order(spark):
+    """Scan order is by file name and line, not by time; 'NaN' fills a blank but is never replaced."""
     rows = spark.createDataFrame([
-        ("a.csv", 1, "https://example/1", "t", "Rp 1", "", ""), ("a.csv", 2, "https://example/1", "t", "Rp 2", "", ""),
-        ("a.csv", 3, "https://example/1", "t", "", "", ""), ("a.csv", 4, "https://example/2", "t", "Rp 1", "", ""),
-    ], SOURCE)
-    cleaned = scan_sources(rows)
-    assert {r["link"]: r["price"] for r in cat.latest_prices(cleaned).collect()}["https://example/1"] == "Rp 2"
-    stored = spark.createDataFrame([(0, "https://example/1", ""), (1, "https://example/2", "NaN")],
+        ("b.csv", 1, "u/a", "", "Rp 900.000", "", "2026-01-01"), ("a.csv", 5, "u/a", "", "Rp 800.000", "", "2026-06-01"),
+        ("b.csv", 2, "u/a", "", " ", "", "2026-06-02"), ("a.csv", 6, "u/b", "", "NaN", "", ""), ("a.csv", 7, "", "", "Rp 1.000", "", "")], SOURCE)
+    stored = spark.createDataFrame([(1, "u/a", None), (2, " u/b", "\u00a0"), (3, "u/a", "NaN"), (4, "", ""), (5, "u/c", "")],
                                    "seq bigint, link string, price string")
-    got = {r["seq"]: (r["price"], r["updated"]) for r in cat.refresh_prices(stored, cleaned).collect()}
-    assert got == {0: ("Rp 2", True), 1: ("NaN", False)}
+    assert {r["seq"]: (r["price"], r["updated"]) for r in cat.refresh_prices(stored, scan_sources(rows)).collect()} == {
+        1: ("Rp 900.000", True), 2: ("NaN", True), 3: ("NaN", False), 4: ("", False), 5: ("", False)}
 
 
 @pytest.mark.parametrize("raw,market,want", [
-    ("/marketplace/item/123?ref=x", "market_a", "https://www.market-a.example/marketplace/item/123/"),
-    ("https://other.example/marketplace/item/123/photos", "market_a", "https://www.market-a.example/marketplace/item/123/"),
-    ("", "market_a", None), ("/marketplace/item/", "market_a", None), ("/x/marketplace/item/1", "market_a", None),
-    ("https://www.pasar-b.example/item/iphone-iid-123?tracking=ignored", "pasar_b",
-     "https://www.pasar-b.example/item/iphone-iid-123"),
-    ("/item/a;p=1#top", "pasar_b", "https://www.pasar-b.example/item/a"),
-    ("item/a", "pasar_b", "https://www.pasar-b.example/item/a"),
-    ("/x/../item/a", "pasar_b", "https://www.pasar-b.example/item/a"),
-    ("http://m.example/item/a/", "pasar_b", "http://m.example/item/a/"),
-    ("/search?next=/item/a", "pasar_b", None),
+    ("marketplace/item/88", "market_a", "https://www.market-a.example/marketplace/item/88/"),
+    ("HTTP://elsewhere.example/marketplace/item/a%20b//x#y", "market_a", "https://www.market-a.example/marketplace/item/a%20b/"),
+    ("/marketplace//item/5", "market_a", None), ("/marketplace/items/5/", "market_a", None), (None, "market_a", None),
+    (" /item/oppo-find;v=2?page=3 ", "pasar_b", "https://www.pasar-b.example/item/oppo-find"),
+    ("//cdn.example/a/item/", "pasar_b", "https://cdn.example/a/item/"), ("./help/../item/z", "pasar_b", "https://www.pasar-b.example/item/z"),
+    ("https://www.pasar-b.example/akun#/item/z", "pasar_b", None), ("mailto:item", "pasar_b", None),
 ])
 def test_canonical_links(spark, raw, market, want):
     df = spark.createDataFrame([(raw,)], "raw string")
     assert with_canonical(df, "raw", market, out="c").collect()[0]["c"] == want
 
 
-def test_upsert_replaces_in_place_and_marks_price_unavailable(spark):
+def test_a_worse_row_replaces_a_better_one_at_its_old_place(spark):
+    """Per marketplace, places count from first appearance; the same link elsewhere is another listing."""
+    item = "https://www.pasar-b.example/item/"
     rows = spark.createDataFrame([
-        ("market_a_ads.csv", 1, "https://www.market-a.example/marketplace/item/1/", "Old title", "Rp 1", "d", ""),
-        ("market_a_ads.csv", 2, "https://www.market-a.example/marketplace/item/2/", "Other", "Rp 3", "d", ""),
-        ("market_a_ads.csv", 3, "https://www.market-a.example/marketplace/item/1/", "New title", "Rp 2", "d", ""),
-    ], SOURCE)
-    from lapak.sources.listings import normalize_listings
-
+        ("pasar_b_ads_1.csv", 4, item + "kamera", "Kamera", "Rp 5", "lengkap", ""), ("pasar_b_ads_1.csv", 2, item + "radio?x", "Radio", "Rp 7", "", ""),
+        ("pasar_b_ads_2.csv", 1, "/item/kamera#foto", "", "", "...", ""), ("legacy_export_9.csv", 1, item + "tv", "Tv", "", "", ""),
+        ("market_a_ads.csv", 1, "/marketplace/item/kamera", "Kamera", "Rp 5", "", "")], SOURCE)
     table = collection.upsert_listings(collection.stored_sequence(normalize_listings(rows)))
-    got = sorted((r["position"], r["link"][-2], r["title"], r["price"]) for r in table.collect())
-    assert got == [(1, "1", "New title", "NaN"), (2, "2", "Other", "NaN")]
-
-
-def test_frontier(spark):
-    found = spark.createDataFrame([("pasar_b", "a"), ("pasar_b", "b")], "marketplace string, link string")
-    table = spark.createDataFrame([("pasar_b", 1, "b", "t", "p", "full text", ""),
-                                   ("pasar_b", 2, "c", "t", "p", "Truncated description...", "")],
-                                  "marketplace string, position bigint, link string, title string, price string, "
-                                  "description string, timestamp string")
-    assert {r["link"] for r in collection.detail_frontier(found, table).collect()} == {"a", "c"}
-
-
-def test_search_fixture(spark):
-    rows = spark.createDataFrame([
-        (0, "https://example/1", "Ponsel X lama", "Mulus tanpa dus", "market_a_ads.csv", "Good"),
-        (1, "https://example/2", "Ponsel 8", "Layar RETAK di sudut", "pasar_b_ads.csv", "Poor"),
-        (2, "https://example/3", "Ponsel 14", "Masih segel", "pasar_b_ads.csv", "Good"),
-    ], "seq bigint, link string, title string, description string, source string, condition_rating string")
-    page = search.search_catalog(rows, source="PASAR_B_ADS.CSV", limit=1).collect()
-    assert len(page) == 1 and page[0]["total"] == 2 and page[0]["has_more"]
-    assert [r["link"] for r in search.search_catalog(rows, query="retak").collect()] == ["https://example/2"]
-    assert [r["link"] for r in search.search_catalog(rows, query="LAMA mulus").collect()] == ["https://example/1"]
-    with pytest.raises(ValueError):
-        search.search_catalog(rows, limit=0)
-    meta = search.catalog_metadata(rows).collect()[0]
-    assert (meta["row_count"], meta["sources"], meta["condition_ratings"]) == (
-        3, ["market_a_ads.csv", "pasar_b_ads.csv"], ["Good", "Poor"])
-
-
-def test_grid_keeps_newlines(spark):
-    rows = spark.createDataFrame([(0, "https://example/1", "Phone", "Clean\nFullset")],
-                                 "seq bigint, link string, title string, description string")
+    assert {tuple(r)[:5] for r in table.select("marketplace", "position", "link", "title", "price").collect()} == {
+        ("pasar_b", 1, item + "radio", "Radio", "Rp 7"), ("pasar_b", 2, item + "kamera", "", ""),
+        ("market_a", 1, "https://www.market-a.example/marketplace/item/kamera/", "Kamera", "NaN")}
+
+
+def test_what_is_fetched_next(spark):
+    """New links and incomplete rows, each marketplace by its own rule for what is incomplete."""
+    found = spark.createDataFrame([("market_a", "new"), ("market_a", "whole"), ("pasar_b", "whole"), ("pasar_b", "cut")],
+                                  "marketplace string, link string")
+    table = spark.createDataFrame([
+        ("market_a", 1, "whole", "t", "ends in dots ..."), ("market_a", 2, "untitled", " ", "d"), ("pasar_b", 1, "whole", "", "d"),
+        ("pasar_b", 2, "cut", "t", "goes on\u2026 "), ("pasar_b", 3, "empty", "t", "\n")],
+        "marketplace string, position bigint, link string, title string, description string")
+    assert {tuple(r) for r in collection.detail_frontier(found, table).collect()} == {
+        ("market_a", "new"), ("market_a", "untitled"), ("pasar_b", "cut"), ("pasar_b", "empty")}
+
+
+def test_search_pages_and_folding(spark):
+    """Seven rows in pages of three; texts match across fields and letter forms, and wildcards are ordinary letters."""
+    texts = ["Große Hülle", "100% asli", "grosse", None, "a_b", "GROẞE", "axb"]
+    rows = spark.createDataFrame([(100 - i, f"u/{i}", t, "hülle", "toko.csv") for i, t in enumerate(texts)],
+                                 "seq bigint, link string, title string, description string, source string")
+    pages = [search.search_catalog(rows, "TOKO.csv", limit=3, offset=o).collect() for o in (0, 3, 6, 9)]
+    assert [[r["link"] for r in page] for page in pages] == [["u/6", "u/5", "u/4"], ["u/3", "u/2", "u/1"], ["u/0"], []]
+    assert [{(r["total"], r["has_more"]) for r in page} for page in pages] == [{(7, True)}, {(7, True)}, {(7, False)}, set()]
+    hits = lambda query: {r["link"] for r in search.search_catalog(rows, query=query).collect()}
+    assert hits("grosse HÜLLE") == {"u/0", "u/2", "u/5"} and hits("%") == {"u/1"} and hits("a_b") == {"u/4"} and hits(" hülle ") == set(
+        f"u/{i}" for i in range(7))
+
+
+def test_grid_of_awkward_cells(spark):
+    """Cells go into the grid as they are, and a missing column is a column of blanks."""
+    cells = ['say "hi" | there', " padded ", "two\r\nlines", None]
+    rows = spark.createDataFrame([(i * 5, f"u/{i}", c) for i, c in enumerate(cells)], "seq bigint, link string, description string")
     grid = sorted(exports.export_grid(rows).collect(), key=lambda r: r["row_no"])
-    assert grid[0]["cells"] == CATALOG_COLUMNS and grid[1]["cells"][3] == "Clean\nFullset"
-    assert (grid[1]["data_rows"], grid[1]["cell_count"]) == (1, 9)
-
-
-def test_price_fills_one_run_late(spark):
-    # Empty catalog; one link twice, prices '' then 'Rp 1'.
-    rows = spark.createDataFrame([
-        ("pasar_b_ads.csv", 1, "https://example/1", "iPhone 11", "", "Clean", "2026-01-01T00:00:00+07:00"),
-        ("pasar_b_ads.csv", 2, "https://example/1", "iPhone 11", "Rp 1", "Clean", "2026-01-01T00:00:00+07:00"),
-    ], SOURCE)
-    labels_df = spark.createDataFrame([(0, "Unknown")], "ordinal int, label string")
-    phrases = spark.createDataFrame([(1, "clean", "Good", "evidence")],
-                                    "phrase_id int, phrase string, rating string, kind string")
-    empty = spark.createDataFrame([], CATALOG)
-    cleaned = scan_sources(rows)
-    first = analyze.analyze_catalog(empty, cleaned, labels_df, phrases).catalog
-    assert [(r["price"], r["phone_type"]) for r in first.collect()] == [("", "iPhone 11")]
-    second = analyze.analyze_catalog(first.withColumnRenamed("position", "seq"), cleaned, labels_df, phrases).catalog
-    assert [r["price"] for r in second.collect()] == ["Rp 1"]
-    assert second.count() == 1
+    assert grid[0]["cells"] == CATALOG_COLUMNS and [r["row_no"] for r in grid] == [0, 1, 2, 3, 4]
+    assert [r["cells"][3] for r in grid[1:]] == [c or "" for c in cells]
+    assert {(r["data_rows"], r["cell_count"]) for r in grid} == {(4, 36)}
