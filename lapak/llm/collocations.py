@@ -118,14 +118,16 @@ def _text_blocks(documents: DataFrame, block_words: int) -> DataFrame:
 def _frequent(rows: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """(the frequent keys of each block with their numbers, one row per frequent key: lang, key, n, id).
 
-    ``rows`` has a block's distinct keys: block, lang, key, at and n. A key
-    has no more rows than there are blocks.
+    ``rows`` has a block's distinct keys: block, lang, key, n, and ``at`` where
+    a key isn't its own number in the block. A key has no more rows than there
+    are blocks.
     """
     total = F.sum("n").over(Window.partitionBy("lang", "key"))
+    at = F.col("at" if "at" in rows.columns else "key").alias("at")
     kept = publish(rows.withColumn("n", total).where(F.col("n") >= least), "frequent_phrases")
     ranked = with_group_position(kept.select("lang", "key", "n").distinct(), ["lang"], [F.col("n").desc(), F.col("key")], "id")
     ids = ranked.select("lang", "key", "n", "id")
-    return kept.select("block", "lang", "key", "at").join(ids.drop("n"), ["lang", "key"]).select("block", "at", "id"), ids
+    return kept.select("block", "lang", "key", at).join(ids.drop("n"), ["lang", "key"]).select("block", "at", "id"), ids
 
 
 def _longer(blocks: DataFrame, numbered: DataFrame, size: int) -> DataFrame:
@@ -172,7 +174,7 @@ def _keys(grams: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
 def phrase_counts(documents: DataFrame, longest: int = 5, least: int = 100,
                   block_words: int = 3_000_000) -> tuple[DataFrame, DataFrame]:
     """(words per lang: lang, total; every word and phrase found ``least`` times or more: lang, phrase, size, n)."""
-    blocks = publish(_text_blocks(documents, block_words), "phrase_blocks")
+    blocks = publish(_text_blocks(documents, block_words), "phrase_blocks", compression="zstd")
     names = blocks.select("block", "lang", F.posexplode(F.arrays_zip("names", "counts")).alias("at", "of")).select(
         "block", "lang", F.col("of.names").alias("key"), F.col("at").cast("long"), F.col("of.counts").alias("n"))
     totals = names.groupBy("lang").agg(F.sum("n").alias("total"))
@@ -181,9 +183,9 @@ def phrase_counts(documents: DataFrame, longest: int = 5, least: int = 100,
     levels = [words]
     state = blocks.select("block", "lang", F.lit(None).cast("binary").alias("grams"), "words")
     for size in range(1, longest):
-        state = publish(_longer(state, numbered, size), "phrase_blocks")
+        state = publish(_longer(state, numbered, size), "phrase_blocks", compression="zstd")
         pairs = state.select("block", "lang", F.explode(F.arrays_zip("keys", "counts")).alias("of")).select(
-            "block", "lang", F.col("of.keys").alias("key"), F.col("of.keys").alias("at"), F.col("of.counts").alias("n"))
+            "block", "lang", F.col("of.keys").alias("key"), F.col("of.counts").alias("n"))
         state = state.select("block", "lang", "grams", "words")
         numbered, ids = _frequent(pairs, least)
         # A phrase's text is that of its beginning and the last word's.
