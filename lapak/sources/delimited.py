@@ -51,12 +51,13 @@ READ_OPTIONS = {
 
 
 def write_delimited(df: DataFrame, columns: list[str], path: str | None = None, table: str = "delimited",
-                    split_by: str | None = None, order: list[str] | None = None) -> str:
+                    split_by: str | None = None, order: list[str] | None = None, parts: int | None = None) -> str:
     """Write ``columns`` of ``df`` as headed pipe-delimited text to a new folder.
 
     With ``split_by``, each value of that column becomes its own folder
     (``<split_by>=<value>``) holding one file, rows in ``order``. Without
-    it, rows are range-sorted by ``order`` and written as ordered parts.
+    it, rows are range-sorted by ``order`` and written as ordered parts, about
+    ``parts`` of them if that is given.
     Returns the folder; Spark writes ``_SUCCESS`` there once all parts are
     complete.
     """
@@ -69,7 +70,9 @@ def write_delimited(df: DataFrame, columns: list[str], path: str | None = None,
         out.write.mode("errorifexists").options(**WRITE_OPTIONS).partitionBy(split_by).csv(path)
     else:
         out = df.select(*(order or []), *columns)
-        if order:
+        if order and parts:
+            out = out.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+        elif order:
             out = out.orderBy(*order)
         out.select(*columns).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
     return path
