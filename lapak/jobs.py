@@ -16,7 +16,7 @@ from lapak.functions.phones import phone_type as phone_type_of
 from lapak.functions.times import parse_event_time
 from lapak.functions.urls import with_canonical
 from lapak.operators import catalog as cat
-from lapak.operators import classifier, collection, insights, labels, market, pages, profiles, rating, search
+from lapak.operators import bulk_search, classifier, collection, insights, labels, market, pages, profiles, rating, search
 from lapak.plans import analyze as analyze_plan
 from lapak.plans import collect as collect_plan
 from lapak.session import publish
@@ -105,7 +105,7 @@ def search_catalog(spark: SparkSession, folder: str, source=None, condition_rati
 
 def serve_search_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored search request answered against the catalog."""
-    return search.answer_requests(tables.search_requests(spark, folder), tables.catalog_rows(spark, folder))
+    return bulk_search.answer_requests(tables.search_requests(spark, folder), tables.catalog_rows(spark, folder))
 
 
 def listing_by_link(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,23 +5,8 @@ case-folded equality) and by free text (case-folded literal substring of
 title, description and reason joined by spaces, so a match may span
 fields), then returns one page in stored (``seq``) order with totals.
 
-``search_catalog`` answers one call. ``answer_requests`` answers a whole
-table of calls at once without pairing every call with every row:
-
-* identical filter combinations are answered once;
-* calls without free text meet rows through an equi-join on the (folded
-  source, folded rating) key, each row offering the four wildcard forms
-  of its key;
-* free text: while the distinct queries fit a size bound, each task scans
-  every row's case-folded text once with an Aho-Corasick automaton of the
-  queries; beyond it, a character n-gram index anchors each query on its
-  rarest n-gram and only rows holding that n-gram are checked with
-  ``contains``;
-* ranks within a combination come from seq-range buckets (local row
-  numbers plus prefix sums of bucket counts), so a combination matching
-  most of the catalog is still ranked by many tasks;
-* a page spans at most two 500-row blocks of ranks, so pages meet their
-  rows through an equi-join on (combination, block).
+``search_catalog`` answers one call; ``lapak.operators.bulk_search`` answers a
+whole table of them.
 """
 
 from __future__ import annotations
@@ -35,8 +20,6 @@ from lapak.operators.ordering import with_group_position
 
 MAX_LIMIT = 500
 DEFAULT_LIMIT = 100
-_BLOCK = MAX_LIMIT
-_KEYS = ["s_key", "r_key", "q_key"]
 
 
 def _off(value) -> bool:
@@ -150,247 +133,6 @@ def catalog_metadata(catalog: DataFrame, delimiter: str = "|") -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- bulk search
-
-def _null_if_off(c: Column) -> Column:
-    return F.when(c.isNull() | (c == ""), F.lit(None).cast("string")).otherwise(casefold(c))
-
-
-def prepare_requests(requests: DataFrame) -> DataFrame:
-    """Folded filters, page bounds and validity of each request."""
-    limit = F.coalesce(F.col("limit_n"), F.lit(DEFAULT_LIMIT))
-    offset = F.coalesce(F.col("offset_n"), F.lit(0))
-    return requests.select(
-        "request_id",
-        _null_if_off(F.col("source")).alias("s_key"),
-        _null_if_off(F.col("condition_rating")).alias("r_key"),
-        _null_if_off(F.col("query")).alias("q_key"),
-        limit.cast("bigint").alias("limit"),
-        offset.cast("bigint").alias("offset"),
-        ((limit >= 1) & (limit <= MAX_LIMIT) & (offset >= 0)).alias("valid"),
-    )
-
-
-def _join_on_keys(left: DataFrame, right: DataFrame, how: str = "inner", keys=_KEYS,
-                  extra: list[str] = ()) -> DataFrame:
-    """Join on the filter keys (null matches null) plus ``extra`` equal columns.
-
-    The right side's key columns are renamed first, so two sides derived
-    from the same requests never clash; the output keeps the left keys.
-    """
-    r = right
-    for k in [*keys, *extra]:
-        r = r.withColumnRenamed(k, f"_r_{k}")
-    cond = None
-    for k in keys:
-        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-        cond = c if cond is None else cond & c
-    for k in extra:
-        cond = cond & (F.col(k) == F.col(f"_r_{k}"))
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in [*keys, *extra]])
-
-
-def _grams(text: Column, k: Column) -> Column:
-    """Distinct substrings of length ``k`` of ``text`` (the whole text when shorter)."""
-    n = F.greatest(F.length(text) - k + 1, F.lit(1))
-    return F.array_distinct(
-        F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(text, i, k))
-    )
-
-
-# Distinct free-text queries are matched with one automaton per task when
-# they fit these bounds; beyond them the n-gram index join takes over.
-MAX_AUTOMATON_QUERIES = 200_000
-MAX_AUTOMATON_BYTES = 32 << 20
-
-HIT_SCHEMA = "seq bigint, link string, fs string, fr string, q_key string"
-
-
-def _automaton_hits(catalog: DataFrame, queries_list: list[str]) -> DataFrame:
-    """(seq, link, folded source, folded rating, query) for every query found in a row's text.
-
-    Each task builds an Aho-Corasick automaton of the queries once and
-    scans every row's case-folded text once, so the work is linear in the
-    text plus the hits, not rows times queries.
-    """
-    import pandas as pd
-
-    # Shipped once per executor as a broadcast variable, not with every task.
-    shared = catalog.sparkSession.sparkContext.broadcast(queries_list)
-
-    def run(batches):
-        import ahocorasick
-
-        queries = shared.value
-        automaton = ahocorasick.Automaton()
-        for i, q in enumerate(queries):
-            automaton.add_word(q, i)
-        automaton.make_automaton()
-        for pdf in batches:
-            out = {"seq": [], "link": [], "fs": [], "fr": [], "q_key": []}
-            for seq, link, src, rat, title, desc, reason in zip(
-                    pdf["seq"], pdf["link"], pdf["source"], pdf["condition_rating"], pdf["title"],
-                    pdf["description"], pdf["condition_reason"]):
-                text = " ".join(v if isinstance(v, str) else "" for v in (title, desc, reason)).casefold()
-                found = {i for _, i in automaton.iter(text)}
-                if not found:
-                    continue
-                fs = (src if isinstance(src, str) else "").casefold()
-                fr = (rat if isinstance(rat, str) else "").casefold()
-                for i in found:
-                    out["seq"].append(seq)
-                    out["link"].append(link if isinstance(link, str) else "")
-                    out["fs"].append(fs)
-                    out["fr"].append(fr)
-                    out["q_key"].append(queries[i])
-            yield pd.DataFrame(out, columns=list(out)).astype({"seq": "int64"})
-
-    cols = [F.coalesce(F.col(c), F.lit("")).alias(c) if c in catalog.columns else F.lit("").alias(c)
-            for c in ("link", "source", "condition_rating", "title", "description", "condition_reason")]
-    return catalog.select(F.col("seq").cast("bigint").alias("seq"), *cols).mapInPandas(run, HIT_SCHEMA)
-
-
-def _ngram_hits(cat: DataFrame, queries: DataFrame) -> DataFrame:
-    """The same hits through a character n-gram index, for query sets of any size."""
-    queries = queries.withColumn("k", F.least(F.length("q_key"), F.lit(3)))
-    qgrams = queries.select("q_key", "k", F.explode(_grams(F.col("q_key"), F.col("k"))).alias("gram"))
-    sizes = qgrams.select("k", "gram").distinct()
-    # Only the gram sizes the queries use (at most three) are indexed.
-    ks = sorted(r["k"] for r in queries.select("k").distinct().collect())
-    index = None
-    for k in ks:
-        part = cat.select("seq", F.lit(k).alias("k"), F.explode(_grams(F.col("text"), F.lit(k))).alias("gram"))
-        index = part if index is None else index.unionByName(part)
-    if index is None:
-        return cat.sparkSession.createDataFrame([], HIT_SCHEMA)
-    index = index.join(sizes, ["k", "gram"], "left_semi")
-    freq = index.groupBy("k", "gram").agg(F.count(F.lit(1)).alias("df"))
-    anchors = qgrams.join(freq, ["k", "gram"]).groupBy("q_key").agg(
-        F.min_by(F.struct("k", "gram"), F.struct("df", "gram")).alias("a")
-    ).select("q_key", F.col("a.k").alias("k"), F.col("a.gram").alias("gram"))
-    candidates = index.join(anchors, ["k", "gram"]).select("q_key", "seq")
-    verified = candidates.join(cat, "seq").where(F.col("text").contains(F.col("q_key")))
-    return verified.select("seq", "link", "fs", "fr", "q_key")
-
-
-def match_requests(catalog: DataFrame, combos: DataFrame, use_automaton: bool | None = None) -> DataFrame:
-    """(s_key, r_key, q_key, seq, link) for every filter combination and matching row."""
-    cat = catalog.select(
-        F.col("seq").cast("bigint").alias("seq"),
-        F.coalesce("link", F.lit("")).alias("link"),
-        casefold(F.coalesce(F.col("source"), F.lit(""))).alias("fs"),
-        casefold(F.coalesce(F.col("condition_rating"), F.lit(""))).alias("fr"),
-    )
-
-    # Without free text: each row offers its key with each part wildcarded.
-    plain = combos.where(F.col("q_key").isNull()).select("s_key", "r_key")
-    none = F.lit(None).cast("string")
-    offered = cat.select(
-        "seq", "link",
-        F.explode(F.array(
-            F.struct(F.col("fs").alias("s"), F.col("fr").alias("r")),
-            F.struct(none.alias("s"), F.col("fr").alias("r")),
-            F.struct(F.col("fs").alias("s"), none.alias("r")),
-            F.struct(none.alias("s"), none.alias("r")),
-        )).alias("k"),
-    ).select("seq", "link", F.col("k.s").alias("s_key"), F.col("k.r").alias("r_key"))
-    plain_hits = offered.join(
-        plain, offered["s_key"].eqNullSafe(plain["s_key"]) & offered["r_key"].eqNullSafe(plain["r_key"])
-    ).select(plain["s_key"], plain["r_key"], F.lit(None).cast("string").alias("q_key"), "seq", "link")
-
-    texts = combos.where(F.col("q_key").isNotNull())
-    queries = texts.select("q_key").distinct()
-    stats = queries.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("q_key")).alias("bytes")).first()
-    n, size = stats["n"], stats["bytes"] or 0
-    if n == 0:
-        return plain_hits
-    if use_automaton is None:
-        use_automaton = n <= MAX_AUTOMATON_QUERIES and size <= MAX_AUTOMATON_BYTES
-    if use_automaton:
-        # Bounded just above: the query list travels with each task.
-        hits = _automaton_hits(catalog, [r["q_key"] for r in queries.collect()])
-    else:
-        indexed = catalog.select(
-            F.col("seq").cast("bigint").alias("seq"), F.coalesce("link", F.lit("")).alias("link"),
-            casefold(F.coalesce(F.col("source"), F.lit(""))).alias("fs"),
-            casefold(F.coalesce(F.col("condition_rating"), F.lit(""))).alias("fr"),
-            casefold(search_text(catalog)).alias("text"),
-        )
-        hits = _ngram_hits(indexed, queries)
-    text_hits = texts.join(hits, "q_key").where(
-        (F.col("s_key").isNull() | (F.col("s_key") == F.col("fs")))
-        & (F.col("r_key").isNull() | (F.col("r_key") == F.col("fr")))
-    ).select("s_key", "r_key", "q_key", "seq", "link")
-    return plain_hits.unionByName(text_hits)
-
-
-def rank_matches(hits: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame]:
-    """Rank of each hit within its combination by seq, and each combination's total."""
-    bounds = hits.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
-    width = max(1, -(-(hi - lo + 1) // buckets))
-    b = hits.withColumn("bucket", F.floor((F.col("seq") - F.lit(lo)) / F.lit(width)).cast("int"))
-    local = b.withColumn(
-        "local", F.row_number().over(Window.partitionBy(*_KEYS, "bucket").orderBy("seq")) - 1
-    )
-    counts = b.groupBy(*_KEYS, "bucket").agg(F.count(F.lit(1)).alias("n"))
-    # One row per (combination, bucket): small next to the hits.
-    before = F.coalesce(
-        F.sum("n").over(Window.partitionBy(*_KEYS).orderBy("bucket")
-                        .rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0),
-    )
-    prefix = counts.withColumn("before", before)
-    ranked = _join_on_keys(local, prefix.drop("n"), extra=["bucket"]).select(
-        *_KEYS, "seq", "link", (F.col("before") + F.col("local")).cast("bigint").alias("rank"))
-    totals = counts.groupBy(*_KEYS).agg(F.sum("n").cast("bigint").alias("total"))
-    return ranked, totals
-
-
-def answer_requests(requests: DataFrame, catalog: DataFrame, buckets: int | None = None,
-                    use_automaton: bool | None = None) -> DataFrame:
-    """Answer every search request: one row per returned listing, or one row when none.
-
-    Output: request_id, valid, total, has_more, position, link.
-    """
-    spark = requests.sparkSession
-    if buckets is None:
-        buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    req = prepare_requests(requests)
-    valid = req.where("valid")
-    combos = valid.select(*_KEYS).distinct()
-    hits = match_requests(catalog, combos, use_automaton)
-    ranked, totals = rank_matches(hits, buckets)
-
-    asked = _join_on_keys(valid, totals, "left").select(
-        "request_id", *_KEYS, "limit", "offset",
-        F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("total"),
-    )
-    returned = F.greatest(F.lit(0), F.least(F.col("limit"), F.col("total") - F.col("offset")))
-    asked = asked.withColumn("has_more", (F.col("offset") + returned) < F.col("total"))
-
-    first_block = F.floor(F.col("offset") / F.lit(_BLOCK))
-    last_block = F.floor((F.col("offset") + F.col("limit") - 1) / F.lit(_BLOCK))
-    wants = asked.where(returned > 0).select(
-        "request_id", *_KEYS, "offset", "limit",
-        F.explode(F.sequence(first_block, last_block)).alias("block"),
-    )
-    blocks = ranked.withColumn("block", F.floor(F.col("rank") / F.lit(_BLOCK)))
-    page = _join_on_keys(wants, blocks, extra=["block"]).where(
-        (F.col("rank") >= F.col("offset")) & (F.col("rank") < F.col("offset") + F.col("limit"))
-    ).select("request_id", F.col("rank").alias("position"), "link")
-
-    answered = asked.join(page, "request_id", "left").select(
-        "request_id", F.lit(True).alias("valid"), "total", "has_more", "position", "link"
-    )
-    invalid = req.where(~F.col("valid")).select(
-        "request_id", F.lit(False).alias("valid"), F.lit(None).cast("bigint").alias("total"),
-        F.lit(None).cast("boolean").alias("has_more"), F.lit(None).cast("bigint").alias("position"),
-        F.lit(None).cast("string").alias("link"),
-    )
-    return answered.unionByName(invalid)
-
-
 # Reference SQL (DuckDB) for lookups, filter values and metadata.
 LISTING_BY_LINK_SQL = """
 WITH req AS (SELECT DISTINCT link FROM listing_rows WHERE link IS NOT NULL),

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from lapak import CATALOG_COLUMNS, SOURCE_COLUMNS
 from lapak.functions.phones import phone_type
 from lapak.functions.text import clean
+from lapak.operators import bulk_search, pages, rating
 from lapak.operators import catalog as cat
 from lapak.operators import labels as lab
-from lapak.operators import pages, rating, search
 from lapak.session import storage_root
 from lapak.sources.listings import require_columns
 
@@ -131,7 +131,7 @@ def search_request_stream(spark: SparkSession, folder: str, pattern: str, schema
                           checkpoint: str, max_files: int | None = None) -> None:
     """Answer search requests as they arrive; answers go to ``<state>/answers``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(search.answer_requests(batch, catalog), f"{state}/answers", batch_id)
+        write_batch(bulk_search.answer_requests(batch, catalog), f"{state}/answers", batch_id)
 
     run_until_caught_up(file_stream(spark, folder, pattern, schema, max_files), handle, checkpoint)
 

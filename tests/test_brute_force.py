@@ -10,6 +10,8 @@ import pandas as pd
 
 from lapak import jobs
 from lapak.functions.text import label_key
+from lapak.operators import bulk_search
+from lapak.sources import tables
 from tests import rules as ref
 
 
@@ -158,10 +160,9 @@ def test_duplicate_content_listings(spark, sf001):
     assert _set(jobs.duplicate_content_listings(spark, sf001), ["link", "group_id", "group_size"]) == want
 
 
-def test_serve_search_requests_ngram_path(spark, sf001):
-    from lapak.operators.search import answer_requests
-    from lapak.sources import tables
-
-    out = answer_requests(tables.search_requests(spark, sf001), tables.catalog_rows(spark, sf001), use_automaton=False)
+def test_search_in_narrow_ranges_and_small_slices(spark, sf001):
+    """Pages that span many ranges, and filters that travel in several slices, give the same answers."""
+    out = bulk_search.answer_requests(tables.search_requests(spark, sf001), tables.catalog_rows(spark, sf001),
+                                      range_rows=37, slice_filters=60)
     got = _set(out, ["request_id", "valid", "total", "has_more", "position", "link"])
     assert got == ref.answer(ref.table(sf001, "search_requests"), ref.table(sf001, "catalog_rows"))
