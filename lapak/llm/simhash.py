@@ -5,13 +5,15 @@ have it. Fingerprints at most ``max_bits`` apart are linked, and documents
 connected by links form one group.
 
 The search runs on a forest of vantage-point trees. Each tree measures
-Hamming distance on its own band of the 64 bits: as ``max_bits`` differences
-can't be many in every band, each linked pair is within
-``max_bits // bands`` of each other in at least one tree. Inner nodes send a
-fingerprint to the branch of its distance to the node's vantage point. By
-the triangle inequality, partners lie on branches whose distance differs by
-no more than the radius, so all other branches are pruned, and a fingerprint
-near a branch's boundary also visits the shards across it. In each shard,
+Hamming distance on its own band of the 64 bits, and has a radius. The radii
+are such that ``max_bits`` differences can't exceed all of them at once, so
+each linked pair is within the radius of at least one tree. Every node has a
+vantage point of its own, and sends a fingerprint to the branch of its
+distance to that point. By the triangle inequality, a partner lies on a
+branch whose distance differs by no more than the radius; as each differing
+bit moves a distance by one, all distances on the way down differ by even
+numbers or all by odd ones. Other branches are pruned, and a fingerprint near
+a branch's boundary also visits the shards across it. In each shard,
 distances over all 64 bits give exact pairs.
 """
 
@@ -19,7 +21,6 @@ from __future__ import annotations
 
 import itertools
 import math
-import random
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,30 +64,51 @@ def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:
         sign, "doc_id long, content long, bits long")
 
 
-def _bands(bands: int) -> list[tuple[int, int]]:
-    """(first bit, number of bits) of each band of the 64 bits."""
+def trees(max_bits: int, bands: int) -> list[tuple[int, int]]:
+    """(mask, radius) of each tree: pairs within ``max_bits`` are within the radius on at least one mask."""
     edges = [64 * i // bands for i in range(bands + 1)]
-    return [(a, b - a) for a, b in itertools.pairwise(edges)]
+    # A pair that every tree misses differs by radius + 1 bits in each band: max_bits + 1 together.
+    radii = [(max_bits + 1 + i) // bands - 1 for i in range(bands)]
+    return [((1 << high) - (1 << low), radius) for (low, high), radius in zip(itertools.pairwise(edges), radii) if radius >= 0]
 
 
-def shards(prints: DataFrame, max_bits: int, bands: int, depth: int, seed: int = 5) -> DataFrame:
-    """Each fingerprint once per shard that it belongs to or visits: node, bits, shard.
+def visits(radius: int, depth: int) -> list[tuple[int, ...]]:
+    """How far from its own branch a fingerprint goes at each level, once per shard that it visits.
 
-    A shard is a leaf: the tree's number and the distances to the vantage
-    points on the way down. Visits go to later branches only, so that one of
-    two partners visits the other.
+    The first step aside leads to a farther branch, so that one of two
+    partners visits the other.
     """
-    draw, radius = random.Random(seed), max_bits // bands
-    leaves = []
-    for tree, (low, width) in enumerate(_bands(bands)):
-        mask = ((1 << width) - 1) << low
-        points = [draw.getrandbits(64) & mask for _ in range(depth)]
-        signed = [p - (1 << 64) if p >> 63 else p for p in (mask, *points)]
-        far = [F.bit_count(F.col("bits").bitwiseAND(F.lit(signed[0])).bitwiseXOR(F.lit(p))) for p in signed[1:]]
-        for steps in itertools.product(range(-radius, radius + 1), repeat=depth):
-            if steps >= (0,) * depth:
-                leaves.append(F.array(F.lit(tree), *(d + F.lit(step) for d, step in zip(far, steps))))
-    return prints.select("node", "bits", F.explode(F.array(*leaves)).alias("shard"))
+    return [steps for steps in itertools.product(range(-radius, radius + 1), repeat=depth)
+            if steps >= (0,) * depth and len({step % 2 for step in steps}) == 1]
+
+
+def vantage_points(nodes: np.ndarray) -> np.ndarray:
+    """A pseudo-random 64-bit point for each node number (the mixing function of SplitMix64)."""
+    mixed = nodes + np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ (mixed >> np.uint64(31))
+
+
+def shards(prints: DataFrame, max_bits: int, bands: int, depth: int) -> DataFrame:
+    """Each fingerprint once per shard that it belongs to or visits: node, bits, shard (a leaf's number)."""
+    forest = [(tree, mask, steps) for tree, (mask, radius) in enumerate(trees(max_bits, bands))
+              for steps in visits(radius, depth)]
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch.column("bits").to_numpy().view(np.uint64)
+            for tree, mask, steps in forest:
+                at, exists = np.full(len(bits), tree, np.uint64), np.ones(len(bits), bool)
+                for step in steps:
+                    points = vantage_points(at)
+                    branch = np.bitwise_count((bits ^ points) & np.uint64(mask)).astype(np.int64) + step
+                    exists &= (branch >= 0) & (branch <= mask.bit_count())
+                    at = points + branch.view(np.uint64)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(at.view(np.int64))],
+                                                 ["node", "bits", "shard"]).filter(pa.array(exists))
+
+    return prints.select("node", "bits").mapInArrow(descend, "node long, bits long, shard long")
 
 
 def close_groups(bits: np.ndarray, max_bits: int) -> np.ndarray:
@@ -139,16 +161,16 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4, b
     text has the fingerprint 0 and is linked like any other. Rows with a null
     doc_id get a fingerprint and the group's id, but name no group: alone,
     theirs is null. Repeated rows come back as often as they came; an empty
-    table gives no rows. ``bands`` is the number of trees (``max_bits`` + 1
-    unless given: then partners agree on a whole band, and no boundary is
-    crossed); the result is the same for any number.
+    table gives no rows. ``bands`` is the number of trees
+    (``max_bits`` unless given); the result is the same for any number. Trees
+    grow deeper with the table, so that shards keep to about ``shard_rows``.
     """
-    bands = bands or max_bits + 1
+    bands = bands or max(1, max_bits)
     prints = materialize(fingerprints(documents, shingle))
     # Exact copies are one node, named by their smallest id.
     named = materialize(prints.where("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("node")))
-    # About a sixth of the fingerprints share their distance to a vantage point.
-    depth = max(1, math.ceil(math.log(max(1, named.count() / shard_rows), 6)))
+    # About a seventh of the fingerprints share their distance to a vantage point.
+    depth = max(1, math.ceil(math.log(max(1, named.count() / shard_rows), 7)))
     found = connected_components(_links(shards(named, max_bits, bands, depth), max_bits, 4 * shard_rows))
     groups = named.join(found, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
     return prints.join(groups, "bits", "left").select(

@@ -72,7 +72,7 @@ def test_fingerprints_match_their_definition():
         assert simhash.fingerprint(text) == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize("bands", [5, 3, 1])
+@pytest.mark.parametrize("bands", [5, 4, 3, 1])
 def test_vantage_point_search_finds_every_linked_pair(spark, bands):
     """Chains and clusters of fingerprints around random ones, for trees with and without boundary visits."""
     rng = np.random.default_rng(1)
