@@ -15,7 +15,8 @@ longer:
    are, so little is left to count after the first pairs.
 
 What travels is a block's distinct words and pairs, never a row per word of
-text, and no table is held whole by any task.
+text, and no table is held whole by any task. Pairs travel packed: a hash deals
+them to buckets, and a block sends one compressed row to each.
 """
 
 from __future__ import annotations
@@ -38,9 +39,12 @@ from lapak.session import materialize, publish
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _ONE_END = bytes.maketrans(_PIECE_ENDS, b"." * len(_PIECE_ENDS))
 
-_BLOCK = "block long, lang string, grams binary, words binary"
+_PAIRS = pa.struct([("bucket", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
 _STATE = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("grams", pa.binary()), ("words", pa.binary()),
-                    ("keys", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))])
+                    ("pairs", pa.list_(_PAIRS))])
+_FREQUENT = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("bucket", pa.int64()), ("keys", pa.binary()),
+                       ("found", pa.list_(pa.int64())), ("n", pa.list_(pa.int64()))])
+_NUMBERED = pa.schema([("block", pa.int64()), ("at", pa.binary()), ("id", pa.binary())])
 
 
 def pieces(text: str | None) -> list[bytes]:
@@ -48,15 +52,24 @@ def pieces(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().translate(_ONE_END).replace(b".", b" . ").split()
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """32-bit numbers, compressed byte by byte: high bytes are mostly alike."""
-    planes = np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+def pack(numbers: np.ndarray, size: int = 4) -> bytes:
+    """Whole numbers of ``size`` bytes, compressed byte by byte: high bytes are mostly alike."""
+    planes = np.ascontiguousarray(numbers.astype(f"<i{size}").view(np.uint8).reshape(-1, size).T)
     return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
-def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+def unpack(packed: bytes, size: int = 4) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(planes.T).view(f"<i{size}").ravel()
+
+
+def pack_sorted(keys: np.ndarray) -> bytes:
+    """Ascending 64-bit numbers, stored as the steps between them."""
+    return pack(np.diff(keys, prepend=0), 8)
+
+
+def unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, 8))
 
 
 def count_pairs(first: np.ndarray, second: np.ndarray, side: int = 1024) -> tuple[np.ndarray, np.ndarray]:
@@ -116,21 +129,70 @@ def _text_blocks(documents: DataFrame, block_words: int) -> DataFrame:
 
 
 def _frequent(rows: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """(the frequent keys of each block with their numbers, one row per frequent key: lang, key, n, id).
+    """(the frequent words of each block with their numbers, one row per frequent word: lang, key, n, id).
 
-    ``rows`` has a block's distinct keys: block, lang, key, n, and ``at`` where
-    a key isn't its own number in the block. A key has no more rows than there
-    are blocks.
+    ``rows`` has a block's distinct words: block, lang, key, ``at`` (the
+    word's number in the block) and n. A word has no more rows than there are
+    blocks.
     """
     total = F.sum("n").over(Window.partitionBy("lang", "key"))
-    at = F.col("at" if "at" in rows.columns else "key").alias("at")
     kept = publish(rows.withColumn("n", total).where(F.col("n") >= least), "frequent_phrases")
     ranked = with_group_position(kept.select("lang", "key", "n").distinct(), ["lang"], [F.col("n").desc(), F.col("key")], "id")
     ids = ranked.select("lang", "key", "n", "id")
-    return kept.select("block", "lang", "key", at).join(ids.drop("n"), ["lang", "key"]).select("block", "at", "id"), ids
+    return kept.select("block", "lang", "key", "at").join(ids.drop("n"), ["lang", "key"]).select("block", "at", "id"), ids
+
 
+def _by_bucket(keys: np.ndarray, counts: np.ndarray, buckets: int) -> list[dict]:
+    """A block's distinct keys and their counts, packed by bucket (a hash of the key)."""
+    bucket = (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(buckets)
+    order = np.lexsort((keys, bucket))
+    names, starts = np.unique(bucket[order], return_index=True)
+    return [{"bucket": int(name), "keys": pack_sorted(keys[part]), "counts": pack(counts[part])}
+            for name, part in zip(names, np.split(order, starts[1:]))]
 
-def _longer(blocks: DataFrame, numbered: DataFrame, size: int) -> DataFrame:
+
+def _frequent_pairs(state: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """What ``_frequent`` gives, for pairs that are packed by bucket: numbers come packed too, in parts of a block.
+
+    A bucket holds the same keys of all blocks, so their counts are added up
+    there. Its size is bounded by the number of buckets, as a key has one
+    entry per block.
+    """
+    def add_up(rows: pa.Table) -> pa.Table:
+        parts = [unpack_sorted(keys) for keys in rows.column("keys").to_pylist()]
+        keys, place = np.unique(np.concatenate(parts), return_inverse=True)
+        counts = np.concatenate([unpack(part) for part in rows.column("counts").to_pylist()])
+        total = np.bincount(place, counts).astype(np.int64)
+        often = total >= least
+        lang, bucket = rows.column("lang")[0].as_py(), rows.column("bucket")[0].as_py()
+        kept = [part[mask] for part, mask in zip(parts, np.split(often[place], np.cumsum([len(p) for p in parts])[:-1]))]
+        # The bucket's totals stand in a row without a block.
+        out = [{"lang": lang, "bucket": bucket, "found": keys[often], "n": total[often]}]
+        out += [{"block": block, "lang": lang, "bucket": bucket, "keys": pack_sorted(part)}
+                for block, part in zip(rows.column("block").to_pylist(), kept) if len(part)]
+        return pa.Table.from_pylist(out, _FREQUENT)
+
+    def number(rows: pa.Table, known: pa.Table) -> pa.Table:
+        keys, ids = known.column("key").to_numpy(), known.column("id").to_numpy()
+        order = np.argsort(keys)
+        keys, ids = keys[order], ids[order]
+        return pa.Table.from_pylist([
+            {"block": block, "at": packed, "id": pack(ids[np.searchsorted(keys, unpack_sorted(packed))])}
+            for block, packed in zip(rows.column("block").to_pylist(), rows.column("keys").to_pylist())], _NUMBERED)
+
+    pairs = state.select("block", "lang", F.explode("pairs").alias("of")).select("block", "lang", "of.*")
+    kept = publish(pairs.groupBy("lang", "bucket").applyInArrow(
+        add_up, "block long, lang string, bucket long, keys binary, found array<long>, n array<long>"), "frequent_phrases")
+    totals = kept.where("block is null").select("lang", "bucket", F.explode(F.arrays_zip("found", "n")).alias("of")).select(
+        "lang", "bucket", F.col("of.found").alias("key"), "of.n")
+    ids = with_group_position(totals, ["lang"], [F.col("n").desc(), F.col("key")], "id")
+    numbered = kept.where("block is not null").select("block", "lang", "bucket", "keys").groupBy("lang", "bucket").cogroup(
+        ids.select("lang", "bucket", "key", "id").groupBy("lang", "bucket")).applyInArrow(
+        number, "block long, at binary, id binary")
+    return numbered, ids
+
+
+def _longer(blocks: DataFrame, numbered: DataFrame, size: int, buckets: int) -> DataFrame:
     """Each block with its phrases of ``size`` words numbered, and its distinct phrases one word longer with counts."""
     def step(block: pa.Table, known: pa.Table) -> pa.Table:
         if not len(block) or not len(known):
@@ -139,7 +201,10 @@ def _longer(blocks: DataFrame, numbered: DataFrame, size: int) -> DataFrame:
         keys = words.astype(np.int64)
         if size > 1:
             keys = _keys(unpack(block.column("grams")[0].as_py()), words, size - 1)
-        at, ids = known.column("at").to_numpy(), known.column("id").to_numpy()
+            at = np.concatenate([unpack_sorted(part) for part in known.column("at").to_pylist()])
+            ids = np.concatenate([unpack(part) for part in known.column("id").to_pylist()])
+        else:
+            at, ids = known.column("at").to_numpy(), known.column("id").to_numpy()
         order = np.argsort(at)
         place = order[np.minimum(np.searchsorted(at, keys, sorter=order), len(at) - 1)]
         grams = np.where(at[place] == keys, ids[place], -1).astype(np.int32)
@@ -155,10 +220,11 @@ def _longer(blocks: DataFrame, numbered: DataFrame, size: int) -> DataFrame:
         found, counts = count_pairs(longer >> 32, longer & 0xFFFFFFFF)
         return pa.Table.from_arrays([
             block.column("block"), block.column("lang"), pa.array([pack(grams)]), pa.array([pack(words)]),
-            pa.array([found], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int64()))], schema=_STATE)
+            pa.array([_by_bucket(found, counts, buckets)], pa.list_(_PAIRS))], schema=_STATE)
 
     return blocks.groupBy("block").cogroup(numbered.groupBy("block")).applyInArrow(
-        step, f"{_BLOCK}, keys array<long>, counts array<long>")
+        step, "block long, lang string, grams binary, words binary,"
+              " pairs array<struct<bucket: long, keys: binary, counts: binary>>")
 
 
 def _keys(grams: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
@@ -172,22 +238,22 @@ def _keys(grams: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
 
 
 def phrase_counts(documents: DataFrame, longest: int = 5, least: int = 100,
-                  block_words: int = 3_000_000) -> tuple[DataFrame, DataFrame]:
+                  block_words: int = 3_000_000, bucket_pairs: int = 2_000_000) -> tuple[DataFrame, DataFrame]:
     """(words per lang: lang, total; every word and phrase found ``least`` times or more: lang, phrase, size, n)."""
     blocks = publish(_text_blocks(documents, block_words), "phrase_blocks", compression="zstd")
     names = blocks.select("block", "lang", F.posexplode(F.arrays_zip("names", "counts")).alias("at", "of")).select(
         "block", "lang", F.col("of.names").alias("key"), F.col("at").cast("long"), F.col("of.counts").alias("n"))
     totals = names.groupBy("lang").agg(F.sum("n").alias("total"))
+    # A block has no more distinct pairs than words.
+    buckets = 1 + (names.agg(F.sum("n")).first()[0] or 0) // bucket_pairs
     numbered, ids = _frequent(names, least)
     words = ids.select("lang", "id", F.col("key").alias("phrase"), "n")
     levels = [words]
     state = blocks.select("block", "lang", F.lit(None).cast("binary").alias("grams"), "words")
     for size in range(1, longest):
-        state = publish(_longer(state, numbered, size), "phrase_blocks", compression="zstd")
-        pairs = state.select("block", "lang", F.explode(F.arrays_zip("keys", "counts")).alias("of")).select(
-            "block", "lang", F.col("of.keys").alias("key"), F.col("of.counts").alias("n"))
-        state = state.select("block", "lang", "grams", "words")
-        numbered, ids = _frequent(pairs, least)
+        state = publish(_longer(state, numbered, size, buckets), "phrase_blocks", compression="zstd")
+        numbered, ids = _frequent_pairs(state, least)
+        state = state.drop("pairs")
         # A phrase's text is that of its beginning and the last word's.
         parts = ids.select("lang", "id", "n", F.shiftright("key", 32).alias("first"),
                            F.col("key").bitwiseAND(0xFFFFFFFF).alias("last"))

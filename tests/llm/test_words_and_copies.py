@@ -118,8 +118,8 @@ def test_collocations_match_brute_force(spark):
         rows.append((["en", "de", None, "und"][i % 4], " ".join(text)))
     rows += [("en", text) for text in ODD]
     data = spark.createDataFrame(rows, "lang string, text string").withColumn("n", F.lit("clash"))
-    for block_words in (500, 3_000_000):
-        found = collocations.mine_collocations(data, least=20, top=30, block_words=block_words)
+    for block_words, bucket_pairs in ((500, 1_000), (3_000_000, 2_000_000)):
+        found = collocations.mine_collocations(data, least=20, top=30, block_words=block_words, bucket_pairs=bucket_pairs)
         assert sorted(tuple(r) for r in found.collect()) == phrases(rows, 20, 30)
     assert collocations.mine_collocations(data.where("n = ''")).count() == 0
 
