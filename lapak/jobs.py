@@ -16,10 +16,10 @@ from lapak.functions.phones import phone_type as phone_type_of
 from lapak.functions.times import parse_event_time
 from lapak.functions.urls import with_canonical
 from lapak.operators import catalog as cat
-from lapak.operators import bulk_search, classifier, collection, insights, labels, market, pages, profiles, rating, search
+from lapak.operators import bulk_search, classifier, collection, insights, labels, market, pages, profiles, rating, search, text_index
 from lapak.plans import analyze as analyze_plan
 from lapak.plans import collect as collect_plan
-from lapak.session import publish
+from lapak.session import new_version_dir, publish
 from lapak.sources import exports, imports
 from lapak.streaming import streams
 from lapak.sources import tables
@@ -103,6 +103,16 @@ def search_catalog(spark: SparkSession, folder: str, source=None, condition_rati
     return out.select("position", "seq", "link", "title", "source", "condition_rating", "total", "has_more")
 
 
+def search_text_index(spark: SparkSession, folder: str, source=None, condition_rating=None,
+                      query="cracked", limit=50, offset=0, index: str | None = None) -> DataFrame:
+    """The same search through a stored text index: give the path of an ``index``, or a new one is written."""
+    if index is None:
+        index = new_version_dir(spark, "text_index")
+        text_index.write_text_index(tables.catalog_rows(spark, folder), index)
+    out = text_index.search_index(spark, index, source, condition_rating, query, limit, offset)
+    return out.select("position", "seq", "link", "title", "source", "condition_rating", "total", "has_more")
+
+
 def serve_search_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored search request answered against the catalog."""
     return bulk_search.answer_requests(tables.search_requests(spark, folder), tables.catalog_rows(spark, folder))
