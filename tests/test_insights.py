@@ -70,3 +70,14 @@ def test_learned_ratings_cover_every_held_out_row(spark, sf001):
     stored = {s: ref.strip(r) for s, r in zip(catalog["seq"], catalog["condition_rating"])}
     hits = [r == stored[s] for s, r in zip(held["seq"], held["condition_rating"]) if stored[s] in ref.RATINGS]
     assert sum(hits) / len(hits) >= 0.6
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_near_duplicates_send_no_table_of_texts_through_the_driver(spark):
+    # Made-up listings, few enough for Spark to broadcast them if left to itself.
+    rows = [("l1", "market_a", BASE), ("l2", "pasar_b", BASE.replace("jakarta", "bandung"))]
+    df = spark.createDataFrame(rows, "link string, marketplace string, description string")
+    assert "BroadcastExchange" not in _plan(near_duplicate_listings(df, 3, 0.6))
