@@ -7,7 +7,7 @@ import random
 import pytest
 
 from lapak import jobs
-from lapak.operators.insights import near_duplicate_listings
+from lapak.operators.insights import duplicate_content_listings, near_duplicate_listings
 from tests import rules as ref
 
 BASE = ("iphone 12 pro 256gb mulus no minus baterai 89 persen fullset box charger original "
@@ -81,3 +81,12 @@ def test_near_duplicates_send_no_table_of_texts_through_the_driver(spark):
     rows = [("l1", "market_a", BASE), ("l2", "pasar_b", BASE.replace("jakarta", "bandung"))]
     df = spark.createDataFrame(rows, "link string, marketplace string, description string")
     assert "BroadcastExchange" not in _plan(near_duplicate_listings(df, 3, 0.6))
+
+
+def test_equal_content_is_grouped_by_its_digest(spark):
+    # Made-up listings: two equal ads, and one whose title and description are cut elsewhere.
+    rows = [("l1", "Phone A", "good"), ("l2", " phone  a", "GOOD "), ("l3", "phone", "a good")]
+    found = duplicate_content_listings(spark.createDataFrame(rows, "link string, title string, description string"))
+    assert {tuple(r) for r in found.collect()} == {("l1", "l1", 2), ("l2", "l1", 2)}
+    content = found._jdf.queryExecution().analyzed().toString()
+    assert "unhex(sha2(" in content
