@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapak.functions.batches import in_slices
 from lapak.functions.text import blank
 from lapak.functions.times import stamp_collected_at
 from lapak.functions.urls import canonical_from_parts, resolve_columns, with_canonical
@@ -227,7 +228,7 @@ _ELEMENT = pa.struct([("role", pa.string()), ("priority", pa.int32()), ("positio
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches, 100):
         found = []
         for market, kind, html in zip(*(batch.column(name).to_pylist() for name in ("marketplace", "page_kind", "html"))):
             profile = PROFILES.get(market, PASAR_B)

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+
 from lapak.operators import pages
 
 SCHEMA = ("snapshot_id bigint, marketplace string, url string, page_kind string, fetched_at timestamp, "
@@ -117,3 +119,10 @@ def test_only_cut_off_tags_are_dropped():
     assert read('<p data-qa="adPrice">9<b title="a > b') == [("price", "9")]
     assert read('<p data-qa="adPrice">battery < 80 percent') == [("price", "battery < 80 percent")]
     assert read('<p data-qa="adPrice">A &amp; B</') == [("price", "A & B")]
+
+
+def test_pages_are_parsed_some_at_a_time():
+    page = {"snapshot_id": 1, "marketplace": "pasar_b", "page_kind": "detail", "html": B_DETAIL}
+    parsed = list(pages._parse_batches(iter([pa.RecordBatch.from_pylist([page] * 250)])))
+    assert sum(map(len, parsed)) == 250 and max(map(len, parsed)) <= 100
+    assert {str(row["found"]) for batch in parsed for row in batch.to_pylist()} == {str(parsed[0].column("found")[0].as_py())}
