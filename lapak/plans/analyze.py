@@ -46,6 +46,20 @@ class AnalysisRun:
     catalog: DataFrame
     registry: DataFrame
     counts: DataFrame
+    new_listings: DataFrame
+
+
+@dataclass
+class Sources:
+    """What a run takes from the source rows: each link's first row and latest price, and the number of rows."""
+
+    first: DataFrame
+    prices: DataFrame
+    rows: int
+
+
+def read_sources(cleaned: DataFrame) -> Sources:
+    return Sources(cat.dedup_keep_first(cleaned), cat.latest_prices(cleaned), cleaned.count())
 
 
 def run_counts(spark, **counts: int) -> DataFrame:
@@ -71,20 +85,20 @@ def analysis_counts(catalog: DataFrame, cleaned: DataFrame, registry: DataFrame,
     )
 
 
-def _repairs(stored: DataFrame, cleaned: DataFrame, registry: DataFrame, positions: DataFrame) -> DataFrame:
+def _repairs(stored: DataFrame, latest_prices: DataFrame, registry: DataFrame, positions: DataFrame) -> DataFrame:
     """Per stored row: seq, position, the repaired phone_type, and the latest price where its own is blank."""
     old = clean("phone_type")
     labels = stored.select("seq", old.alias("old_label"), F.when(old == "", phone_type(F.col("title"))).otherwise(old).alias("proposed"))
     typed = lab.resolve(labels, "proposed", registry).select(
         "seq", "phone_type", (F.col("phone_type") != F.col("old_label")).alias("relabelled"))
     unpriced = stored.where(blank("price")).select("seq", clean("link").alias("link"))
-    prices = unpriced.join(cat.latest_prices(cleaned), "link").select("seq", F.col("price").alias("latest_price"))
+    prices = unpriced.join(latest_prices, "link").select("seq", F.col("price").alias("latest_price"))
     return typed.join(prices, "seq", "left").join(positions, "seq")
 
 
-def run_analysis(catalog: DataFrame, cleaned: DataFrame, registry: DataFrame, rate: Rate, run: int = 1,
+def run_analysis(catalog: DataFrame, sources: Sources, registry: DataFrame, rate: Rate, run: int = 1,
                  batch_size: int = 20) -> AnalysisRun:
-    """One analysis run over ``cleaned`` source rows (``scan_sources`` output).
+    """One analysis run over source rows, as ``read_sources`` gives them.
 
     ``catalog`` may have a ``run`` column, which tells the run that added each
     row; without one its rows count as added by run 0. ``registry`` has the
@@ -96,7 +110,7 @@ def run_analysis(catalog: DataFrame, cleaned: DataFrame, registry: DataFrame, ra
 
     known = materialize(cat.known_links(stored))
     # New listings are read once and kept: several steps below use them.
-    fresh = publish(cat.dedup_keep_first(cleaned).join(known, "link", "left_anti").withColumn(
+    fresh = publish(sources.first.join(known, "link", "left_anti").withColumn(
         "proposed", phone_type(F.col("title"))), "new_listings")
     grown = lab.grow_registry(registry, lab.catalog_candidates(lab.catalog_proposals(stored)),
                               lab.new_row_candidates(fresh, F.col("proposed")))
@@ -107,7 +121,7 @@ def run_analysis(catalog: DataFrame, cleaned: DataFrame, registry: DataFrame, ra
     rated = publish(rate(fresh.drop("proposed")).join(typed, "link"), "rated_listings")
 
     of_stored, of_new = cat.catalog_order(stored, rated)
-    repairs = _repairs(stored, cleaned, grown, of_stored)
+    repairs = _repairs(stored, sources.prices, grown, of_stored)
     repriced = F.col("latest_price").isNotNull()
     kept = stored.drop("phone_type").join(repairs.hint("shuffle_hash"), "seq").withColumn(
         "price", F.coalesce("latest_price", "price")).select(
@@ -118,10 +132,10 @@ def run_analysis(catalog: DataFrame, cleaned: DataFrame, registry: DataFrame, ra
 
     counted = out.agg(F.count_if("relabelled").alias("backfilled"), F.count_if("repriced").alias("repriced")).first()
     counts = publish(run_counts(
-        spark, run=run, source_rows=cleaned.count(), known_links=known.count(), new_rows=rated.count(),
+        spark, run=run, source_rows=sources.rows, known_links=known.count(), new_rows=rated.count(),
         backfilled=counted["backfilled"], repriced=counted["repriced"], batches=-(-fresh.count() // batch_size),
     ), "analysis_runs")
-    return AnalysisRun(out.drop("relabelled", "repriced"), grown, counts)
+    return AnalysisRun(out.drop("relabelled", "repriced"), grown, counts, fresh.drop("proposed"))
 
 
 def analyze_catalog(catalog: DataFrame, cleaned: DataFrame, phone_labels: DataFrame, phrases: DataFrame,
@@ -133,7 +147,7 @@ def analyze_catalog(catalog: DataFrame, cleaned: DataFrame, phone_labels: DataFr
     """
     registry = lab.label_registry(phone_labels)
     if rater is None:
-        return run_analysis(catalog, cleaned, registry, lambda rows: rating.rate_by_rubric(rows, phrases), run, batch_size)
+        return run_analysis(catalog, read_sources(cleaned), registry, lambda rows: rating.rate_by_rubric(rows, phrases), run, batch_size)
     failures = []
 
     def rate(rows: DataFrame) -> DataFrame:
@@ -141,7 +155,7 @@ def analyze_catalog(catalog: DataFrame, cleaned: DataFrame, phone_labels: DataFr
         failures.append(failed)
         return rows.join(ratings, "link")
 
-    done = run_analysis(catalog, cleaned, registry, rate, run, batch_size)
+    done = run_analysis(catalog, read_sources(cleaned), registry, rate, run, batch_size)
     rating.require_complete(failures[0])
     return done
 
@@ -181,6 +195,9 @@ def continue_with_rater(spark: SparkSession, cleaned: DataFrame, ask: rating.Ask
 
 def _runs_with_rater(catalog, cleaned, registry, ask, batch_size, most_runs, run, call) -> DataFrame:
     spark, first = catalog.sparkSession, run
+    # The source rows are read for the first run alone: later ones start from the listings that it found new.
+    sources = read_sources(cleaned)
+    sources.prices = materialize(sources.prices)
     while True:
         calls = 0
 
@@ -191,7 +208,8 @@ def _runs_with_rater(catalog, cleaned, registry, ask, batch_size, most_runs, run
             publish(failed.withColumn("run", F.lit(run)), "failed_batches")
             return rows.join(ratings, "link")
 
-        done = run_analysis(catalog, cleaned, registry, rate, run, batch_size)
+        done = run_analysis(catalog, sources, registry, rate, run, batch_size)
+        sources.first = done.new_listings
         added = done.counts.first()["new_rows"]
         call += calls
         publish(spark.createDataFrame([(run, call, added)], "run int, next_call bigint, added bigint"), "rater_ledger")
@@ -205,7 +223,7 @@ def continue_analysis(spark: SparkSession, cleaned: DataFrame, phrases: DataFram
     catalog, registry, counts = (published_catalog(spark), *(latest_version(spark, t) for t in ("label_registry", "analysis_runs")))
     if catalog is None or registry is None or counts is None:
         raise FileNotFoundError("no catalog was published yet")
-    return run_analysis(catalog, cleaned, registry, lambda rows: rating.rate_by_rubric(rows, phrases), counts.first()["run"] + 1)
+    return run_analysis(catalog, read_sources(cleaned), registry, lambda rows: rating.rate_by_rubric(rows, phrases), counts.first()["run"] + 1)
 
 
 def settle_prices(catalog: DataFrame, cleaned: DataFrame) -> DataFrame:

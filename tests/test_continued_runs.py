@@ -109,3 +109,13 @@ def test_imported_files_reach_the_catalog(spark, sf0001):
     assert rejected == {r["source"] for r in latest_version(spark, "imported_listings").where("error is not null").collect()}
     again = analyze.continue_analysis(spark, jobs.scan_sources(spark, sf0001).unionByName(imported), tables.condition_phrases(spark, sf0001))
     assert again.counts.first()["new_rows"] == 0
+
+
+def test_later_runs_do_not_read_the_sources_again(spark, sf0001, monkeypatch):
+    read, first_rows = [], analyze.cat.dedup_keep_first
+    monkeypatch.setattr(analyze.cat, "dedup_keep_first", lambda rows: read.append(rows) or first_rows(rows))
+    # Every third stored reply is lost for this test, so that a second run has listings left to rate.
+    exchanges = tables.rating_exchanges(spark, sf0001).withColumn("response", F.when(F.col("batch_id") % 3 != 0, F.col("response")))
+    analyze.analyze_with_rater(tables.catalog_rows(spark, sf0001), jobs._cleaned(spark, sf0001), tables.phone_labels(spark, sf0001),
+                               rating.replaying(exchanges), most_runs=2)
+    assert latest_version(spark, "rater_ledger").first()["run"] == 2 and len(read) == 1
