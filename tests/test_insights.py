@@ -76,10 +76,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_near_duplicates_send_no_table_of_texts_through_the_driver(spark):
+def test_near_duplicates_send_no_table_of_texts_through_the_driver(spark, tmp_path):
     # Made-up listings, few enough for Spark to broadcast them if left to itself.
     rows = [("l1", "market_a", BASE), ("l2", "pasar_b", BASE.replace("jakarta", "bandung"))]
-    df = spark.createDataFrame(rows, "link string, marketplace string, description string")
+    spark.createDataFrame(rows, "link string, marketplace string, description string").write.parquet(f"{tmp_path}/listings")
+    df = spark.read.parquet(f"{tmp_path}/listings")
     assert "BroadcastExchange" not in _plan(near_duplicate_listings(df, 3, 0.6))
 
 
