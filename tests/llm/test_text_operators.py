@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -185,6 +186,17 @@ def test_words_split_anywhere_give_the_same_tokens(ranks):
         assert [i for word in byte_bpe.words_of(text) for i in encode(word)] == encode(text)
 
 
+def test_many_texts_are_cut_and_encoded_at_once(ranks):
+    """Words keep their texts apart, and those encoded together get the ids they get alone."""
+    texts = ["a bc", None, "", " \u3000 d\u00e0 e", "\u00e0 \t", "f"]
+    words, lengths = byte_bpe.cut_words(pa.array(texts).slice(1))
+    assert lengths.tolist() == [0, 0, 2, 2, 1] and b"".join(words.to_pylist()).decode() == "".join(texts[2:])
+    words = words.to_numpy(zero_copy_only=False)
+    ids, starts, sizes = byte_bpe.encode_words(ranks, words)
+    encode = byte_bpe.encoding(ranks).encode_ordinary
+    assert [ids[at: at + n].tolist() for at, n in zip(starts, sizes)] == [encode(word.decode()) for word in words]
+
+
 def test_token_counts_use_and_fill_the_cache(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [*ODD, "a <|endoftext|> b"]
