@@ -63,9 +63,12 @@ def read_sources(cleaned: DataFrame) -> Sources:
 
 
 def run_counts(spark, **counts: int) -> DataFrame:
-    """A one-row DataFrame of named counts."""
-    names = list(counts)
-    return spark.createDataFrame([tuple(int(counts[n]) for n in names)], ", ".join(f"{n} bigint" for n in names))
+    """A one-row DataFrame of named counts.
+
+    They are constants of the plan: a local list would be read by Python workers
+    of its own, which then stay beside those of the other steps.
+    """
+    return spark.range(0, 1, numPartitions=1).select(*[F.lit(int(n)).cast("bigint").alias(name) for name, n in counts.items()])
 
 
 def analysis_counts(catalog: DataFrame, cleaned: DataFrame, registry: DataFrame, batch_size: int = 20) -> DataFrame:
@@ -212,7 +215,7 @@ def _runs_with_rater(catalog, cleaned, registry, ask, batch_size, most_runs, run
         sources.first = done.new_listings
         added = done.counts.first()["new_rows"]
         call += calls
-        publish(spark.createDataFrame([(run, call, added)], "run int, next_call bigint, added bigint"), "rater_ledger")
+        publish(run_counts(spark, run=run, next_call=call, added=added).withColumn("run", F.col("run").cast("int")), "rater_ledger")
         if not added or most_runs and run - first + 1 >= most_runs:
             return done.catalog
         catalog, registry, run = published_catalog(spark), done.registry, run + 1

@@ -9,6 +9,7 @@ from lapak import jobs
 from lapak.operators import pages
 from lapak.operators.rating import Rubric
 from lapak.plans import collect
+from lapak.plans.analyze import run_counts
 from lapak.session import latest_version
 from lapak.sources import tables
 from tests import rules as ref
@@ -34,6 +35,14 @@ def test_counts_of_a_collection_run(spark, sf0001):
             "retries": of(retries), "frontier": of(found - stored | retries), "errors": errors.count(row["marketplace"])}
 
 
+def test_run_counts_start_no_python_workers(spark):
+    counts = run_counts(spark, found=3, added=2**40)
+    assert [row.asDict() for row in counts.collect()] == [{"found": 3, "added": 2**40}]
+    assert counts.dtypes == [("found", "bigint"), ("added", "bigint")]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Range" in plan and "ExistingRDD" not in plan
+
+
 def test_replay_until_nothing_changes(spark, sf0001):
     """Month by month, then over all pages, on plain dictionaries."""
     snapshots = tables.page_snapshots(spark, sf0001)
