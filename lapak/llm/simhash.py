op2_simhash: hash a document's shingles straight from its words

Symptom: Fingerprinting took most of the query's CPU time, far more than hashing the text needs.
Evidence: Of about 800 microseconds a document (520 words on average), some 240 went into working out where each shingle lies in the text and into turning hashes from numbers to bytes.
Fix: Shingles are joined from neighbouring words, and their digests are counted as the bytes that the hash function gives.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 556 -> 403 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 8389 -> 4696 s, shuffle 0.91 -> 0.91 GB, spill 1.12 -> 1.12 GB, read 6.04 -> 6.04 GB, longest task 715 -> 352 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 0.6 GB of input CPU 456 -> 355 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -39,16 +39,12 @@ def fingerprint(text: str | None, shingle: int = 4, seed: int = 42) -> int:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    starts = np.concatenate(([0], ends[:-1] + 1))
     size = min(shingle, len(words))
-    spans = zip(starts[: len(words) - size + 1].tolist(), ends[size - 1:].tolist())
-    digest, n = xxhash.xxh64_intdigest, len(words) - size + 1
+    shingles = map(b" ".join, zip(*(itertools.islice(words, i, None) for i in range(size))))
     set_bits = np.zeros(64, np.int64)
-    while chunk := [digest(joined[a:b], seed) for a, b in itertools.islice(spans, 65_536)]:
-        set_bits += np.unpackbits(np.array(chunk, np.uint64).view(np.uint8).reshape(-1, 8), axis=1).sum(0, np.int64)
-    return int(np.packbits(2 * set_bits > n).view(np.uint64)[0])
+    while digests := b"".join([xxhash.xxh64_digest(part, seed) for part in itertools.islice(shingles, 65_536)]):
+        set_bits += np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64).sum(0, np.uint32)
+    return int.from_bytes(np.packbits(2 * set_bits > len(words) - size + 1).tobytes(), "big")
 
 
 def fingerprints(documents: DataFrame, shingle: int = 4) -> DataFrame:

@@ -73,6 +73,12 @@ def test_fingerprints_match_their_definition():
         assert simhash.fingerprint(text) == plain_fingerprint(text)
 
 
+def test_fingerprint_of_a_long_text():
+    """More shingles than are hashed at once, and white space other than blanks."""
+    text = "Again and\x0bagain \n" * 30_000 + "the end"
+    assert simhash.fingerprint(text) == plain_fingerprint(text)
+
+
 @pytest.mark.parametrize("bands", [5, 4, 3, 1])
 def test_vantage_point_search_finds_every_linked_pair(spark, bands):
     """Chains and clusters of fingerprints around random ones, for trees with and without boundary visits."""
