op2_simhash: compare each two fingerprints of a shard once

Symptom: The search for close fingerprints took the most CPU time after fingerprinting, and more of it on larger tables.
Evidence: Every fingerprint of a shard was compared with all others, so each pair twice, in blocks of 16 MB that don't stay in the processor's cache.
Fix: A block of rows is compared with itself and with the rows behind it only, and blocks hold a quarter as many pairs.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 556 -> 403 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 8389 -> 4696 s, shuffle 0.91 -> 0.91 GB, spill 1.12 -> 1.12 GB, read 6.04 -> 6.04 GB, longest task 715 -> 352 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 0.6 GB of input CPU 456 -> 355 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -115,8 +115,13 @@ def close_groups(bits: np.ndarray, max_bits: int) -> np.ndarray:
     again.
     """
     near = lambda rows, among: np.bitwise_count(rows[:, None] ^ among[None, :]) <= max_bits
-    group, step = np.arange(len(bits)), max(1, 2_000_000 // max(1, len(bits)))
-    paired = np.concatenate([near(bits[i: i + step], bits).sum(1) > 1 for i in range(0, len(bits), step)])
+    group, step = np.arange(len(bits)), max(1, 500_000 // max(1, len(bits)))
+    paired = np.zeros(len(bits), bool)
+    for i in range(0, len(bits), step):
+        # Each two are compared once: a block of rows with itself and with the rows behind it.
+        close = near(bits[i: i + step], bits[i:])
+        paired[i: i + step] |= np.count_nonzero(close, axis=1) > 1
+        paired[i + step:] |= close[:, step:].any(0)
     left = np.flatnonzero(paired)
     while len(left):
         first, front, left = left[0], left[:1], left[1:]

@@ -79,6 +79,17 @@ def test_fingerprint_of_a_long_text():
     assert simhash.fingerprint(text) == plain_fingerprint(text)
 
 
+def test_close_groups_across_blocks():
+    """Partners are found within a block of rows and in any later one; an empty array has no groups."""
+    bits = np.random.default_rng(5).integers(0, 2**64, 3_000, dtype=np.uint64)
+    for first, other in ((0, 2_999), (10, 11), (10, 1_700), (500, 501), (1_000, 2_000)):
+        bits[other] = bits[first] ^ np.uint64(0b1011)
+    want = np.arange(3_000)
+    want[[2_999, 11, 1_700, 501, 2_000]] = 0, 10, 10, 500, 1_000
+    assert simhash.close_groups(bits, 4).tolist() == want.tolist()
+    assert simhash.close_groups(bits[:0], 4).tolist() == []
+
+
 @pytest.mark.parametrize("bands", [5, 4, 3, 1])
 def test_vantage_point_search_finds_every_linked_pair(spark, bands):
     """Chains and clusters of fingerprints around random ones, for trees with and without boundary visits."""
